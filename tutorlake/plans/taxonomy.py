@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tutorlake.functions.columns import hash_key, norm, round_decimal, trim_spaces
+from tutorlake.operators.matching import containment_hits
 from tutorlake.operators.sizing import broadcast_if_small
 from tutorlake.plans.silver import OTHER_RELIABILITY_WEIGHT, RELIABILITY_WEIGHTS
 
@@ -20,29 +21,31 @@ LEVELS = ["domain", "topic", "subtopic", "concept"]
 def validate_insights(insights: DataFrame, references: DataFrame) -> DataFrame:
     """Best containment match of each insight's concept among the references.
 
-    Matching runs once per distinct needle, not per insight: the reference
-    library is small and bounded, so it is broadcast (after a size check)
-    and the needle side stays partitioned.
+    Matching runs once per distinct needle, not per insight, and finds all
+    occurrences with one automaton pass per needle chunk and reference (see
+    ``operators.matching``), so cost grows with text length, not with
+    needles x references.
     """
     needles = (insights.select(F.lower("dynamic_concept_name").alias("needle"))
-               .distinct())
-    refs = references.select(
-        "reference_id", F.lower("title").alias("_title"), F.lower("topic").alias("_topic"),
-        F.lower("content_text").alias("_content"))
-    n = F.col("needle")
-
-    def hit(text: str, weight: float):
-        found = (n != "") & F.coalesce(F.instr(F.col(text), n) > 0, F.lit(False))
-        return F.when(found, F.lit(weight)).otherwise(F.lit(0.0))
-
-    scored = needles.crossJoin(broadcast_if_small(refs)).select(
-        "needle", "reference_id",
-        (hit("_title", TITLE_WEIGHT) + hit("_topic", TOPIC_WEIGHT)
-         + hit("_content", CONTENT_WEIGHT)).alias("_score"))
-    best = (scored.groupBy("needle").agg(F.min(F.struct(
+               .filter(F.col("needle").isNotNull()).distinct())
+    texts = references.select(
+        F.col("reference_id").alias("text_id"), F.lower("title").alias("title"),
+        F.lower("topic").alias("topic"), F.lower("content_text").alias("content"))
+    weights = F.create_map(F.lit("title"), F.lit(TITLE_WEIGHT), F.lit("topic"),
+                           F.lit(TOPIC_WEIGHT), F.lit("content"), F.lit(CONTENT_WEIGHT))
+    hits = containment_hits(needles, texts, ["title", "topic", "content"])
+    scored = (hits.groupBy("needle", F.col("text_id").alias("reference_id"))
+              .agg(F.sum(F.element_at(weights, F.col("field"))).alias("_score")))
+    matched = (scored.groupBy("needle").agg(F.min(F.struct(
         (-F.col("_score")).alias("neg"), F.col("reference_id").alias("reference_id"))).alias("_b"))
         .select("needle", F.col("_b.reference_id").alias("reference_id"),
                 (-F.col("_b.neg")).alias("_score")))
+    # A needle found nowhere scores 0 against every reference: the lowest id wins.
+    lowest = references.agg(F.min("reference_id").alias("_lowest"))
+    best = (needles.join(matched, on="needle", how="left").crossJoin(lowest).select(
+        "needle", F.coalesce("reference_id", "_lowest").alias("reference_id"),
+        F.coalesce("_score", F.lit(0.0)).alias("_score"))
+        .filter(F.col("reference_id").isNotNull()))
     ref_info = references.select("reference_id", "title", "reliability_level")
     weight = F.coalesce(
         F.element_at(F.create_map(*[x for k, v in RELIABILITY_WEIGHTS.items()
