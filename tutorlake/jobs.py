@@ -540,7 +540,8 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("bronze").alias("layer"), "status").unionByName(
         silver_quality_suite(spark, data_dir).select(F.lit("silver").alias("layer"), "status"))
     quarantine = reduce(DataFrame.unionByName, [
-        bronze.quarantined(lake, feed).select("quarantine_status") for feed in FEEDS])
+        bronze.quarantined(lake, feed).select("quarantine_status") for feed in FEEDS]
+        + [lake.store.read("quality/silver_quarantine").select("quarantine_status")])
     return reports.quality_summary(results, quarantine)
 
 

@@ -128,9 +128,15 @@ TRAINING_FEATURES = [
     "avg_attempt_duration", "confidence_before_avg", "confidence_after_avg",
     "still_confused_rate", "extraction_confidence_avg", "reliability_score_avg"]
 
-ML_FEATURES = TRAINING_FEATURES + [
-    "repeated_mistake_count", "past_illusion_gap_avg", "topic_confidence_avg",
-    "perceived_understanding_avg", "motivation_score_avg", "stress_score_avg"]
+# The fifteen model features in table order; three have no source yet and stay NULL.
+ML_FEATURES = [
+    "avg_score_last_7_days", "failure_rate_last_7_days", "hints_used_last_7_days",
+    "avg_attempt_duration", "confidence_before_avg", "confidence_after_avg",
+    "still_confused_rate", "illusion_gap_score", "repeated_mistake_count",
+    "extraction_confidence_avg", "reliability_score_avg", "overall_motivation_avg",
+    "overall_stress_avg", "topic_self_reported_understanding_avg", "topic_confidence_avg"]
+UNFILLED_FEATURES = ["overall_motivation_avg", "overall_stress_avg",
+                     "topic_self_reported_understanding_avg"]
 
 
 def join_on_anchor(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:

@@ -160,13 +160,12 @@ class Layers:
                 self.trailing(), self.prior_confidence(), self.past_outcomes(),
                 self.past_validations(), features.state_as_of(a, self.concept_state()),
                 features.past_illusion(a, self.illusion(), a.select(*features.ANCHOR_KEY, "anchor_time"))])
-            return base.select(
-                *features.ANCHOR_KEY, "anchor_time", *features.TRAINING_FEATURES,
-                "repeated_mistake_count", "past_illusion_gap_avg",
-                F.col("confidence_before_avg").alias("topic_confidence_avg"),
-                F.lit(None).cast("double").alias("perceived_understanding_avg"),
-                F.lit(None).cast("double").alias("motivation_score_avg"),
-                F.lit(None).cast("double").alias("stress_score_avg"))
+            filled = {
+                "illusion_gap_score": F.col("past_illusion_gap_avg"),
+                "topic_confidence_avg": F.col("confidence_before_avg"),
+                **{c: F.lit(None).cast("double") for c in features.UNFILLED_FEATURES}}
+            return base.select(*features.ANCHOR_KEY, "anchor_time", *[
+                filled.get(c, F.col(c)).alias(c) for c in features.ML_FEATURES])
         return self._t("gold/ml_difficulty_features", build)
 
     def labels(self) -> DataFrame:

@@ -46,15 +46,15 @@ def concept_state(ledger: DataFrame, dim: DataFrame, topics: DataFrame) -> DataF
     keys = topics.select("taxonomy_id", "topic_key")
     return (scored.join(learners, on="user_id", how="inner").join(keys, on="taxonomy_id", how="inner")
             .select(hash_key("user_id", "taxonomy_id", F.lit("1")).alias("concept_state_key"),
-                    "user_key", "topic_key", "user_id", "taxonomy_id", "mastery_score",
-                    "difficulty_score", "confidence_score", "struggle_risk_score",
+                    "user_key", "topic_key", F.lit(1).alias("state_version"), "mastery_score",
+                    "difficulty_score", "confidence_score",
                     F.greatest(F.col("_wrong") - 1, F.lit(0)).cast("int").alias("repeated_mistake_count"),
+                    "last_practice_score", "struggle_risk_score",
                     F.col("evidence_count").cast("int").alias("evidence_count"),
-                    F.col("practice_count").cast("int").alias("practice_count"),
-                    "last_practice_score", "last_evidence_time",
+                    "last_evidence_time", F.lit(MODEL_TAG).alias("state_calculation_version"),
                     F.col("last_evidence_time").alias("valid_from"),
                     F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"),
-                    F.lit(1).alias("state_version"), F.lit(MODEL_TAG).alias("calculation_method")))
+                    "user_id", "taxonomy_id"))
 
 
 def illusion(attempts: DataFrame, feedback: DataFrame) -> DataFrame:
@@ -213,13 +213,19 @@ def learner_overview(interactions: DataFrame, attempts: DataFrame, state: DataFr
         F.count_distinct(F.when((src == "state") & (F.col("risk") >= AT_RISK_FROM),
                                 F.col("topic_key"))).alias("at_risk_topics_count"),
         F.coalesce(F.sum(F.when(src == "state", F.col("mistakes"))), F.lit(0.0))
-        .cast("int").alias("repeated_mistakes_total"),
+        .cast("int").alias("repeated_mistakes_count"),
         F.round(_mean_if(src == "state", F.col("mastery")), 4).alias("avg_mastery_score"),
         F.round(_mean_if(src == "validation", F.col("reliability")), 4).alias("avg_reliability_score"),
         _mean_if(src == "check_in", F.col("motivation")).alias("avg_motivation_score"),
         _mean_if(src == "check_in", F.col("stress")).alias("avg_stress_score"),
-        _mean_if(src == "check_in", F.col("understanding")).alias("avg_understanding_score"))
-    return out.filter(F.col("_events") > 0).drop("_events")
+        _mean_if(src == "check_in", F.col("understanding")).alias("avg_self_reported_understanding"))
+    return out.filter(F.col("_events") > 0).select(
+        "user_key", "date", *[F.col(c).cast("int").alias(c) for c in [
+            "total_sessions", "total_learning_events", "topics_practiced", "weak_topics_count",
+            "repeated_mistakes_count"]],
+        "avg_mastery_score", F.col("at_risk_topics_count").cast("int").alias("at_risk_topics_count"),
+        "avg_reliability_score", "avg_motivation_score", "avg_stress_score",
+        "avg_self_reported_understanding")
 
 
 def concept_weakness(attempts: DataFrame, feedback: DataFrame, state: DataFrame) -> DataFrame:
@@ -258,13 +264,14 @@ def concept_weakness(attempts: DataFrame, feedback: DataFrame, state: DataFrame)
         Window.partitionBy("user_key", "date").orderBy(F.col("_weakness").desc_nulls_last(),
                                                        F.col("topic_key").asc())))
     return g.select("user_key", "topic_key", "date",
-                    F.coalesce("attempt_count", F.lit(0.0)).cast("int").alias("attempt_count"),
                     F.round("failure_rate", 4).alias("failure_rate"),
-                    F.round("average_score", 4).alias("average_score"),
-                    F.round("average_hints_used", 4).alias("average_hints_used"),
+                    F.round("average_score", 4).alias("avg_score"),
+                    F.round("average_hints_used", 4).alias("avg_hints_used"),
                     F.coalesce("repeated_mistake_count", F.lit(0.0)).cast("int").alias("repeated_mistake_count"),
-                    F.round("difficulty_score", 4).alias("difficulty_score"), "confidence_score",
-                    rank.cast("int").alias("weakness_rank"))
+                    F.col("confidence_score").alias("avg_confidence_score"),
+                    F.round("difficulty_score", 4).alias("difficulty_score"),
+                    rank.cast("int").alias("weakness_rank"),
+                    F.coalesce("attempt_count", F.lit(0.0)).cast("int").alias("attempt_count"))
 
 
 def learning_progress(attempts: DataFrame, feedback: DataFrame, state: DataFrame) -> DataFrame:
@@ -283,9 +290,9 @@ def learning_progress(attempts: DataFrame, feedback: DataFrame, state: DataFrame
         "user_key", "date").agg(
         F.round(_mean_if(src == "state", F.col("mastery")), 4).alias("avg_mastery_score"),
         F.round(_mean_if(src == "attempt", F.col("score")), 4).alias("avg_practice_score"),
-        F.count_if(src == "attempt").alias("total_attempts"),
+        F.count_if(src == "attempt").cast("int").alias("total_attempts"),
         F.coalesce(F.sum(F.when(src == "attempt", F.col("correct"))), F.lit(0.0))
-        .cast("long").alias("successful_attempts"),
+        .cast("int").alias("successful_attempts"),
         F.round(_mean_if(src == "attempt", F.col("hinted")), 4).alias("hint_usage_rate"),
         F.round(_mean_if(src == "post", F.col("confused")), 4).alias("still_confused_rate"))
     return g

@@ -93,7 +93,7 @@ def _two_places(c: str):
 
 def learner_risk(latest: DataFrame, feature_rows: DataFrame) -> DataFrame:
     feats = feature_rows.select(*ANCHOR, "failure_rate_last_7_days", "still_confused_rate",
-                                "past_illusion_gap_avg", "repeated_mistake_count",
+                                "illusion_gap_score", "repeated_mistake_count",
                                 "hints_used_last_7_days").dropDuplicates(ANCHOR)
     from tutorlake.plans.features import join_on_anchor
     df = join_on_anchor(latest, feats)
@@ -103,8 +103,8 @@ def learner_risk(latest: DataFrame, feature_rows: DataFrame) -> DataFrame:
                F.concat(F.lit("Failure rate "), _two_places("failure_rate_last_7_days"))),
         F.when(F.col("still_confused_rate").isNotNull(),
                F.concat(F.lit("Confusion rate "), _two_places("still_confused_rate"))),
-        F.when(F.col("past_illusion_gap_avg").isNotNull(),
-               F.concat(F.lit("Confidence gap "), _two_places("past_illusion_gap_avg"))),
+        F.when(F.col("illusion_gap_score").isNotNull(),
+               F.concat(F.lit("Confidence gap "), _two_places("illusion_gap_score"))),
         F.when(F.col("repeated_mistake_count") > 0,
                F.concat(F.lit("Repeated mistakes "), F.col("repeated_mistake_count").cast("string"))),
         F.when(F.col("hints_used_last_7_days") > 0,
