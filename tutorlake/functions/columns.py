@@ -103,3 +103,13 @@ def null_last_key(c: str | Column) -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator, NULL when the denominator is 0 or NULL."""
     return F.when(denominator > 0, numerator.cast("double") / denominator)
+
+
+def row_fingerprint(columns: list[str], types: dict[str, str]) -> Column:
+    """SHA-256 of a row's exact content: NULLs kept explicit, timestamps to the
+    microsecond, strings as-is, encoded as JSON so no two rows collide by layout."""
+    parts = []
+    for c in columns:
+        value = F.unix_micros(F.col(c)) if types[c] == "timestamp" else F.col(c)
+        parts.append(value.alias(c))
+    return F.sha2(F.to_json(F.struct(*parts), {"ignoreNullFields": "false"}), 256)

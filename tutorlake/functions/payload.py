@@ -48,7 +48,13 @@ def validity(feed: str, parsed: Column, payload: str | Column = "raw_payload") -
 
 def with_payload(df: DataFrame, feed: str, payload: str = "raw_payload",
                  parsed_col: str = "_p", valid_col: str = "payload_valid") -> DataFrame:
-    """Add the parsed body (fields NULLed when invalid) and its validity flag."""
+    """Add the parsed body (fields NULLed when invalid) and its validity flag.
+
+    A frame that already carries both (a stored parsed layer) is returned as is,
+    so bodies are parsed once per layer, not once per consumer.
+    """
+    if parsed_col in df.columns and valid_col in df.columns:
+        return df
     parsed = parsed_payload(feed, payload)
     df = df.withColumn("_raw_parse", parsed)
     df = df.withColumn(valid_col, validity(feed, F.col("_raw_parse"), payload))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tutorlake.functions.columns import epoch_seconds, is_blank, iso_utc_micros
+from tutorlake.functions.columns import epoch_seconds, is_blank, iso_utc_micros, row_fingerprint
 from tutorlake.functions.payload import field, with_payload
 from tutorlake.operators.dedup import landed_first, repeated_key_flag
 from tutorlake.operators.quality import (Rule, evaluate_rules, passing_rows,
@@ -137,14 +137,24 @@ def rule_input(df: DataFrame, feed: str) -> DataFrame:
     return repeated_key_flag(with_payload(df, feed), FEED_KEYS[feed], "_repeated")
 
 
+def parsed(lake: Lake, feed: str) -> DataFrame:
+    """Landed rows with their parsed body; the two large feeds reuse the stored parse."""
+    from tutorlake.plans.silver import tables
+    if feed == "learning_events":
+        return tables(lake).parsed_events()
+    if feed == "learning_feedback":
+        return tables(lake).parsed_feedback()
+    return with_payload(landed(lake, feed), feed)
+
+
 def rule_results(lake: Lake, feed: str) -> DataFrame:
     """One result row per Bronze rule of a feed."""
-    return evaluate_rules(rule_input(landed(lake, feed), feed), bronze_rules(feed))
+    return evaluate_rules(rule_input(parsed(lake, feed), feed), bronze_rules(feed))
 
 
 def quarantine_candidates(lake: Lake, feed: str, detected_at: Column) -> DataFrame:
     source = landed(lake, feed)
-    return quarantine_rows(rule_input(source, feed), bronze_rules(feed), feed,
+    return quarantine_rows(rule_input(parsed(lake, feed), feed), bronze_rules(feed), feed,
                            record_id_expr(FEED_KEYS[feed]), source.columns, detected_at)
 
 
@@ -163,7 +173,7 @@ def quarantined(lake: Lake, feed: str, detected_at: Column | None = None) -> Dat
 def cleared(lake: Lake, feed: str) -> DataFrame:
     """Landed rows that no Bronze rule fails: what downstream layers may read."""
     source = landed(lake, feed)
-    return passing_rows(rule_input(source, feed), bronze_rules(feed)).select(*source.columns)
+    return passing_rows(rule_input(parsed(lake, feed), feed), bronze_rules(feed)).select(*source.columns)
 
 
 # -- raw-feed reports -------------------------------------------------------
@@ -187,7 +197,10 @@ def table_profile(lake: Lake) -> DataFrame:
         raw = lake.raw(feed)
         keys = FEED_KEYS[feed]
         key_present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-        whole = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        # Whole rows are compared by fingerprint, so only keys and 32-byte hashes shuffle.
+        types = {f.name: f.dataType.simpleString() for f in raw.schema.fields}
+        whole = (raw.select(*keys, row_fingerprint(raw.columns, types).alias("_row"))
+                 .groupBy(*keys, "_row").agg(F.count(F.lit(1)).alias("_copies")))
         per_key = (whole.filter(key_present).groupBy(*keys)
                    .agg(F.count(F.lit(1)).alias("_variants")))
         totals = raw.agg(F.count(F.lit(1)).alias("total_rows"),
@@ -246,7 +259,7 @@ TOPIC_SCORES = ["perceived_understanding_score", "confidence_score"]
 
 
 def feedback_score_violations(lake: Lake) -> DataFrame:
-    df = with_payload(landed(lake, "learning_feedback"), "learning_feedback").filter("payload_valid")
+    df = parsed(lake, "learning_feedback").filter("payload_valid")
     top = F.array(*[F.struct(F.lit(f).alias("field_name"), F.lit(0).alias("item_position"),
                              field(f).alias("value")) for f in FEEDBACK_TOP_SCORES])
     items = F.flatten(F.transform(

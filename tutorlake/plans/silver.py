@@ -207,33 +207,37 @@ class SilverTables:
         return self._t("reference_materials", lambda: reference_materials(
             bronze.landed(self.lake, "reference_materials")))
 
+    def parsed_events(self) -> DataFrame:
+        """Landed events with their body parsed once, shared by every event table."""
+        return self._t("_parsed/learning_events", lambda: with_payload(
+            bronze.landed(self.lake, "learning_events"), "learning_events"))
+
+    def parsed_feedback(self) -> DataFrame:
+        """Landed self-reports with their body parsed once."""
+        return self._t("_parsed/learning_feedback", lambda: with_payload(
+            bronze.landed(self.lake, "learning_feedback"), "learning_feedback"))
+
     def learning_events(self) -> DataFrame:
-        return self._t("learning_events", lambda: learning_events(
-            bronze.landed(self.lake, "learning_events")))
+        return self._t("learning_events", lambda: learning_events(self.parsed_events()))
 
     def practice_attempts(self) -> DataFrame:
         return self._t("practice_attempts", lambda: practice_attempts(
-            bronze.landed(self.lake, "learning_events"), self.question_bank()))
+            self.parsed_events(), self.question_bank()))
 
     def pre_practice_feedback(self) -> DataFrame:
-        return self._t("pre_practice_feedback", lambda: pre_practice_feedback(
-            bronze.landed(self.lake, "learning_feedback")))
+        return self._t("pre_practice_feedback", lambda: pre_practice_feedback(self.parsed_feedback()))
 
     def post_practice_feedback(self) -> DataFrame:
-        return self._t("post_practice_feedback", lambda: post_practice_feedback(
-            bronze.landed(self.lake, "learning_feedback")))
+        return self._t("post_practice_feedback", lambda: post_practice_feedback(self.parsed_feedback()))
 
     def learner_check_in(self) -> DataFrame:
-        return self._t("learner_check_in", lambda: learner_check_in(
-            bronze.landed(self.lake, "learning_feedback")))
+        return self._t("learner_check_in", lambda: learner_check_in(self.parsed_feedback()))
 
     def check_in_topics(self) -> DataFrame:
-        return self._t("learner_check_in_topics", lambda: check_in_topics(
-            bronze.landed(self.lake, "learning_feedback")))
+        return self._t("learner_check_in_topics", lambda: check_in_topics(self.parsed_feedback()))
 
     def ai_extracted_insights(self) -> DataFrame:
-        return self._t("ai_extracted_insights", lambda: ai_extracted_insights(
-            bronze.landed(self.lake, "learning_events")))
+        return self._t("ai_extracted_insights", lambda: ai_extracted_insights(self.parsed_events()))
 
     def feedback_lateness(self) -> DataFrame:
         return lateness.classify(bronze.landed(self.lake, "learning_feedback"))

@@ -67,9 +67,13 @@ def lineage(records: DataFrame) -> DataFrame:
         F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("kafka_timestamp"), F.col("_v.event_id").alias("event_id"),
         F.length("value").cast("int").alias("value_bytes"))
+    # Records without an event id get no copy number and never enter the window,
+    # so undecodable records cannot pile up in one task.
     order = Window.partitionBy("event_id").orderBy("kafka_timestamp", "kafka_partition", "kafka_offset")
-    return d.withColumn("copy_number", F.when(F.col("event_id").isNotNull(),
-                                              F.row_number().over(order)).cast("int"))
+    keyed = d.filter(F.col("event_id").isNotNull()).withColumn(
+        "copy_number", F.row_number().over(order).cast("int"))
+    unkeyed = d.filter(F.col("event_id").isNull()).withColumn("copy_number", F.lit(None).cast("int"))
+    return keyed.unionByName(unkeyed)
 
 
 def late_split(first: DataFrame, limit_seconds: int = 48 * 3600) -> DataFrame:
