@@ -47,3 +47,19 @@ def test_upsert_and_partial_upsert(spark, tmp_path):
                                                            "id int, v string, c string"), ["id"], ["v"])
     assert sorted(tuple(r) for r in out.collect()) == [
         (1, "a", "t0"), (2, "B", "t1"), (3, "c", "t1"), (4, "d", "t2")]
+
+
+def test_update_only_append_delete_and_new_columns(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.insert_only("t", spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string"), ["id"])
+    out = store.update_only("t", spark.createDataFrame([(2, "B"), (9, "z")], "id int, v string"),
+                            ["id"], ["v"])
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (2, "B")]
+    out = store.append("t", spark.createDataFrame([(1, "a")], "id int, v string"))
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (1, "a"), (2, "B")]
+    out = store.insert_only("t", spark.createDataFrame([(3, "c"), (2, "x")], "id int, v string"), ["id"])
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (1, "a"), (2, "B"), (3, "c")]
+    out = store.delete_where("t", F.col("v") == "a")
+    assert sorted(tuple(r) for r in out.collect()) == [(2, "B"), (3, "c")]
+    out = store.add_missing_columns("t", spark.createDataFrame([], "id int, w double").schema)
+    assert out.columns == ["id", "v", "w"] and out.filter("w IS NOT NULL").count() == 0

@@ -84,7 +84,7 @@ def stream_append_events(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.value("stream:append", run)
     schema = stream.bronze_events(stream.first_copies(lake.stream_records()),
                                   F.current_timestamp()).withColumn("batch_id", F.lit(0).cast("long")).schema
-    return lake.store.read(table, schema)
+    return stream.appended(lake.store, table, schema)
 
 
 def stream_late_split(spark: SparkSession, data_dir: str) -> DataFrame:

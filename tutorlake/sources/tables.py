@@ -1,11 +1,11 @@
 """Parquet tables with insert-only, upsert and full-refresh writes.
 
-Plain Parquet has no MERGE, so each write goes to a new folder and readers
-only see folders whose job committed (``_SUCCESS``).  Insert-only tables
-grow by segments (``seg-000001`` ...), read as their union; every other
-table is a series of snapshots (``v-000001`` ...), read at the newest one.
-A plan never overwrites the path it reads.  Concurrent writers to one table
-are not coordinated; that belongs to a catalog.
+Plain Parquet has no MERGE, so every write goes to a new numbered folder and
+readers only see folders whose job committed (``_SUCCESS``).  A write that
+replaces the table is a snapshot (``v-000007``); a write that only adds rows
+is a segment (``seg-000008``).  A table is its newest snapshot plus every
+segment numbered after it.  A plan never overwrites the path it reads.
+Concurrent writers to one table are not coordinated; that belongs to a catalog.
 """
 
 from __future__ import annotations
@@ -17,6 +17,16 @@ from pyspark.sql import types as T
 SEGMENT, SNAPSHOT = "seg-", "v-"
 
 
+def _number(name: str) -> int | None:
+    for prefix in (SNAPSHOT, SEGMENT):
+        if name.startswith(prefix):
+            try:
+                return int(name[len(prefix):])
+            except ValueError:
+                return None
+    return None
+
+
 class TableStore:
     """Tables under one root folder, addressed by relative names."""
 
@@ -31,7 +41,8 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _committed(self, name: str, prefix: str) -> list[str]:
+    def _children(self, name: str) -> list[tuple[int, str, bool]]:
+        """(number, folder name, committed) of every numbered write of a table."""
         base = self._Path(self.path(name))
         fs = base.getFileSystem(self._conf)
         if not fs.exists(base):
@@ -39,64 +50,57 @@ class TableStore:
         out = []
         for status in fs.listStatus(base):
             child = status.getPath()
-            if (status.isDirectory() and child.getName().startswith(prefix)
-                    and fs.exists(self._Path(child, "_SUCCESS"))):
-                out.append(child.getName())
+            number = _number(child.getName())
+            if status.isDirectory() and number is not None:
+                out.append((number, child.getName(), fs.exists(self._Path(child, "_SUCCESS"))))
         return sorted(out)
 
+    def _live(self, name: str) -> list[str]:
+        """Committed folders that make up the table now."""
+        committed = [(n, c) for n, c, ok in self._children(name) if ok]
+        snapshots = [n for n, c in committed if c.startswith(SNAPSHOT)]
+        start = snapshots[-1] if snapshots else -1
+        return [c for n, c in committed if n >= start and (n == start or c.startswith(SEGMENT))]
+
     def _next(self, name: str, prefix: str) -> str:
-        base = self._Path(self.path(name))
-        fs = base.getFileSystem(self._conf)
-        highest = 0
-        if fs.exists(base):
-            for status in fs.listStatus(base):
-                child = status.getPath().getName()
-                if child.startswith(prefix):
-                    try:
-                        highest = max(highest, int(child[len(prefix):]))
-                    except ValueError:
-                        continue
+        highest = max([n for n, _, _ in self._children(name)], default=0)
         return f"{self.path(name)}/{prefix}{highest + 1:06d}"
 
     def exists(self, name: str) -> bool:
-        return bool(self._committed(name, SEGMENT) or self._committed(name, SNAPSHOT))
+        return bool(self._live(name))
 
     # -- reads ----------------------------------------------------------
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Current contents; an empty frame of ``schema`` when nothing is committed."""
-        snapshots = self._committed(name, SNAPSHOT)
-        segments = self._committed(name, SEGMENT)
-        if snapshots:
-            paths = [f"{self.path(name)}/{snapshots[-1]}"]
-        elif segments:
-            paths = [f"{self.path(name)}/{s}" for s in segments]
-        else:
+        live = self._live(name)
+        if not live:
             if schema is None:
                 raise FileNotFoundError(self.path(name))
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        return reader.parquet(*[f"{self.path(name)}/{c}" for c in live])
 
     # -- writes ---------------------------------------------------------
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Full refresh: write a new snapshot and return it as a fresh scan."""
-        if self._committed(name, SEGMENT):
-            raise ValueError(f"{name} is an insert-only table")
         target = self._next(name, SNAPSHOT)
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.schema(df.schema).parquet(target)
 
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Blind append: every row is added, repeats included."""
+        rows.write.mode("errorifexists").parquet(self._next(name, SEGMENT))
+        return self.read(name, rows.schema)
+
     def insert_only(self, name: str, source: DataFrame, keys: list[str]) -> DataFrame:
         """Insert source rows whose key is not in the table; nothing is updated.
 
         ``source`` must already hold one row per key.  Replaying a batch, or
         any part of it, adds nothing.
         """
-        if self._committed(name, SNAPSHOT):
-            raise ValueError(f"{name} is a snapshot table")
-        if self._committed(name, SEGMENT):
+        if self.exists(name):
             current = self.read(name, source.schema)
             fresh = source.join(current.select(*keys), on=keys, how="left_anti")
         else:
@@ -135,3 +139,28 @@ class TableStore:
                 cols.append(F.when(F.col("t._in_tgt"), F.col(f"t.{c}"))
                             .otherwise(F.col(f"s.{c}")).alias(c))
         return self.overwrite(name, joined.select(*cols))
+
+    def update_only(self, name: str, source: DataFrame, keys: list[str],
+                    update_columns: list[str]) -> DataFrame:
+        """Update ``update_columns`` of rows whose key is in ``source``; insert nothing."""
+        current = self.read(name)
+        s = source.select(*keys, *[F.col(c).alias(f"_src_{c}") for c in update_columns]).withColumn(
+            "_matched", F.lit(True))
+        joined = current.join(s, on=keys, how="left")
+        cols = [F.when(F.col("_matched"), F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c)
+                if c in update_columns else F.col(c) for c in current.columns]
+        return self.overwrite(name, joined.select(*cols))
+
+    def delete_where(self, name: str, predicate) -> DataFrame:
+        """Remove rows where ``predicate`` is TRUE (NULL keeps the row)."""
+        current = self.read(name)
+        return self.overwrite(name, current.filter(~F.coalesce(predicate, F.lit(False))))
+
+    def add_missing_columns(self, name: str, columns: T.StructType) -> DataFrame:
+        """Add each absent column as typed NULLs; existing columns are untouched."""
+        current = self.read(name)
+        missing = [f for f in columns.fields if f.name not in current.columns]
+        if not missing:
+            return current
+        return self.overwrite(name, current.select(
+            "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing]))

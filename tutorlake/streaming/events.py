@@ -101,17 +101,31 @@ def land_batch(store: TableStore, table: str):
 
 
 def append_batch(store: TableStore, table: str):
-    """foreachBatch sink that deduplicates within the batch only, then appends."""
+    """foreachBatch sink that deduplicates within the batch only, then appends.
+
+    Each batch writes its own folder, so a batch retried after a failure
+    rewrites that folder instead of adding a second copy; a replay from an
+    earlier offset does add copies, which is this sink's documented behaviour.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = bronze_events(first_copies(batch), F.current_timestamp()).withColumn(
             "batch_id", F.lit(batch_id).cast("long"))
         if rows.isEmpty():
             return
-        path = f"{store.path(table)}/seg-b{batch_id:08d}"
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").parquet(f"{store.path(table)}/batch-{batch_id:08d}")
     return sink
 
 
+def appended(store: TableStore, table: str, schema) -> DataFrame:
+    """All batches written by ``append_batch``."""
+    spark = store.spark
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store.path(table))
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{store.path(table)}/batch-*")
+
+
 def split_batch(store: TableStore, accepted_table: str, late_table: str):
     """foreachBatch sink: accepted events to Bronze, the rest to the late table."""
     def sink(batch: DataFrame, batch_id: int) -> None:
