@@ -28,60 +28,50 @@ def prefix_sums(history: DataFrame, queries: DataFrame, keys: list[str],
 
     ``queries`` must hold ``keys``, ``query_time_col`` (epoch microseconds) and
     a unique non-NULL ``query_id``; its other columns pass through.  Sums over
-    no rows are 0.
+    no rows are 0.  Four shuffles: bucket totals, their running sum per key,
+    the window inside each key-bucket, and one join of the two.
     """
     names = list(sums)
+    qcols = [c for c in queries.columns if c not in keys]
     hist = (history.select(*[F.col(k) for k in keys], history_time_us.alias("_t"),
                            *[v.cast("double").alias(n) for n, v in sums.items()])
-            .dropna(subset=keys + ["_t"])
-            .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_us))))
-    q = (queries.withColumn("_qrow", F.col(query_id))
-         .withColumn("_b", F.floor(F.col(query_time_col) / F.lit(bucket_us))))
+            .dropna(subset=keys + ["_t"]))
+    rows = hist.select(*keys, "_t", F.lit(False).alias("_is_q"), *names,
+                       *[F.lit(None).cast(queries.schema[c].dataType).alias(c) for c in qcols])
+    markers = queries.select(*keys, F.col(query_time_col).alias("_t"), F.lit(True).alias("_is_q"),
+                             *[F.lit(None).cast("double").alias(n) for n in names], *qcols)
+    both = rows.unionByName(markers).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_us)))
 
-    # Totals of every bucket strictly before the query's bucket.
-    per_bucket = hist.groupBy(*keys, "_b").agg(*[F.sum(n).alias(n) for n in names])
-    query_buckets = q.select(*keys, "_b").distinct()
-    zeros = query_buckets.select(*keys, "_b", *[F.lit(0.0).alias(n) for n in names])
-    buckets = (per_bucket.unionByName(zeros).groupBy(*keys, "_b")
-               .agg(*[F.sum(n).alias(n) for n in names]))
+    # Totals of every bucket strictly before each bucket (query buckets included).
+    buckets = both.groupBy(*keys, "_b").agg(*[F.sum(n).alias(n) for n in names])
     earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    before = (buckets.select(*keys, "_b", *[F.coalesce(F.sum(n).over(earlier), F.lit(0.0))
-                                              .alias(f"_pre_{n}") for n in names])
-              .join(query_buckets, on=keys + ["_b"], how="left_semi"))
+    before = buckets.select(*keys, "_b", *[F.coalesce(F.sum(n).over(earlier), F.lit(0.0))
+                                           .alias(f"_pre_{n}") for n in names])
 
-    # Rows of the query's own bucket strictly before the query time.
-    markers = q.select(*keys, "_b", F.col(query_time_col).alias("_t"), "_qrow",
-                       *[F.lit(None).cast("double").alias(n) for n in names])
-    same = hist.select(*keys, "_b", "_t", F.lit(None).cast(q.schema[query_id].dataType).alias("_qrow"), *names)
+    # Rows of the query's own bucket strictly before the query time; query rows
+    # carry their own columns through the window, so nothing is joined back.
     inside = Window.partitionBy(*keys, "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    within = (same.unionByName(markers)
-              .select("_qrow", *[F.coalesce(F.sum(n).over(inside), F.lit(0.0)).alias(f"_in_{n}")
-                                 for n in names])
-              .filter(F.col("_qrow").isNotNull()))
-
-    out = (q.join(within, on="_qrow", how="left")
-            .join(before, on=keys + ["_b"], how="left"))
+    within = both.select(*keys, "_b", "_is_q", *qcols,
+                         *[F.coalesce(F.sum(n).over(inside), F.lit(0.0)).alias(f"_in_{n}")
+                           for n in names]).filter(F.col("_is_q"))
+    out = within.join(before, on=keys + ["_b"], how="left")
     for n in names:
-        out = out.withColumn(n, F.coalesce(F.col(f"_in_{n}"), F.lit(0.0))
-                             + F.coalesce(F.col(f"_pre_{n}"), F.lit(0.0)))
-    return out.drop("_qrow", "_b", *[f"_in_{n}" for n in names], *[f"_pre_{n}" for n in names])
+        out = out.withColumn(n, F.col(f"_in_{n}") + F.coalesce(F.col(f"_pre_{n}"), F.lit(0.0)))
+    return out.select(*queries.columns, *names)
 
 
 def trailing_sums(history: DataFrame, queries: DataFrame, keys: list[str],
                   history_time_us: Column, sums: dict[str, Column], window_us: int,
                   query_id: str, query_time_col: str = "_qt",
                   bucket_us: int = DAY_MICROS) -> DataFrame:
-    """Sums over history rows with equal keys and time in [t - window, t)."""
+    """Sums over history rows with equal keys and time in [t - window, t):
+    prefix(t) - prefix(t - window), both ends answered in one pass."""
     names = list(sums)
-    upper = prefix_sums(history, queries, keys, history_time_us, sums, query_id,
-                        query_time_col, bucket_us)
-    shifted = upper.select(*[F.col(c) for c in upper.columns if c not in names],
-                           *[F.col(n).alias(f"_hi_{n}") for n in names])
-    shifted = shifted.withColumn("_qt_hi", F.col(query_time_col)).withColumn(
-        query_time_col, F.col(query_time_col) - F.lit(window_us))
-    lower = prefix_sums(history, shifted, keys, history_time_us, sums, query_id,
-                        query_time_col, bucket_us)
-    out = lower.withColumn(query_time_col, F.col("_qt_hi")).drop("_qt_hi")
-    for n in names:
-        out = out.withColumn(n, F.col(f"_hi_{n}") - F.col(n)).drop(f"_hi_{n}")
-    return out
+    ends = (queries.select(*keys, query_id, query_time_col, F.lit(1.0).alias("_sign"))
+            .unionByName(queries.select(*keys, query_id,
+                                        (F.col(query_time_col) - F.lit(window_us)).alias(query_time_col),
+                                        F.lit(-1.0).alias("_sign")))
+            .withColumn("_end", F.concat_ws("#", F.col(query_id).cast("string"), F.col("_sign"))))
+    both = prefix_sums(history, ends, keys, history_time_us, sums, "_end", query_time_col, bucket_us)
+    diff = both.groupBy(query_id).agg(*[F.sum(F.col(n) * F.col("_sign")).alias(n) for n in names])
+    return queries.join(diff, on=query_id, how="left")

@@ -138,16 +138,20 @@ class Layers:
         return self._t("gold/practice_anchors", lambda: features.anchors(self.fact_attempt()))
 
     def trailing(self) -> DataFrame:
-        return features.trailing_practice(self.anchors(), self.fact_attempt())
+        return self._t("gold/features/trailing_practice", lambda: features.trailing_practice(
+            self.anchors(), self.fact_attempt()))
 
     def prior_confidence(self) -> DataFrame:
-        return features.prior_session_confidence(self.anchors(), self.fact_feedback())
+        return self._t("gold/features/prior_session_confidence",
+                       lambda: features.prior_session_confidence(self.anchors(), self.fact_feedback()))
 
     def past_outcomes(self) -> DataFrame:
-        return features.past_outcomes_other_sessions(self.anchors(), self.fact_feedback())
+        return self._t("gold/features/past_outcomes_other_sessions",
+                       lambda: features.past_outcomes_other_sessions(self.anchors(), self.fact_feedback()))
 
     def past_validations(self) -> DataFrame:
-        return features.past_validations(self.anchors(), self.fact_validation())
+        return self._t("gold/features/past_validations", lambda: features.past_validations(
+            self.anchors(), self.fact_validation()))
 
     def training_features(self) -> DataFrame:
         return self._t("gold/training_features", lambda: features.assemble(self.anchors(), [
