@@ -293,6 +293,23 @@ def unmatched_check_in_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.unmatched_check_in_topics(lay.silver.check_in_topics(), lay.content_taxonomy())
 
 
+def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows that fail a Silver rule, copied (insert-only) for review."""
+    lake = _lake(spark, data_dir)
+    silver_quality_suite(spark, data_dir)
+    return lake.store.read("quality/silver_quarantine")
+
+
+def validation_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validations per status and matched reliability level."""
+    lay = layers(_lake(spark, data_dir))
+    refs = lay.silver.reference_materials().select("reference_id", "reliability_level")
+    return (lay.validations().join(refs, "reference_id", "left")
+            .groupBy("validation_status", "reliability_level")
+            .agg(F.count(F.lit(1)).alias("row_count"),
+                 F.round(F.avg("semantic_match_score"), 4).alias("avg_match_score")))
+
+
 def attempt_question_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     s = tables(_lake(spark, data_dir))
     return evidence.attempt_question_orphans(s.practice_attempts(), s.question_bank())
