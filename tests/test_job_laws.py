@@ -154,3 +154,21 @@ def test_stream_restart_and_replay_add_nothing(spark, odd, tmp_path):
     batch = stream.bronze_events(stream.first_copies(jobs._lake(spark, odd).stream_records()),
                                  F.current_timestamp()).drop("ingestion_time")
     assert sorted(batch.collect()) == first
+
+
+def test_stream_resumes_across_arrivals(spark, odd, tmp_path):
+    records = jobs._lake(spark, odd).stream_records()
+    third = F.ntile(3).over(Window.partitionBy("partition").orderBy("offset"))
+    parts = records.withColumn("_part", third)
+    feed = tmp_path / "feed"
+    for i in (1, 2):
+        parts.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(str(feed / f"part{i}"))
+    store = TableStore(spark, str(tmp_path / "tables"))
+    src = spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true").parquet(str(feed))
+    stream.drain(src, stream.land_batch(store, "events"), str(tmp_path / "ck"), "s1")
+    parts.filter(F.col("_part") == 3).drop("_part").coalesce(1).write.parquet(str(feed / "part3"))
+    stream.drain(src, stream.land_batch(store, "events"), str(tmp_path / "ck"), "s2")
+    got = sorted(store.read("events").drop("ingestion_time").collect())
+    batch = stream.bronze_events(stream.first_copies(records), F.current_timestamp()).drop("ingestion_time")
+    assert got == sorted(batch.collect())
