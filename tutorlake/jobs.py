@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tutorlake.functions.payload import with_payload
 from tutorlake.operators.quality import gate_verdict
 from tutorlake.plans import bronze, evidence, features, gold, lateness, marts, model, reports, taxonomy
 from tutorlake.plans.bronze import FEEDS
@@ -21,7 +20,6 @@ from tutorlake.plans.lake import Lake, lake_for
 from tutorlake.plans.layers import layers
 from tutorlake.plans.quality_suites import gold_suite, silver_suite
 from tutorlake.plans.silver import tables
-from tutorlake.schemas import FEED_KEYS
 from tutorlake.streaming import events as stream
 
 DEFAULT_CUTOFF = datetime(2025, 12, 1, tzinfo=timezone.utc)

@@ -1,36 +1,74 @@
-"""Dense, stable surrogate keys without a single-task window.
-
-A global ``row_number()`` with no partition runs in one task.  Here rows are
-range-partitioned on the ordering columns, numbered inside each partition,
-and shifted by the row count of all earlier partitions (one small row per
-partition, so that broadcast is bounded by the partition count).  The range
-assignment is pinned by a reliable checkpoint before counting, because range
-bounds come from sampling.
+"""Dense numbering and next-row lookups that stay bounded under hot keys.
+
+A window partitioned by a data key runs each key in one task, so a key that
+holds a third of the rows holds a third of the work in a single task.  Here
+rows are range-partitioned on (group, order) instead: partitions are equal in
+size whatever the key skew.  Each partition numbers its rows locally; a group
+split across partitions is stitched with a per-(partition, group) offset.
+Each partition boundary cuts at most one group, so at most (partitions - 1)
+offsets are non-zero and that table is small enough to broadcast.
+
+The range assignment comes from sampling, so it is pinned by a reliable
+checkpoint (in the session's shared checkpoint folder) before it is used twice.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _ranged(df: DataFrame, cols: list[str], partitions: int | None) -> DataFrame:
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in cols])
+            .withColumn("_pid", F.spark_partition_id())).checkpoint(eager=True)
+
+
+def _on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"_g_{c}"]) for c in cols])
+
+
 def dense_index(df: DataFrame, order_cols: list[str], out_col: str,
-                offset: Column | int = 0, partitions: int | None = None) -> DataFrame:
-    """Number rows 1..n in ``order_cols`` order (keys must be unique), plus ``offset``."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order_cols])
-              .withColumn("_pid", F.spark_partition_id())).checkpoint(eager=True)
+                offset: Column | int = 0, partitions: int | None = None,
+                group_cols: list[str] | None = None) -> DataFrame:
+    """Number rows 1..n within each group (the whole frame when no group) in
+    ``order_cols`` order, NULLs first, plus ``offset``.  Order must be unique."""
+    groups = list(group_cols or [])
+    ranged = _ranged(df, groups + order_cols, partitions)
     local = ranged.withColumn("_rn", F.row_number().over(
-        Window.partitionBy("_pid").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])))
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_pid", F.coalesce(
-        F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_off"))
+        Window.partitionBy("_pid", *groups).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])))
+    counts = ranged.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (counts.select("_pid", *[F.col(c).alias(f"_g_{c}") for c in groups],
+                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+               .filter(F.col("_off") > 0).withColumnRenamed("_pid", "_g_pid"))
+    cond = (local["_pid"] == offsets["_g_pid"])
+    if groups:
+        cond = cond & _on(local, offsets, groups)
     off = offset if isinstance(offset, Column) else F.lit(offset)
-    return (local.join(F.broadcast(offsets), on="_pid", how="inner")
-            .withColumn(out_col, (F.col("_off") + F.col("_rn") + off).cast("int"))
-            .drop("_pid", "_rn", "_off"))
+    return (local.join(F.broadcast(offsets), on=cond, how="left")
+            .withColumn(out_col, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn") + off).cast("int"))
+            .drop("_pid", "_rn", "_off", "_g_pid", *[f"_g_{c}" for c in groups]))
+
+
+def next_in_group(df: DataFrame, group_cols: list[str], order_col: str, out_col: str,
+                  partitions: int | None = None) -> DataFrame:
+    """The next larger ``order_col`` value within each group (NULL for the last),
+    like ``lead`` over the group but without one task per group."""
+    ranged = _ranged(df, group_cols + [order_col], partitions)
+    local = ranged.withColumn(out_col, F.lead(order_col).over(
+        Window.partitionBy("_pid", *group_cols).orderBy(order_col)))
+    firsts = ranged.groupBy("_pid", *group_cols).agg(F.min(order_col).alias("_first"))
+    following = Window.partitionBy(*group_cols).orderBy("_pid")
+    carry = (firsts.select("_pid", *[F.col(c).alias(f"_g_{c}") for c in group_cols],
+                           F.lead("_first").over(following).alias("_carry"))
+             .filter(F.col("_carry").isNotNull()).withColumnRenamed("_pid", "_g_pid"))
+    cond = (local["_pid"] == carry["_g_pid"]) & _on(local, carry, group_cols)
+    return (local.join(F.broadcast(carry), on=cond, how="left")
+            .withColumn(out_col, F.coalesce(F.col(out_col), F.col("_carry")))
+            .drop("_pid", "_carry", "_g_pid", *[f"_g_{c}" for c in group_cols]))
 
 
 def stable_keys(source: DataFrame, existing: DataFrame, natural_key: list[str],

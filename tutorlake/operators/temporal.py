@@ -3,10 +3,12 @@
 ``prefix_sums`` answers "sum of these values over history rows with the same
 keys and a time strictly before t" for many query times at once.  A range
 join would pair every query with every earlier row of its key (quadratic per
-key, and one task per hot key).  Instead time is cut into buckets (a day by
+key, and one task per hot key).  Instead time is cut into buckets (a minute by
 default): totals of all earlier buckets come from a running sum over one row
-per (key, bucket), and the part of the query's own bucket from a window over
-that bucket alone.  No task ever holds more than one key-bucket of rows.
+per (key, active bucket), and the part of the query's own bucket from a window
+over that bucket alone.  A task holds either one key's bucket totals (bounded
+by the clock: at most 525,600 active minutes a year, however many rows) or one
+key-minute of rows, so a key holding a third of all rows is still split.
 
 A trailing window [t - w, t) is prefix(t) - prefix(t - w), which keeps the
 lower bound inclusive and the upper bound strict, in microseconds.
@@ -18,11 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_MICROS = 86_400_000_000
+MINUTE_MICROS = 60_000_000
 
 
 def prefix_sums(history: DataFrame, queries: DataFrame, keys: list[str],
                 history_time_us: Column, sums: dict[str, Column], query_id: str,
-                query_time_col: str = "_qt", bucket_us: int = DAY_MICROS) -> DataFrame:
+                query_time_col: str = "_qt", bucket_us: int = MINUTE_MICROS) -> DataFrame:
     """Add to ``queries`` one column per entry of ``sums``: the sum of that value
     over ``history`` rows with equal, non-NULL ``keys`` and time < the query's.
 
@@ -63,7 +66,7 @@ def prefix_sums(history: DataFrame, queries: DataFrame, keys: list[str],
 def trailing_sums(history: DataFrame, queries: DataFrame, keys: list[str],
                   history_time_us: Column, sums: dict[str, Column], window_us: int,
                   query_id: str, query_time_col: str = "_qt",
-                  bucket_us: int = DAY_MICROS) -> DataFrame:
+                  bucket_us: int = MINUTE_MICROS) -> DataFrame:
     """Sums over history rows with equal keys and time in [t - window, t):
     prefix(t) - prefix(t - window), both ends answered in one pass."""
     names = list(sums)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tutorlake.functions.columns import epoch_seconds, hash_key, norm, slug_name
 from tutorlake.operators.dedup import first_per_key
-from tutorlake.operators.keys import dense_index, stable_keys
+from tutorlake.operators.keys import dense_index, next_in_group, stable_keys
 from tutorlake.operators.sizing import broadcast_if_small
 from tutorlake.plans.taxonomy import node_name, node_normalized_name
 
@@ -18,10 +18,8 @@ from tutorlake.plans.taxonomy import node_name, node_normalized_name
 
 def learner_versions(profiles: DataFrame) -> DataFrame:
     """SCD2 columns over all versions: valid_from, valid_to (next version), is_current."""
-    nxt = F.lead("profile_updated_at").over(
-        Window.partitionBy("user_id").orderBy("profile_updated_at"))
-    return (profiles.withColumn("valid_from", F.col("profile_updated_at"))
-            .withColumn("valid_to", nxt)
+    return (next_in_group(profiles, ["user_id"], "profile_updated_at", "valid_to")
+            .withColumn("valid_from", F.col("profile_updated_at"))
             .withColumn("is_current", F.col("valid_to").isNull())
             .withColumn("is_active", F.lit(True)))
 
@@ -214,8 +212,10 @@ def fact_validation(validations: DataFrame, insights: DataFrame, dim: DataFrame,
 def scd2_checks(dim: DataFrame) -> DataFrame:
     """Six integrity checks of the versioned learner dimension, one pass each side."""
     per_user = dim.groupBy("user_id").agg(F.count_if(F.col("is_current")).alias("_cur"))
-    nxt = F.lead("valid_from").over(Window.partitionBy("user_id").orderBy("valid_from", "user_key"))
-    df = dim.join(per_user, on="user_id", how="left").withColumn("_next_from", nxt)
+    with_next = next_in_group(dim.filter(F.col("valid_from").isNotNull()), ["user_id"], "valid_from",
+                              "_next_from").select("user_key", "_next_from")
+    df = (dim.join(per_user, on="user_id", how="left")
+          .join(with_next, on="user_key", how="left"))
     checks = df.agg(
         F.count_if(F.col("_cur") != 1).alias("one_current_per_user"),
         F.count_if(~F.col("is_current") & F.col("valid_to").isNull()).alias("history_closed"),

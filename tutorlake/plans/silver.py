@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tutorlake.functions.columns import (epoch_seconds, hash_key, parse_calendar_date,
                                          title_case_words, trim_spaces)
 from tutorlake.functions.payload import field, with_payload
 from tutorlake.operators.dedup import first_per_key
+from tutorlake.operators.keys import dense_index
 from tutorlake.plans import bronze, lateness
 from tutorlake.plans.lake import Lake
 
@@ -21,7 +22,10 @@ OTHER_RELIABILITY_WEIGHT = 0.4
 
 def learner_profiles(landed: DataFrame) -> DataFrame:
     df = with_payload(landed, "learner_profiles")
-    latest = F.max("profile_updated_at").over(Window.partitionBy("user_id"))
+    # Latest version per learner by a grouped max joined back (map-side partial max).
+    latest_per_user = landed.groupBy("user_id").agg(F.max("profile_updated_at").alias("_latest"))
+    df = df.join(latest_per_user, on="user_id", how="left")
+    latest = F.col("_latest")
     return df.select(
         "user_id",
         parse_calendar_date(field("registration_date")).alias("registration_date"),
@@ -101,10 +105,11 @@ def practice_attempts(landed: DataFrame, questions: DataFrame) -> DataFrame:
                          F.lit(True).alias("_known"))
     graded = answers.join(q, on=["question_id", "question_version"], how="left")
     is_correct = F.when(F.col("_known"), F.col("selected_option_letter") == F.col("correct_option_letter"))
-    order = Window.partitionBy("user_id", "question_id").orderBy(
-        F.col("event_time").asc_nulls_first(), F.col("event_id").asc(), F.col("_pos").asc())
-    numbered = (graded.withColumn("is_correct", is_correct)
-                .withColumn("attempt_number", F.row_number().over(order).cast("int")))
+    # Numbered per (learner, question) by event time (NULL first), event id, answer
+    # position; range-partitioned, so a hot learner-question pair is split.
+    numbered = dense_index(graded.withColumn("is_correct", is_correct),
+                           ["event_time", "event_id", "_pos"], "attempt_number",
+                           group_cols=["user_id", "question_id"])
     return numbered.select(
         hash_key("event_id", "question_id", "attempt_number").alias("attempt_id"),
         "event_id", "user_id", "session_id", "practice_id", "question_id", "question_version",

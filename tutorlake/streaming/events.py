@@ -10,12 +10,13 @@ is there, checkpoint offsets, stop.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from tutorlake.functions.columns import parse_iso_timestamp, round_half_up
 from tutorlake.operators.dedup import first_per_key
+from tutorlake.operators.keys import dense_index
 from tutorlake.plans.lateness import ACCEPTED, delay_seconds, lateness_status
 from tutorlake.schemas import STREAM_RECORD, STREAM_VALUE
 from tutorlake.sources.tables import TableStore
@@ -67,11 +68,11 @@ def lineage(records: DataFrame) -> DataFrame:
         F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("kafka_timestamp"), F.col("_v.event_id").alias("event_id"),
         F.length("value").cast("int").alias("value_bytes"))
-    # Records without an event id get no copy number and never enter the window,
-    # so undecodable records cannot pile up in one task.
-    order = Window.partitionBy("event_id").orderBy("kafka_timestamp", "kafka_partition", "kafka_offset")
-    keyed = d.filter(F.col("event_id").isNotNull()).withColumn(
-        "copy_number", F.row_number().over(order).cast("int"))
+    # Records without an event id get no copy number and are never numbered;
+    # copies are numbered range-partitioned, so a redelivery storm of one id is split.
+    keyed = dense_index(d.filter(F.col("event_id").isNotNull()),
+                        ["kafka_timestamp", "kafka_partition", "kafka_offset"], "copy_number",
+                        group_cols=["event_id"])
     unkeyed = d.filter(F.col("event_id").isNull()).withColumn("copy_number", F.lit(None).cast("int"))
     return keyed.unionByName(unkeyed)
 
