@@ -14,6 +14,7 @@ from tutorlake.plans import bronze, lateness
 from tutorlake.plans.lake import Lake
 
 AI_INTERACTION, PRACTICE = "ai_learning_interaction", "practice_submitted"
+KEPT_EVENT_TYPES = (AI_INTERACTION, PRACTICE)
 
 # Weight of a reference's reliability level in the validation score.
 RELIABILITY_WEIGHTS = {"official": 1.0, "approved": 0.8, "external": 0.6}
@@ -69,16 +70,16 @@ def reference_materials(landed: DataFrame) -> DataFrame:
         F.lit(True).alias("is_active"))
 
 
-def kept_events(landed: DataFrame) -> DataFrame:
-    """Landed events of the two kept types, with the parsed body and its flag."""
+def kept_events(landed: DataFrame, types: tuple[str, ...] = KEPT_EVENT_TYPES) -> DataFrame:
+    """Landed events of the kept types (normalized), with the parsed body and its flag."""
     df = with_payload(landed, "learning_events")
     norm_type = F.lower(F.trim("event_type"))
     return (df.withColumn("_norm_type", norm_type)
-            .filter(F.col("_norm_type").isin(AI_INTERACTION, PRACTICE)))
+            .filter(F.col("_norm_type").isin(*types)))
 
 
-def learning_events(landed: DataFrame) -> DataFrame:
-    return kept_events(landed).select(
+def learning_events(landed: DataFrame, types: tuple[str, ...] = KEPT_EVENT_TYPES) -> DataFrame:
+    return kept_events(landed, types).select(
         "event_id", "user_id", "session_id", F.col("_norm_type").alias("event_type"),
         "event_time", "ingestion_time",
         F.lower(F.trim("source_system")).alias("source_system"),

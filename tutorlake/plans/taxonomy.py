@@ -18,7 +18,8 @@ VALIDATED_AT, WEAK_MATCH_AT = 0.7, 0.3
 LEVELS = ["domain", "topic", "subtopic", "concept"]
 
 
-def validate_insights(insights: DataFrame, references: DataFrame) -> DataFrame:
+def validate_insights(insights: DataFrame, references: DataFrame,
+                      validation_time=None) -> DataFrame:
     """Best containment match of each insight's concept among the references.
 
     Matching runs once per distinct needle, not per insight, and finds all
@@ -66,7 +67,8 @@ def validate_insights(insights: DataFrame, references: DataFrame) -> DataFrame:
             .select(
                 hash_key("insight_id", "reference_id").alias("validation_id"), "insight_id",
                 "reference_id", "user_id", "session_id", "dynamic_concept_name",
-                F.col("extracted_at").alias("validation_time"), "semantic_match_score",
+                (validation_time if validation_time is not None else F.col("extracted_at"))
+                .alias("validation_time"), "semantic_match_score",
                 "reliability_score", F.lit(False).alias("contradiction_flag"),
                 F.concat(F.lit("Best reference: "), F.coalesce(F.col("title"), F.lit("")),
                          F.lit(" ("), F.coalesce(F.col("reliability_level"), F.lit("unknown")),

@@ -82,6 +82,16 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*[f"{self.path(name)}/{c}" for c in live])
 
+    def read_checked(self, name: str, required_columns: list[str]) -> tuple[DataFrame | None, str]:
+        """The table, or None with the reason when it or a required column is missing."""
+        if not self.exists(name):
+            return None, f"table {name} is missing"
+        df = self.read(name)
+        missing = [c for c in required_columns if c not in df.columns]
+        if missing:
+            return None, f"table {name} lacks {', '.join(missing)}"
+        return df, "ok"
+
     # -- writes ---------------------------------------------------------
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Full refresh: write a new snapshot and return it as a fresh scan."""
