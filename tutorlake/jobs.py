@@ -115,16 +115,16 @@ def stream_transport_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- Bronze quality and reports -------------------------------------------------
-def _contract_rules(df: DataFrame) -> DataFrame:
+def _rule_result_columns(df: DataFrame) -> DataFrame:
     return df.select("rule_name", "severity", "total_rows", "failed_rows", "status")
 
 
 def bronze_event_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _contract_rules(bronze.rule_results(_lake(spark, data_dir), "learning_events"))
+    return _rule_result_columns(bronze.rule_results(_lake(spark, data_dir), "learning_events"))
 
 
 def bronze_feedback_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _contract_rules(bronze.rule_results(_lake(spark, data_dir), "learning_feedback"))
+    return _rule_result_columns(bronze.rule_results(_lake(spark, data_dir), "learning_feedback"))
 
 
 def bronze_quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
