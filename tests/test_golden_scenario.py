@@ -212,3 +212,18 @@ def test_gold_rows_and_dashboard(spark, golden):
     kpi = jobs.dashboard_kpis(spark, golden).first()
     assert (kpi.total_learners, kpi.total_events, kpi.total_attempts, kpi.weak_concepts,
             kpi.avg_mastery_score) == (3, 6, 5, 2, 0.687233)
+
+
+def test_model_risk_and_trend(spark, golden):
+    risk = {r.learner: (r.struggle_probability, r.risk_level, r.main_signal)
+            for r in jobs.learner_risk(spark, golden).collect()}
+    # Facts carry the current learner key: learner u1's second version has key 2.
+    assert risk == {"Learner 2": (1.0, "High", "Model probability"),
+                    "Learner 3": (1.0, "High", "Model probability"),
+                    "Learner 4": (0.0, "Low", "Model probability")}
+    assert jobs.dashboard_kpis(spark, golden).first().learners_at_risk == 2
+    acc = jobs.struggle_training_accuracy(spark, golden).first()
+    assert (acc.training_rows, acc.training_accuracy) == (3, 1.0)
+    trend = {r.date.day: r.avg_practice_score for r in jobs.progress_trend(spark, golden).collect()
+             if r.avg_practice_score is not None}
+    assert trend == {20: 0.5, 21: 0.5, 22: 1.0}
