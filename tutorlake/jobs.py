@@ -31,22 +31,27 @@ def _lake(spark: SparkSession, data_dir: str) -> Lake:
 
 # -- Bronze landing -----------------------------------------------------------
 def land_learner_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile versions merged insert-only into Bronze: first-landed row per (learner, version time)."""
     return bronze.landed(_lake(spark, data_dir), "learner_profiles")
 
 
 def land_question_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Question versions merged insert-only into Bronze: first-landed row per (question, version)."""
     return bronze.landed(_lake(spark, data_dir), "question_bank")
 
 
 def land_reference_materials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reference documents merged insert-only into Bronze: first-landed row per reference."""
     return bronze.landed(_lake(spark, data_dir), "reference_materials")
 
 
 def land_learning_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch events merged insert-only into Bronze: NULL ids dropped, one first-landed row per event id."""
     return bronze.landed(_lake(spark, data_dir), "learning_events")
 
 
 def land_learning_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Self-reports merged insert-only into Bronze, late or malformed ones included."""
     return bronze.landed(_lake(spark, data_dir), "learning_feedback")
 
 
@@ -71,6 +76,7 @@ def stream_land_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_append_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed events appended per micro-batch, deduplicated within each batch only."""
     lake = _lake(spark, data_dir)
     table = "bronze/stream_appended_events"
 
@@ -86,6 +92,7 @@ def stream_append_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed events split by the 48-hour rule: accepted ones to Bronze, the rest to a late table."""
     lake = _lake(spark, data_dir)
     accepted, late = "bronze/stream_split_events", "bronze/stream_late_events"
 
@@ -111,6 +118,7 @@ def stream_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_transport_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stream record's key, topic, partition, offset and time, with its event id and copy number."""
     return stream.lineage(_lake(spark, data_dir).stream_records())
 
 
@@ -120,20 +128,24 @@ def _rule_result_columns(df: DataFrame) -> DataFrame:
 
 
 def bronze_event_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirteen Bronze rules of the landed event table, with failing-row counts."""
     return _rule_result_columns(bronze.rule_results(_lake(spark, data_dir), "learning_events"))
 
 
 def bronze_feedback_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty Bronze rules of the landed feedback table, with failing-row counts."""
     return _rule_result_columns(bronze.rule_results(_lake(spark, data_dir), "learning_feedback"))
 
 
 def bronze_quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed events copied to quarantine once per failed rule (insert-only, source untouched)."""
     return bronze.quarantined(_lake(spark, data_dir), "learning_events").select(
         "quarantine_id", "detected_at", "record_id", "failed_rule", "severity", "failure_reason",
         "raw_record", "raw_payload", "quarantine_status")
 
 
 def quarantine_excluded_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed events that fail no Bronze rule: what later layers may read."""
     return bronze.cleared(_lake(spark, data_dir), "learning_events")
 
 
@@ -157,80 +169,99 @@ def _bronze_suite(lake: Lake) -> DataFrame:
 
 
 def payload_validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL, blank and invalid JSON bodies per raw feed."""
     return bronze.payload_validity(_lake(spark, data_dir))
 
 
 def duplicate_event_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids delivered more than once, with copies, distinct bodies and ingestion span."""
     return bronze.duplicate_event_keys(_lake(spark, data_dir))
 
 
 def bronze_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULL keys, distinct keys, exact repeats and conflicting keys per raw feed."""
     return bronze.table_profile(_lake(spark, data_dir))
 
 
 def feedback_score_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each self-reported score outside 1-10, per report, field and topic position."""
     return bronze.feedback_score_violations(_lake(spark, data_dir))
 
 
 def ingestion_before_business_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows ingested before their business time, with how early."""
     return bronze.ingestion_before_business_time(_lake(spark, data_dir))
 
 
 # -- Silver -----------------------------------------------------------------------
 def silver_learner_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, trimmed profile versions with a current-version flag."""
     return tables(_lake(spark, data_dir)).learner_profiles()
 
 
 def silver_question_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed questions with normalized type, status and answer letter."""
     return tables(_lake(spark, data_dir)).question_bank()
 
 
 def silver_reference_materials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References with trimmed text, lower-cased reliability and a content hash."""
     return tables(_lake(spark, data_dir)).reference_materials()
 
 
 def silver_learning_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AI-interaction and practice events with normalized type, date, hour and body validity."""
     return tables(_lake(spark, data_dir)).learning_events()
 
 
 def silver_practice_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every answer graded against its question version and numbered per learner and question."""
     return tables(_lake(spark, data_dir)).practice_attempts()
 
 
 def silver_pre_practice_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time before-practice reports with their ingestion delay."""
     return tables(_lake(spark, data_dir)).pre_practice_feedback()
 
 
 def silver_post_practice_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time after-practice reports with their ingestion delay."""
     return tables(_lake(spark, data_dir)).post_practice_feedback()
 
 
 def silver_learner_check_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time general check-ins with overall confidence, motivation and stress."""
     return tables(_lake(spark, data_dir)).learner_check_in()
 
 
 def silver_check_in_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per topic reported in an on-time check-in (first copy of a repeated topic)."""
     return tables(_lake(spark, data_dir)).check_in_topics()
 
 
 def silver_ai_extracted_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One pending insight per distinct concept detected in an AI interaction."""
     return tables(_lake(spark, data_dir)).ai_extracted_insights()
 
 
 def validate_ai_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each insight's best reference by containment score, with match, reliability and status."""
     return layers(_lake(spark, data_dir)).validations()
 
 
 # -- lateness ---------------------------------------------------------------------
 def classify_feedback_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed report classified as accepted, too late or invalid against 48 hours."""
     return tables(_lake(spark, data_dir)).feedback_lateness()
 
 
 def lateness_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed reports per stage and lateness status."""
     return lateness.status_counts(tables(_lake(spark, data_dir)).feedback_lateness())
 
 
 def late_routing_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted reports missing from their stage table, and too-late ones present in it."""
     s = tables(_lake(spark, data_dir))
     return lateness.routing_violations(s.feedback_lateness(), {
         "before_practice": s.pre_practice_feedback(),
@@ -239,6 +270,7 @@ def late_routing_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row verdict over lateness classification and routing; it changes no data."""
     lake = _lake(spark, data_dir)
     s = tables(lake)
     return lateness.gate(bronze.landed(lake, "learning_feedback"), s.feedback_lateness(),
@@ -247,46 +279,57 @@ def late_arrival_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- taxonomy and evidence -----------------------------------------------------------
 def question_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domain, topic and subtopic nodes from the question bank's normalized paths."""
     return layers(_lake(spark, data_dir)).question_taxonomy()
 
 
 def classify_insight_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each concept names an existing topic, an existing subtopic, or is new."""
     return layers(_lake(spark, data_dir)).classified_concepts()
 
 
 def content_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated tree plus concept nodes grown from validated insights."""
     return layers(_lake(spark, data_dir)).content_taxonomy()
 
 
 def practice_subtopic_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct subtopic nodes touched by each practice of a learner session."""
     return layers(_lake(spark, data_dir)).practice_bridge()
 
 
 def practice_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each graded attempt as evidence on its question's subtopic node."""
     return layers(_lake(spark, data_dir)).practice_evidence()
 
 
 def check_in_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each check-in topic report as evidence on every node its slug names."""
     return layers(_lake(spark, data_dir)).check_in_evidence()
 
 
 def concept_evidence_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six evidence kinds in one sparse ledger keyed by node."""
     return layers(_lake(spark, data_dir)).ledger()
 
 
 def evidence_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evidence rows per learner, node and kind, with first and last evidence time."""
     return evidence.coverage(layers(_lake(spark, data_dir)).ledger())
 
 
 def taxonomy_ancestor_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node's root, depth and root-to-node path (NULL on a cycle)."""
     return taxonomy.ancestor_paths(layers(_lake(spark, data_dir)).content_taxonomy())
 
 
 def taxonomy_hierarchy_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes whose parent is missing or at a level that does not fit."""
     return taxonomy.hierarchy_problems(layers(_lake(spark, data_dir)).content_taxonomy())
 
 
 def unmatched_check_in_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check-in topic reports whose slug names no node, so they give no evidence."""
     lay = layers(_lake(spark, data_dir))
     return evidence.unmatched_check_in_topics(lay.silver.check_in_topics(), lay.content_taxonomy())
 
@@ -309,49 +352,60 @@ def validation_status_distribution(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def attempt_question_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graded attempts whose question version is not in the question bank."""
     s = tables(_lake(spark, data_dir))
     return evidence.attempt_question_orphans(s.practice_attempts(), s.question_bank())
 
 
 def question_content_hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Content hashes shared by different questions, with their ids."""
     return evidence.content_hash_collisions(tables(_lake(spark, data_dir)).question_bank())
 
 
 def silver_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 95 Silver rules: one result per rule, failing rows quarantined."""
     lake = _lake(spark, data_dir)
     return lake.table("quality/silver_results", lambda: silver_suite(lake))
 
 
 # -- Gold ----------------------------------------------------------------------------
 def dim_learner_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versioned learner dimension: a key per profile version, validity intervals, current flag."""
     return layers(_lake(spark, data_dir)).dim_learner()
 
 
 def dim_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic dimension of active approved or pending nodes, with keys, slugs and parent keys."""
     return layers(_lake(spark, data_dir)).dim_topic()
 
 
 def dim_reference_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reference dimension of active references with stable keys."""
     return layers(_lake(spark, data_dir)).dim_reference_source()
 
 
 def fact_learning_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per kept event, keyed to the learner's current dimension row."""
     return layers(_lake(spark, data_dir)).fact_interaction()
 
 
 def fact_practice_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graded attempts with the current learner key and their subtopic's topic key."""
     return layers(_lake(spark, data_dir)).fact_attempt()
 
 
 def fact_learning_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per learner session: span, events, main source, attempts, hints, score, status."""
     return layers(_lake(spark, data_dir)).fact_session()
 
 
 def fact_learning_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before, after and per-topic check-in reports in one fact shape."""
     return layers(_lake(spark, data_dir)).fact_feedback()
 
 
 def fact_insight_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each validation with learner, topic and reference keys."""
     return layers(_lake(spark, data_dir)).fact_validation()
 
 
@@ -371,87 +425,106 @@ def stable_key_reload(spark: SparkSession, data_dir: str, cutoff: datetime = DEF
 
 
 def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six integrity checks of the versioned learner dimension."""
     return gold.scd2_checks(layers(_lake(spark, data_dir)).dim_learner())
 
 
 def learner_concept_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mastery, difficulty, confidence and struggle risk per learner and node."""
     return layers(_lake(spark, data_dir)).concept_state()
 
 
 def gold_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Gold checks over fifteen tables plus SCD2; any failure blocks."""
     lake = _lake(spark, data_dir)
     return lake.table("quality/gold_results", lambda: gold_suite(layers(lake)))
 
 
 # -- marts ---------------------------------------------------------------------------
 def learner_overview_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per learner and day of activity: sessions, events, topics, weakness and moods."""
     lay = layers(_lake(spark, data_dir))
     return marts.learner_overview(lay.fact_interaction(), lay.fact_attempt(), lay.concept_state(),
                                   lay.fact_validation(), lay.fact_feedback())
 
 
 def concept_weakness_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per learner, topic and day: failure, score, hints, mistakes, difficulty, confidence, rank."""
     lay = layers(_lake(spark, data_dir))
     return marts.concept_weakness(lay.fact_attempt(), lay.fact_feedback(), lay.concept_state())
 
 
 def learning_progress_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per learner and day: mastery, practice score, attempts, successes, hints, confusion."""
     lay = layers(_lake(spark, data_dir))
     return marts.learning_progress(lay.fact_attempt(), lay.fact_feedback(), lay.concept_state())
 
 
 def illusion_of_learning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions where confidence before practice exceeded the score achieved, per topic."""
     return layers(_lake(spark, data_dir)).illusion()
 
 
 def daily_concept_weakness_from_practice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each learner's practised subtopics ranked by weakness, day by day."""
     return marts.weakness_from_practice(layers(_lake(spark, data_dir)).practice_evidence())
 
 
 def learner_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per learner and day: sessions, kept events and practised subtopics."""
     lay = layers(_lake(spark, data_dir))
     return marts.daily_activity(lay.silver.learning_events(), lay.practice_evidence())
 
 
 def daily_practice_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per learner and day: practice score, attempts, successes, hints and confusion."""
     s = tables(_lake(spark, data_dir))
     return marts.daily_practice_progress(s.practice_attempts(), s.post_practice_feedback())
 
 
 def event_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept events per normalized type, source and processing status."""
     return marts.event_status_distribution(tables(_lake(spark, data_dir)).learning_events())
 
 
 def approx_daily_active_learners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: exact event count and HyperLogLog learner and session counts."""
     return marts.approx_daily_active(tables(_lake(spark, data_dir)).learning_events())
 
 
 # -- features and model ----------------------------------------------------------------
 def practice_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One prediction anchor per learner, topic and session at its first attempt."""
     return layers(_lake(spark, data_dir)).anchors()
 
 
 def trailing_practice_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Practice on the anchor's topic in the seven days before it."""
     return layers(_lake(spark, data_dir)).trailing()
 
 
 def prior_session_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean confidence reported before practice earlier in the anchor's session."""
     return layers(_lake(spark, data_dir)).prior_confidence()
 
 
 def past_outcomes_other_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean after-practice confidence and confusion rate from earlier, other sessions."""
     return layers(_lake(spark, data_dir)).past_outcomes()
 
 
 def past_validation_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean extraction confidence and reliability of earlier validations on the topic."""
     return layers(_lake(spark, data_dir)).past_validations()
 
 
 def ml_difficulty_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen point-in-time difficulty features per anchor."""
     return layers(_lake(spark, data_dir)).ml_features()
 
 
 def struggle_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Struggle label per anchor: mean session score on the topic at most one half."""
     return layers(_lake(spark, data_dir)).labels()
 
 
@@ -476,6 +549,7 @@ def _trained(lake: Lake) -> dict:
 
 
 def train_struggle_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train (once per lake) and report predictions on the training anchors."""
     lake = _lake(spark, data_dir)
     trained = _trained(lake)
     from pyspark.ml import PipelineModel
@@ -485,6 +559,7 @@ def train_struggle_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_struggle_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score anchors with the saved model and upsert into the prediction history."""
     lake = _lake(spark, data_dir)
     trained = _trained(lake)
     from pyspark.ml import PipelineModel
@@ -508,6 +583,7 @@ def score_struggle_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def struggle_training_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of training anchors the model classifies correctly (training accuracy)."""
     return model.accuracy(train_struggle_model(spark, data_dir))
 
 
@@ -517,11 +593,13 @@ def _prediction_history(lake: Lake) -> DataFrame:
 
 
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest stored prediction per learner, topic and session."""
     return reports.latest_predictions(_prediction_history(_lake(spark, data_dir)))
 
 
 # -- reports -------------------------------------------------------------------------------
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row KPIs: learners, events, attempts, weak concepts, mean mastery, learners at risk."""
     lake = _lake(spark, data_dir)
     lay = layers(lake)
     return reports.kpis(lay.dim_learner(), lay.fact_interaction(), lay.fact_attempt(),
@@ -529,20 +607,24 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weakest_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight topics with the lowest mean current mastery."""
     lay = layers(_lake(spark, data_dir))
     return reports.weakest_concepts(lay.concept_state(), lay.dim_topic())
 
 
 def progress_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: mean learner score and mastery and summed attempts, earliest thirty days."""
     return reports.progress_trend(learning_progress_daily(spark, data_dir))
 
 
 def confidence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight largest confidence-versus-score gaps, labelled High, Medium or Low."""
     lay = layers(_lake(spark, data_dir))
     return reports.confidence_gaps(lay.illusion(), lay.dim_topic())
 
 
 def learner_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight anchors at highest predicted risk, with level and main signal."""
     lake = _lake(spark, data_dir)
     lay = layers(lake)
     return reports.learner_risk(reports.latest_predictions(_prediction_history(lake)),
@@ -550,6 +632,7 @@ def learner_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass, warning and fail counts of the Bronze and Silver runs, with open quarantine rows."""
     lake = _lake(spark, data_dir)
     results = bronze_quality_suite(spark, data_dir).select(
         F.lit("bronze").alias("layer"), "status").unionByName(
@@ -561,6 +644,7 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table group, whether all tables are present and which are missing."""
     lake = _lake(spark, data_dir)
     return reports.availability(spark, lake.store)
 
