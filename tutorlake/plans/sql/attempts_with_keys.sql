@@ -69,10 +69,12 @@ paths AS (
   FROM questions),
 kept AS (SELECT * FROM paths WHERE nd <> '' AND nt <> '' AND ns <> ''),
 tree AS (
-  SELECT 'domain' AS taxonomy_level, nd, NULL AS nt, NULL AS ns, min(d) AS domain, NULL AS topic, NULL AS subtopic,
+  SELECT 'domain' AS taxonomy_level, nd, CAST(NULL AS VARCHAR) AS nt, CAST(NULL AS VARCHAR) AS ns, min(d) AS domain,
+         CAST(NULL AS VARCHAR) AS topic, CAST(NULL AS VARCHAR) AS subtopic,
          min(created_at) AS f, max(created_at) AS l, bool_or(active) AS is_active FROM kept GROUP BY nd
   UNION ALL
-  SELECT 'topic', nd, nt, NULL, min(d), min(t), NULL, min(created_at), max(created_at), bool_or(active)
+  SELECT 'topic', nd, nt, CAST(NULL AS VARCHAR), min(d), min(t), CAST(NULL AS VARCHAR), min(created_at),
+         max(created_at), bool_or(active)
   FROM kept GROUP BY nd, nt
   UNION ALL
   SELECT 'subtopic', nd, nt, ns, min(d), min(t), min(s), min(created_at), max(created_at), bool_or(active)
@@ -81,8 +83,8 @@ curated AS (
   SELECT sha256(concat_ws('||', taxonomy_level, nd, nt, ns)) AS taxonomy_id, taxonomy_level,
          CASE taxonomy_level WHEN 'subtopic' THEN sha256('topic||' || nd || '||' || nt)
                              WHEN 'topic' THEN sha256('domain||' || nd) END AS parent_taxonomy_id,
-         domain, topic, subtopic, NULL AS concept_name, nd AS normalized_domain, nt AS normalized_topic,
-         ns AS normalized_subtopic, NULL AS normalized_concept_name, f AS first_detected_at,
+         domain, topic, subtopic, CAST(NULL AS VARCHAR) AS concept_name, nd AS normalized_domain,
+         nt AS normalized_topic, ns AS normalized_subtopic, CAST(NULL AS VARCHAR) AS normalized_concept_name, f AS first_detected_at,
          l AS last_detected_at, is_active, 'approved' AS validation_status, 'question_bank' AS source_type
   FROM tree),
 classified AS (
@@ -118,7 +120,8 @@ parents AS (
 content_taxonomy AS (
   SELECT * FROM curated
   UNION ALL
-  SELECT g.taxonomy_id, 'concept', p.parent_taxonomy_id, g.domain, g.topic, NULL, g.concept_name, g.d, g.t, NULL,
+  SELECT g.taxonomy_id, 'concept', p.parent_taxonomy_id, g.domain, g.topic, CAST(NULL AS VARCHAR), g.concept_name,
+         g.d, g.t, CAST(NULL AS VARCHAR),
          g.n, g.f, g.l, true, CASE WHEN g.approved THEN 'approved' ELSE 'pending' END, 'ai_extraction'
   FROM grouped g JOIN parents p USING (taxonomy_id)),
 practice AS (
