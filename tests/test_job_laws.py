@@ -172,3 +172,14 @@ def test_stream_resumes_across_arrivals(spark, odd, tmp_path):
     got = sorted(store.read("events").drop("ingestion_time").collect())
     batch = stream.bronze_events(stream.first_copies(records), F.current_timestamp()).drop("ingestion_time")
     assert got == sorted(batch.collect())
+
+
+def test_silver_quarantine_rows_fail_a_rule_and_are_not_duplicated(spark, odd):
+    q = jobs.silver_quarantine(spark, odd)
+    assert q.count() == q.select("quarantine_id").distinct().count()
+    assert q.filter(F.col("quarantine_status") != "OPEN").count() == 0
+    results = jobs.silver_quality_suite(spark, odd)
+    failing = {(r.table_name, r.rule_name) for r in results.filter("failed_rows > 0").collect()}
+    quarantined = {(r.source_table.split(".", 1)[1], r.failed_rule)
+                   for r in q.select("source_table", "failed_rule").distinct().collect()}
+    assert quarantined <= failing

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from tutorlake.sources.feeds import read_feed, read_stream_records
 from tutorlake.sources.tables import TableStore
 
 _LAKES: dict[tuple[str, str], "Lake"] = {}
+_LAKES_LOCK = threading.Lock()
 
 
 def default_root(spark: SparkSession, data_dir: str) -> str:
@@ -37,6 +39,9 @@ class Lake:
         self.data_dir = data_dir
         self.store = TableStore(spark, root or default_root(spark, data_dir))
         self._memo: dict[str, object] = {}
+        # Builds are serialised so jobs called from several threads never write
+        # the same table twice or race for its next folder number.
+        self._lock = threading.RLock()
 
     # -- raw inputs -----------------------------------------------------
     def raw(self, feed: str) -> DataFrame:
@@ -48,17 +53,19 @@ class Lake:
     # -- memoised layer tables ------------------------------------------
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Full-refresh ``name`` from ``build`` once; later calls reuse the table."""
-        if name not in self._memo:
-            self._memo[name] = self.store.overwrite(name, build())
+        with self._lock:
+            if name not in self._memo:
+                self._memo[name] = self.store.overwrite(name, build())
         table = self._memo[name]
         assert isinstance(table, DataFrame)
         return table
 
     def value(self, name: str, build: Callable[[], object]) -> object:
         """Memoise a non-table result (a model version, a stream run)."""
-        if name not in self._memo:
-            self._memo[name] = build()
-        return self._memo[name]
+        with self._lock:
+            if name not in self._memo:
+                self._memo[name] = build()
+            return self._memo[name]
 
     def forget(self, name: str) -> None:
         self._memo.pop(name, None)
@@ -67,8 +74,9 @@ class Lake:
 def lake_for(spark: SparkSession, data_dir: str) -> Lake:
     """The shared ``Lake`` of this session and data folder."""
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    lake = _LAKES.get(key)
-    if lake is None or lake.spark is not spark:
-        lake = Lake(spark, data_dir)
-        _LAKES[key] = lake
-    return lake
+    with _LAKES_LOCK:
+        lake = _LAKES.get(key)
+        if lake is None or lake.spark is not spark:
+            lake = Lake(spark, data_dir)
+            _LAKES[key] = lake
+        return lake
