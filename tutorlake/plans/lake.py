@@ -12,6 +12,7 @@ import hashlib
 import os
 import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,9 +40,10 @@ class Lake:
         self.data_dir = data_dir
         self.store = TableStore(spark, root or default_root(spark, data_dir))
         self._memo: dict[str, object] = {}
-        # Builds are serialised so jobs called from several threads never write
-        # the same table twice or race for its next folder number.
-        self._lock = threading.RLock()
+        # One lock per table: a table is never built twice, while independent
+        # tables may be built at the same time from several threads.
+        self._locks: dict[str, threading.RLock] = {}
+        self._locks_guard = threading.Lock()
 
     # -- raw inputs -----------------------------------------------------
     def raw(self, feed: str) -> DataFrame:
@@ -53,7 +55,7 @@ class Lake:
     # -- memoised layer tables ------------------------------------------
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Full-refresh ``name`` from ``build`` once; later calls reuse the table."""
-        with self._lock:
+        with self._lock_for(name):
             if name not in self._memo:
                 self._memo[name] = self.store.overwrite(name, build())
         table = self._memo[name]
@@ -62,11 +64,26 @@ class Lake:
 
     def value(self, name: str, build: Callable[[], object]) -> object:
         """Memoise a non-table result (a model version, a stream run)."""
-        with self._lock:
+        with self._lock_for(name):
             if name not in self._memo:
                 self._memo[name] = build()
             return self._memo[name]
 
+    def _lock_for(self, name: str) -> threading.RLock:
+        with self._locks_guard:
+            return self._locks.setdefault(name, threading.RLock())
+
+    def prefetch(self, *builders: Callable[[], object]) -> None:
+        """Build independent tables concurrently: each is one Spark job, and
+        running them side by side keeps executors busy through stage tails."""
+        if len(builders) < 2:
+            for build in builders:
+                build()
+            return
+        with ThreadPoolExecutor(max_workers=min(4, len(builders))) as pool:
+            for future in [pool.submit(build) for build in builders]:
+                future.result()
+
     def forget(self, name: str) -> None:
         self._memo.pop(name, None)
 

@@ -61,8 +61,11 @@ class Layers:
 
     def ledger(self) -> DataFrame:
         def build() -> DataFrame:
-            tax = self.content_taxonomy()
             s = self.silver
+            self.lake.prefetch(self.content_taxonomy, self.attempt_nodes, s.pre_practice_feedback,
+                               s.post_practice_feedback, s.check_in_topics)
+            self.lake.prefetch(self.practice_bridge, self.validations)
+            tax = self.content_taxonomy()
             parts = [
                 evidence.conform(self.practice_evidence(), "practice_attempts", "attempt_id"),
                 evidence.conform(evidence.insight_evidence(s.ai_extracted_insights(), tax),
@@ -106,6 +109,7 @@ class Layers:
             self.silver.learning_events(), self.dim_learner()))
 
     def fact_attempt(self) -> DataFrame:
+        self.lake.prefetch(self.attempt_nodes, self.dim_learner, self.dim_topic)
         return self._t("gold/fact_practice_attempt", lambda: gold.fact_attempt(
             self.silver.practice_attempts(), self.attempt_nodes(), self.dim_learner(),
             self.dim_topic()))
@@ -159,6 +163,9 @@ class Layers:
 
     def ml_features(self) -> DataFrame:
         def build() -> DataFrame:
+            self.lake.prefetch(self.fact_feedback, self.fact_validation, self.concept_state)
+            self.lake.prefetch(self.trailing, self.prior_confidence, self.past_outcomes,
+                               self.past_validations, self.illusion)
             a = self.anchors()
             base = features.assemble(a, [
                 self.trailing(), self.prior_confidence(), self.past_outcomes(),
