@@ -183,3 +183,21 @@ def test_silver_quarantine_rows_fail_a_rule_and_are_not_duplicated(spark, odd):
     quarantined = {(r.source_table.split(".", 1)[1], r.failed_rule)
                    for r in q.select("source_table", "failed_rule").distinct().collect()}
     assert quarantined <= failing
+
+
+def test_daily_marts_agree_with_their_facts(spark, odd):
+    events = (jobs.fact_learning_interaction(spark, odd).filter(F.col("event_date").isNotNull())
+              .groupBy("user_key", F.col("event_date").alias("date")).count())
+    overview = jobs.learner_overview_daily(spark, odd)
+    joined = overview.join(events, ["user_key", "date"], "full_outer")
+    assert joined.filter(F.col("count").isNull() | F.col("total_learning_events").isNull()
+                         | (F.col("count") != F.col("total_learning_events"))).count() == 0
+    attempts = (jobs.fact_practice_attempt(spark, odd).filter(F.col("attempt_time").isNotNull())
+                .groupBy("user_key", F.to_date("attempt_time").alias("date")).count())
+    progress = jobs.learning_progress_daily(spark, odd).filter("total_attempts > 0")
+    joined = progress.join(attempts, ["user_key", "date"], "full_outer")
+    assert joined.filter(F.col("count").isNull() | (F.col("count") != F.col("total_attempts"))).count() == 0
+    weakness = jobs.concept_weakness_daily(spark, odd).filter(F.col("weakness_rank").isNotNull())
+    per_day = weakness.groupBy("user_key", "date").agg(F.count(F.lit(1)).alias("n"),
+                                                       F.max("weakness_rank").alias("m"))
+    assert per_day.filter("n != m").count() == 0

@@ -84,9 +84,6 @@ class Lake:
             for future in [pool.submit(build) for build in builders]:
                 future.result()
 
-    def forget(self, name: str) -> None:
-        self._memo.pop(name, None)
-
 
 def lake_for(spark: SparkSession, data_dir: str) -> Lake:
     """The shared ``Lake`` of this session and data folder."""

@@ -203,7 +203,7 @@ def learner_overview(interactions: DataFrame, attempts: DataFrame, state: DataFr
               "understanding": F.col("perceived_understanding_score").cast("double")}, cols, keys),
     ]
     src = F.col("_src")
-    out = reduce(DataFrame.unionByName, parts).groupBy("user_key", "date").agg(
+    out = reduce(DataFrame.unionByName, parts).filter(F.col("date").isNotNull()).groupBy("user_key", "date").agg(
         F.count_if(src == "event").alias("_events"),
         F.count_distinct(F.when(src == "event", F.col("session_id"))).alias("total_sessions"),
         F.count_distinct(F.when(src == "event", F.col("event_id"))).alias("total_learning_events"),

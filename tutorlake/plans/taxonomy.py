@@ -221,7 +221,7 @@ def hierarchy_problems(taxonomy: DataFrame) -> DataFrame:
                .when(~allowed, "wrong_parent_level"))
     return (df.withColumn("problem", problem).filter(F.col("problem").isNotNull())
             .select("taxonomy_id", "taxonomy_level", "parent_taxonomy_id",
-                    F.when(lv == "domain", plv).otherwise(plv).alias("parent_level"), "problem"))
+                    "parent_level", "problem"))
 
 
 def ancestor_paths(taxonomy: DataFrame, checkpoint=None) -> DataFrame:
