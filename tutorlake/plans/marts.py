@@ -214,8 +214,8 @@ def learner_overview(interactions: DataFrame, attempts: DataFrame, state: DataFr
                                 F.col("topic_key"))).alias("at_risk_topics_count"),
         F.coalesce(F.sum(F.when(src == "state", F.col("mistakes"))), F.lit(0.0))
         .cast("int").alias("repeated_mistakes_count"),
-        F.round(_mean_if(src == "state", F.col("mastery")), 4).alias("avg_mastery_score"),
-        F.round(_mean_if(src == "validation", F.col("reliability")), 4).alias("avg_reliability_score"),
+        _mean_if(src == "state", F.col("mastery")).alias("avg_mastery_score"),
+        _mean_if(src == "validation", F.col("reliability")).alias("avg_reliability_score"),
         _mean_if(src == "check_in", F.col("motivation")).alias("avg_motivation_score"),
         _mean_if(src == "check_in", F.col("stress")).alias("avg_stress_score"),
         _mean_if(src == "check_in", F.col("understanding")).alias("avg_self_reported_understanding"))
@@ -288,11 +288,12 @@ def learning_progress(attempts: DataFrame, feedback: DataFrame, state: DataFrame
     src = F.col("_src")
     g = reduce(DataFrame.unionByName, parts).filter(F.col("date").isNotNull()).groupBy(
         "user_key", "date").agg(
-        F.round(_mean_if(src == "state", F.col("mastery")), 4).alias("avg_mastery_score"),
-        F.round(_mean_if(src == "attempt", F.col("score")), 4).alias("avg_practice_score"),
+        _mean_if(src == "state", F.col("mastery")).alias("avg_mastery_score"),
+        _mean_if(src == "attempt", F.col("score")).alias("avg_practice_score"),
         F.count_if(src == "attempt").cast("int").alias("total_attempts"),
         F.coalesce(F.sum(F.when(src == "attempt", F.col("correct"))), F.lit(0.0))
         .cast("int").alias("successful_attempts"),
-        F.round(_mean_if(src == "attempt", F.col("hinted")), 4).alias("hint_usage_rate"),
-        F.round(_mean_if(src == "post", F.col("confused")), 4).alias("still_confused_rate"))
+        ratio(F.count_if((src == "attempt") & (F.col("hinted") == 1.0)),
+              F.count_if(src == "attempt")).alias("hint_usage_rate"),
+        _mean_if(src == "post", F.col("confused")).alias("still_confused_rate"))
     return g
