@@ -234,7 +234,7 @@ def concept_weakness(attempts: DataFrame, feedback: DataFrame, state: DataFrame)
     keys = ["user_key", "topic_key"]
     parts = [
         _tag(attempts.filter(F.col("topic_key").isNotNull()), "attempt", F.to_date("attempt_time"),
-             {"is_wrong": (F.col("is_correct") == F.lit(False)).cast("double"),
+             {"is_wrong": F.coalesce((F.col("is_correct") == F.lit(False)).cast("double"), F.lit(0.0)),
               "graded": F.lit(1.0), "score": F.col("score"),
               "hints": F.col("hints_used").cast("double")}, cols, keys),
         _tag(feedback.filter(F.col("topic_key").isNotNull()), "feedback", F.to_date("feedback_time"),
@@ -259,7 +259,8 @@ def concept_weakness(attempts: DataFrame, feedback: DataFrame, state: DataFrame)
          .withColumn("confidence_score", F.round(F.coalesce("_fb_conf", "_st_conf"), 4)))
     weakness = weighted_mean([(F.col("failure_rate"), 0.4), (F.col("difficulty_score"), 0.3),
                               (1 - F.col("average_score"), 0.2), (1 - F.col("confidence_score"), 0.1)])
-    g = g.withColumn("_weakness", weakness)
+    # Ranked on the score rounded to 10 places, so float noise never reorders ties.
+    g = g.withColumn("_weakness", F.round(weakness, 10))
     rank = F.when(F.col("_weakness").isNotNull(), F.row_number().over(
         Window.partitionBy("user_key", "date").orderBy(F.col("_weakness").desc_nulls_last(),
                                                        F.col("topic_key").asc())))
