@@ -206,12 +206,13 @@ def test_gold_rows_and_dashboard(spark, golden):
             for r in jobs.confidence_gaps(spark, golden).collect()}
     assert gaps == {"Recursion": (0.4, "High"), "Virtual Memory": (-0.1, "Low"),
                     "Process Memory Layout": (-0.3, "Low")}
-    weakest = [(r.concept, r.avg_mastery_score) for r in jobs.weakest_concepts(spark, golden).collect()]
+    weakest = [(r.concept, round(r.avg_mastery_score, 6))
+               for r in jobs.weakest_concepts(spark, golden).collect()]
     assert weakest == [("Virtual Memory", 0.52835), ("Recursion", 0.63335),
                        ("Memory Layout", 0.9), ("Process Memory Layout", 0.9)]
     kpi = jobs.dashboard_kpis(spark, golden).first()
     assert (kpi.total_learners, kpi.total_events, kpi.total_attempts, kpi.weak_concepts,
-            kpi.avg_mastery_score) == (3, 6, 5, 2, 0.687233)
+            round(kpi.avg_mastery_score, 6)) == (3, 6, 5, 2, 0.687233)
 
 
 def test_model_risk_and_trend(spark, golden):

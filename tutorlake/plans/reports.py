@@ -40,7 +40,7 @@ def kpis(dim: DataFrame, interactions: DataFrame, attempts: DataFrame, state: Da
     tries = attempts.agg(F.count_distinct("attempt_id").alias("total_attempts"))
     st = state.agg(F.count_distinct(F.when(F.col("mastery_score") < 0.6, F.col("topic_key")))
                    .alias("weak_concepts"),
-                   F.round(F.avg("mastery_score"), 6).alias("avg_mastery_score"))
+                   F.avg("mastery_score").alias("avg_mastery_score"))
     risk = latest.agg(F.count_distinct(F.when(F.col("struggle_probability") >= 0.6, F.col("user_key")))
                       .alias("learners_at_risk"))
     return learners.crossJoin(events).crossJoin(tries).crossJoin(st).crossJoin(risk)
@@ -58,14 +58,13 @@ def weakest_concepts(state: DataFrame, topics: DataFrame) -> DataFrame:
         "concept", _topic_label("topic_name", "topic_key"))
     return (named.orderBy(F.col("avg_mastery_score").asc(), F.col("concept").asc(),
                           F.col("topic_key").asc()).limit(TOP_K)
-            .select("concept", F.round("avg_mastery_score", 6).alias("avg_mastery_score"),
-                    "learner_count"))
+            .select("concept", "avg_mastery_score", "learner_count"))
 
 
 def progress_trend(progress: DataFrame, earliest: bool = True) -> DataFrame:
     daily = progress.groupBy("date").agg(
-        F.round(F.avg("avg_practice_score"), 6).alias("avg_practice_score"),
-        F.round(F.avg("avg_mastery_score"), 6).alias("avg_mastery_score"),
+        F.avg("avg_practice_score").alias("avg_practice_score"),
+        F.avg("avg_mastery_score").alias("avg_mastery_score"),
         F.sum("total_attempts").alias("event_count"))
     first = daily.orderBy(F.col("date").asc() if earliest else F.col("date").desc()).limit(TREND_DAYS)
     return first.orderBy("date")

@@ -344,7 +344,7 @@ progress AS (
   SELECT d.user_key, d.date, m.mastery, a.s, coalesce(a.n, 0) AS n
   FROM days d LEFT JOIN a USING (user_key, date) LEFT JOIN m USING (user_key, date) WHERE d.date IS NOT NULL),
 daily AS (
-  SELECT date, round(avg(s), 6) AS avg_practice_score, round(avg(mastery), 6) AS avg_mastery_score,
+  SELECT date, avg(s) AS avg_practice_score, avg(mastery) AS avg_mastery_score,
          sum(n) AS event_count
   FROM progress GROUP BY date ORDER BY date LIMIT 30)
 SELECT * FROM daily

@@ -339,5 +339,5 @@ per_topic AS (
 named AS (
   SELECT p.*, coalesce(d.topic_name, 'Topic ' || CAST(p.topic_key AS VARCHAR)) AS concept
   FROM per_topic p LEFT JOIN dim_topic d USING (topic_key))
-SELECT concept, round(m, 6) AS avg_mastery_score, learner_count
+SELECT concept, m AS avg_mastery_score, learner_count
 FROM named ORDER BY m, concept, topic_key LIMIT 8
