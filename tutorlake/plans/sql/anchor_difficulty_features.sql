@@ -158,7 +158,7 @@ graded AS (
     ON q.question_id = t.question_id AND q.question_version = t.question_version),
 attempts AS (
   SELECT *, sha256(concat_ws('||', event_id, question_id, CAST(attempt_number AS VARCHAR))) AS attempt_id,
-         CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS score
+         CAST(CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS DOUBLE) AS score
   FROM graded),
 profiles AS (
   SELECT user_id,
@@ -370,7 +370,7 @@ fact_validation AS (
   SELECT sha256(concat_ws('||', sha256(i.insight_id || '||' || b.reference_id), i.insight_id, b.reference_id)) AS validation_key,
          sha256(i.insight_id || '||' || b.reference_id) AS validation_id, i.insight_id, i.event_id, c.user_key,
          i.session_id, nk.topic_key, rk.reference_key, i.dynamic_concept_name, i.extracted_at,
-         i.extracted_at AS validation_time, 1.0 AS extraction_confidence,
+         i.extracted_at AS validation_time, CAST(1.0 AS DOUBLE) AS extraction_confidence,
          CAST(round(CAST(b.tenths AS DECIMAL(10, 4)) / 10, 2) AS DOUBLE) AS semantic_match_score,
          CAST(round(CAST(0.7 AS DECIMAL(10, 4)) * CAST(b.tenths AS DECIMAL(10, 4)) / 10
                     + CAST(0.3 AS DECIMAL(10, 4)) * CAST(CASE rl.lvl WHEN 'official' THEN 1.0 WHEN 'approved' THEN 0.8
@@ -422,7 +422,7 @@ st AS (
 trail AS (
   SELECT a.user_key, a.topic_key, a.session_id, avg(h.score) AS avg_score_last_7_days,
          count(*) FILTER (WHERE h.is_correct = false) / nullif(count(h.is_correct), 0) AS failure_rate_last_7_days,
-         coalesce(sum(h.hints_used), 0) AS hints_used_last_7_days, avg(h.attempt_duration_seconds) AS avg_attempt_duration
+         CAST(coalesce(sum(h.hints_used), 0) AS BIGINT) AS hints_used_last_7_days, avg(h.attempt_duration_seconds) AS avg_attempt_duration
   FROM anchors a LEFT JOIN fact_attempt h
     ON h.user_key = a.user_key AND h.topic_key = a.topic_key
    AND h.event_time >= a.anchor_time - INTERVAL 7 DAY AND h.event_time < a.anchor_time

@@ -52,7 +52,7 @@ early_events_graded AS (
 early_events_attempts AS (
   SELECT sha256(concat_ws('||', event_id, question_id, CAST(attempt_number AS VARCHAR))) AS attempt_id,
          event_id, user_id, question_id, question_version, event_time AS attempt_time, is_correct,
-         CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS score, attempt_number
+         CAST(CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS DOUBLE) AS score, attempt_number
   FROM early_events_graded),
 all_events_practice AS (
   SELECT * FROM (SELECT *, lower(trim(event_type, ' ')) AS norm_type,
@@ -82,7 +82,7 @@ all_events_graded AS (
 all_events_attempts AS (
   SELECT sha256(concat_ws('||', event_id, question_id, CAST(attempt_number AS VARCHAR))) AS attempt_id,
          event_id, user_id, question_id, question_version, event_time AS attempt_time, is_correct,
-         CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS score, attempt_number
+         CAST(CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS DOUBLE) AS score, attempt_number
   FROM all_events_graded)
 SELECT *, false AS stale FROM all_events_attempts
 UNION ALL

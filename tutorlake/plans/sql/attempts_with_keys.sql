@@ -158,7 +158,7 @@ graded AS (
     ON q.question_id = t.question_id AND q.question_version = t.question_version),
 attempts AS (
   SELECT *, sha256(concat_ws('||', event_id, question_id, CAST(attempt_number AS VARCHAR))) AS attempt_id,
-         CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS score
+         CAST(CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS DOUBLE) AS score
   FROM graded),
 profiles AS (
   SELECT user_id,

@@ -51,7 +51,7 @@ graded AS (
          q.domain, q.topic, q.subtopic
   FROM typed t LEFT JOIN questions q
     ON q.question_id = t.question_id AND q.question_version = t.question_version),
-att AS (SELECT *, CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS score,
+att AS (SELECT *, CAST(CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS DOUBLE) AS score,
                sha256(concat_ws('||', event_id, question_id, CAST(attempt_number AS VARCHAR))) AS attempt_id FROM graded)
 SELECT attempt_id, event_id, user_id, question_id, question_version,
        question_id IN (SELECT question_id FROM questions WHERE question_id IS NOT NULL) AS known_question

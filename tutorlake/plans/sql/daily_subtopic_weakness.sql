@@ -53,7 +53,7 @@ graded AS (
   FROM typed t LEFT JOIN questions q
     ON q.question_id = t.question_id AND q.question_version = t.question_version),
 mapped AS (
-  SELECT user_id, is_correct, CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS score, hints_used,
+  SELECT user_id, is_correct, CAST(CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS DOUBLE) AS score, hints_used,
          CAST(timezone('UTC', event_time) AS DATE) AS date,
          sha256('subtopic||' || trim(regexp_replace(lower(domain), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') || '||' || trim(regexp_replace(lower(topic), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') || '||' || trim(regexp_replace(lower(subtopic), '[ \t\n\r\f\v]+', ' ', 'g'), ' ')) AS taxonomy_id
   FROM graded

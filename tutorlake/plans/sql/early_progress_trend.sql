@@ -158,7 +158,7 @@ graded AS (
     ON q.question_id = t.question_id AND q.question_version = t.question_version),
 attempts AS (
   SELECT *, sha256(concat_ws('||', event_id, question_id, CAST(attempt_number AS VARCHAR))) AS attempt_id,
-         CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS score
+         CAST(CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS DOUBLE) AS score
   FROM graded),
 profiles AS (
   SELECT user_id,
@@ -345,6 +345,6 @@ progress AS (
   FROM days d LEFT JOIN a USING (user_key, date) LEFT JOIN m USING (user_key, date) WHERE d.date IS NOT NULL),
 daily AS (
   SELECT date, avg(s) AS avg_practice_score, avg(mastery) AS avg_mastery_score,
-         sum(n) AS event_count
+         CAST(sum(n) AS BIGINT) AS event_count
   FROM progress GROUP BY date ORDER BY date LIMIT 30)
 SELECT * FROM daily

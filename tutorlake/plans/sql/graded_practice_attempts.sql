@@ -55,5 +55,5 @@ graded AS (
 SELECT sha256(concat_ws('||', event_id, question_id, CAST(attempt_number AS VARCHAR))) AS attempt_id,
        event_id, user_id, session_id, practice_id, question_id, question_version,
        event_time AS attempt_time, selected_option_letter, is_correct,
-       CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS score, hints_used, attempt_duration_seconds, attempt_number
+       CAST(CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS DOUBLE) AS score, hints_used, attempt_duration_seconds, attempt_number
 FROM graded

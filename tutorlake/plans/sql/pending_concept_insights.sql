@@ -22,6 +22,6 @@ concepts AS (
          unnest(json_extract_string(raw_payload, '$.detected_concepts[*]')) AS c
   FROM ai)
 SELECT sha256(event_id || '||' || c) AS insight_id, event_id, user_id, session_id, ingestion_time AS extracted_at,
-       trim(c, ' ') AS dynamic_concept_name, 1.0 AS extraction_confidence, processing_model,
+       trim(c, ' ') AS dynamic_concept_name, CAST(1.0 AS DOUBLE) AS extraction_confidence, processing_model,
        'pending' AS validation_status, raw_payload AS ai_attributes
 FROM concepts WHERE c IS NOT NULL

@@ -58,6 +58,6 @@ mapped AS (
   WHERE trim(regexp_replace(lower(domain), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') <> '' AND trim(regexp_replace(lower(topic), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') <> '' AND trim(regexp_replace(lower(subtopic), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') <> '')
 SELECT sha256('practice_attempt||' || attempt_id || '||' || taxonomy_id) AS evidence_id, user_id, session_id,
        taxonomy_id, event_id, attempt_id, 'practice_attempt' AS evidence_type, event_time AS evidence_time,
-       is_correct, CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS score, hints_used, attempt_duration_seconds,
+       is_correct, CAST(CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS DOUBLE) AS score, hints_used, attempt_duration_seconds,
        attempt_number, 'practice_attempts' AS source_table
 FROM mapped

@@ -157,7 +157,7 @@ graded AS (
     ON q.question_id = t.question_id AND q.question_version = t.question_version),
 attempts AS (
   SELECT *, sha256(concat_ws('||', event_id, question_id, CAST(attempt_number AS VARCHAR))) AS attempt_id,
-         CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS score
+         CAST(CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS DOUBLE) AS score
   FROM graded),
 profiles AS (
   SELECT user_id,
@@ -196,5 +196,5 @@ anchors AS (
   FROM fact_attempt WHERE topic_key IS NOT NULL AND event_time IS NOT NULL
   GROUP BY user_key, topic_key, session_id)
 SELECT user_key, topic_key, session_id, session_avg_score,
-       CASE WHEN session_avg_score <= 0.5 THEN 1.0 ELSE 0.0 END AS struggle_label
+       CAST(CASE WHEN session_avg_score <= 0.5 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS struggle_label
 FROM anchors

@@ -157,7 +157,7 @@ graded AS (
     ON q.question_id = t.question_id AND q.question_version = t.question_version),
 attempts AS (
   SELECT *, sha256(concat_ws('||', event_id, question_id, CAST(attempt_number AS VARCHAR))) AS attempt_id,
-         CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS score
+         CAST(CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS DOUBLE) AS score
   FROM graded),
 profiles AS (
   SELECT user_id,
@@ -198,7 +198,7 @@ anchors AS (
 SELECT a.user_key, a.topic_key, a.session_id,
        avg(h.score) AS avg_score_last_7_days,
        count(*) FILTER (WHERE h.is_correct = false) / nullif(count(h.is_correct), 0) AS failure_rate_last_7_days,
-       coalesce(sum(h.hints_used), 0) AS hints_used_last_7_days,
+       CAST(coalesce(sum(h.hints_used), 0) AS BIGINT) AS hints_used_last_7_days,
        avg(h.attempt_duration_seconds) AS avg_attempt_duration
 FROM anchors a LEFT JOIN fact_attempt h
   ON h.user_key = a.user_key AND h.topic_key = a.topic_key
