@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,7 +30,7 @@ from tutorlake.llm.arrays import chunks
 from tutorlake.llm.cluster import with_code
 
 MARK = "▁"
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 
 
@@ -123,7 +124,7 @@ class PieceModel:
                 ids.append(self.ids[piece])
             else:
                 ids.extend(self.bytes[b] for b in piece.encode())
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of the whole text, as sentencepiece gives them without begin and end."""
