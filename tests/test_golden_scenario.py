@@ -1,230 +1,135 @@
-"""Three learners end to end, against values derived by hand from the scoring rules.
+"""Two music students end to end, against scores worked out by hand from the rules.
 
-Every record below is made up for the test: one session per learner (AI
-interaction, report before practice, practice, report after), then a check-in.
+All learners, questions, books and answers here are made up for the test.
 """
 
 import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tutorlake import jobs
-from tutorlake.schemas import RAW_FEEDS
-
-UTC = dt.timezone.utc
-DOMAIN, OS, PROG = "Computer Science", "Operating Systems", "Programming"
-
-
-def at(day, hour, minute=0):
-    return dt.datetime(2026, 7, day, hour, minute, tzinfo=UTC)
-
-
-def later(t, minutes=1):
-    return t + dt.timedelta(minutes=minutes)
-
-
-def _profile_body(goal):
-    return json.dumps({"registration_date": "2026-06-01", "preferred_language": "en",
-                       "declared_background_level": "beginner", "learning_goal": goal,
-                       "main_domain": DOMAIN})
-
-
-def _profiles():
-    body = _profile_body
-    return [("u1", at(1, 9), later(at(1, 9)), "profile_service", body("pass")),
-            ("u1", at(23, 9), later(at(23, 9)), "profile_service", body("excel")),
-            ("u2", at(1, 9), later(at(1, 9)), "profile_service", body("pass")),
-            ("u3", at(1, 9), later(at(1, 9)), "profile_service", body("pass"))]
-
-
-def _questions():
-    rows = [("q1", OS, "Virtual Memory", "B"), ("q2", OS, "Virtual Memory", "B"),
-            ("q3", PROG, "Recursion", "A"), ("q4", PROG, "Recursion", "B"),
-            ("q5", OS, "Process Memory Layout", "B")]
-    out = []
-    for qid, topic, sub, letter in rows:
-        body = {"question_text": f"Question {qid}", "question_type": "multiple_choice",
-                "domain": DOMAIN, "topic": topic, "subtopic": sub, "difficulty_level": 2,
-                "option_a_text": "a", "option_b_text": "b", "option_c_text": "c",
-                "option_d_text": "d", "correct_option_letter": letter, "created_by": "author",
-                "generation_model": "none", "validation_status": "approved", "is_active": True,
-                "content_hash": f"h-{qid}"}
-        out.append((qid, 1, "question_authoring", at(1, 8), later(at(1, 8)), json.dumps(body)))
-    return out
-
-
-def _references():
-    rows = [("r1", "Page Fault Definition", OS, "official", "A page fault occurs on access."),
-            ("r2", "Page Fault Handling Steps", OS, "official", "Handling a page fault step by step."),
-            ("r3", "Purpose of Virtual Memory", OS, "official", "Why virtual memory exists."),
-            ("r4", "Recursion and the Base Case", PROG, "approved", "Every base case stops it."),
-            ("r5", "Recursion Compared with Iteration", PROG, "approved", "How recursion unwinds."),
-            ("r6", "Process Memory Layout", OS, "official", "The process memory of a program.")]
-    out = []
-    for rid, title, topic, level, content in rows:
-        body = {"title": title, "domain": DOMAIN, "topic": topic, "subtopic": None,
-                "page_number": 1, "section_name": "1", "content_text": content,
-                "author_or_owner": "lecturer", "reliability_level": level}
-        out.append((rid, "b1", "lecture_slides", "pack", f"{rid}.pdf", at(1, 7), later(at(1, 7)),
-                    json.dumps(body)))
-    return out
-
-
-SESSIONS = {  # learner: (day, concepts, answers (question, letter, hints, seconds), before, after)
-    "u1": (20, ["Operating Systems", "Virtual Memory", "Page Fault"],
-           [("q1", "C", 1, 80), ("q2", "B", 0, 65)], (4, 3, 8), (5, 5, 7, True)),
-    "u2": (21, ["Programming", "Recursion", "Base Case"],
-           [("q3", "A", 0, 35), ("q4", "D", 0, 40)], (9, 9, 3), (5, 5, 7, True)),
-    "u3": (22, ["Operating Systems", "Process Memory", "Memory Layout"],
-           [("q5", "B", 0, 30)], (7, 7, 4), (9, 9, 2, False)),
-}
-CHECK_INS = {  # learner: (day, (confidence, motivation, stress), topics (slug, score, confused))
-    "u1": (23, (5, 6, 7), [("topic_virtual_memory", 4, True), ("topic_recursion", 7, False)]),
-    "u2": (24, (6, 5, 6), [("topic_recursion", 5, True)]),
-    "u3": (25, (8, 8, 3), [("topic_memory_layout", 9, False), ("topic_virtual_memory", 6, False)]),
-}
-
-
-def _events_and_feedback():
-    events, feedback = [], []
-    for user, (day, concepts, answers, before, after) in SESSIONS.items():
-        session, practice = f"s-{user}", f"p-{user}"
-        ai = {"conversation_id": f"c-{user}", "user_prompt": "help", "assistant_answer": "ok",
-              "processing_model": "model-a", "possible_confusion": False,
-              "detected_concepts": concepts, "important_points": [], "difficulty_indicators": []}
-        events.append((f"e-ai-{user}", user, session, "ai_learning_interaction", at(day, 10),
-                       later(at(day, 10)), "chat", json.dumps(ai)))
-        feedback.append((f"f-pre-{user}", user, session, practice, "before_practice", at(day, 10, 5),
-                         later(at(day, 10, 5)), json.dumps({
-                             "confidence_before_score": before[0],
-                             "perceived_understanding_before_score": before[1],
-                             "expected_difficulty_score": before[2], "free_text_before": ""})))
-        body = {"practice_id": practice, "topic_id": "topic_x", "started_at": "", "submitted_at": "",
-                "completion_status": "completed",
-                "answers": [{"question_id": q, "question_version": 1, "selected_option_letter": letter,
-                             "hints_used": hints, "attempt_duration_seconds": secs}
-                            for q, letter, hints, secs in answers]}
-        events.append((f"e-pr-{user}", user, session, "practice_submitted", at(day, 10, 10),
-                       later(at(day, 10, 10)), "practice_app", json.dumps(body)))
-        feedback.append((f"f-post-{user}", user, session, practice, "after_practice", at(day, 10, 15),
-                         later(at(day, 10, 15)), json.dumps({
-                             "confidence_after_score": after[0],
-                             "perceived_understanding_after_score": after[1],
-                             "perceived_difficulty_score": after[2], "still_confused": after[3],
-                             "free_text_after": ""})))
-    for user, (day, (conf, mot, stress), topics) in CHECK_INS.items():
-        body = {"overall_confidence_score": conf, "overall_motivation_score": mot,
-                "overall_stress_score": stress, "free_text": "",
-                "topics_feedback": [{"topic_id": slug, "perceived_understanding_score": score,
-                                     "confidence_score": score, "still_confused": confused}
-                                    for slug, score, confused in topics]}
-        feedback.append((f"f-chk-{user}", user, f"s-chk-{user}", None, "general_check_in",
-                         at(day, 9), later(at(day, 9)), json.dumps(body)))
-    return events, feedback
+from tutorlake.schemas import RAW_FEEDS, STREAM_RECORD
+
+WEEK = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
+QUESTIONS = {"m1": ("Harmony", "Seventh Chords", "A"), "m2": ("Harmony", "Seventh Chords", "C"),
+             "m3": ("Rhythm", "Syncopation", "D"), "m4": ("Harmony", "Cadences", "B")}
+BOOKS = {"b1": ("Seventh Chords Explained", "Harmony", "official", "Seventh chords stack thirds around a tritone."),
+         "b2": ("On Endings", "Harmony", "approved", "Here the tritone resolves."),
+         "b3": ("Syncopation Drills", "Rhythm", "external", "Accents fall off beat.")}
+
+
+def moment(day, minute=0):
+    return WEEK + dt.timedelta(days=day, hours=15, minutes=minute)
+
+
+def event(name, user, day, minute, kind, source, **body):
+    t = moment(day, minute)
+    return (name, user, f"lesson-{user}", kind, t, t, source, json.dumps(body))
+
+
+def report(name, user, practice, stage, day, minute, **body):
+    t = moment(day, minute)
+    return (name, user, f"lesson-{user}", practice, stage, t, t, json.dumps(body))
+
+
+def answered(**letters):
+    return [{"question_id": q, "question_version": 1, "selected_option_letter": x, "hints_used": 2,
+             "attempt_duration_seconds": 45} for q, x in letters.items()]
+
+
+def feeds():
+    profile = json.dumps({"registration_date": "2026-08-20", "main_domain": "Music"})
+    yield "learner_profiles", [(user, moment(day), moment(day), "signup", profile)
+                               for user, day in (("ada", -5), ("ben", -5), ("ben", -2))]
+    yield "question_bank", [(q, 1, "editor", moment(-9), moment(-9), json.dumps({
+        "question_text": q, "domain": "Music", "topic": topic, "subtopic": subtopic, "correct_option_letter": right,
+        "is_active": True})) for q, (topic, subtopic, right) in QUESTIONS.items()]
+    yield "reference_materials", [(b, "shelf", "book", "library", b, moment(-9), moment(-9), json.dumps({
+        "title": title, "domain": "Music", "topic": topic, "content_text": text, "reliability_level": level}))
+        for b, (title, topic, level, text) in BOOKS.items()]
+    yield "learning_events", [
+        event("talk-ada", "ada", 3, 0, "ai_learning_interaction", "chat", detected_concepts=["Seventh Chords", "Tritone"]),
+        event("quiz-ada", "ada", 3, 20, "practice_submitted", "practice_app", practice_id="qa",
+              answers=answered(m1="A", m2="B", m4="B")),
+        event("talk-ben", "ben", 4, 0, "ai_learning_interaction", "chat", detected_concepts=["Off Beat", "Polyrhythm"]),
+        event("quiz-ben", "ben", 4, 20, "practice_submitted", "practice_app", practice_id="qb", answers=answered(m3="A"))]
+    yield "learning_feedback", [
+        report("r1", "ada", "qa", "before_practice", 3, 10, confidence_before_score=8,
+               perceived_understanding_before_score=6, expected_difficulty_score=4),
+        report("r2", "ada", "qa", "after_practice", 3, 30, confidence_after_score=6,
+               perceived_understanding_after_score=5, perceived_difficulty_score=6, still_confused=False),
+        report("r3", "ben", "qb", "before_practice", 4, 10, confidence_before_score=5,
+               perceived_understanding_before_score=4, expected_difficulty_score=7),
+        report("r4", "ben", "qb", "after_practice", 4, 30, confidence_after_score=3,
+               perceived_understanding_after_score=3, perceived_difficulty_score=8, still_confused=True),
+        report("r5", "ada", None, "general_check_in", 6, 0, overall_confidence_score=6, topics_feedback=[
+            {"topic_id": "topic_syncopation", "perceived_understanding_score": 8, "confidence_score": 8,
+             "still_confused": False}])]
 
 
 @pytest.fixture(scope="module")
-def golden(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("golden")
-    events, feedback = _events_and_feedback()
-    feeds = {"learner_profiles": _profiles(), "question_bank": _questions(),
-             "reference_materials": _references(), "learning_events": events,
-             "learning_feedback": feedback}
-    for name, rows in feeds.items():
-        spark.createDataFrame(rows, RAW_FEEDS[name]).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
-    spark.createDataFrame([], "key binary, value binary, topic string, partition int, offset bigint, "
-                              "timestamp timestamp, timestampType int").write.parquet(
-        f"{folder}/stream_messages.parquet")
+def school(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("school")
+    for name, rows in feeds():
+        spark.createDataFrame(rows, RAW_FEEDS[name]).write.parquet(f"{folder}/{name}.parquet")
+    spark.createDataFrame([], STREAM_RECORD).write.parquet(f"{folder}/stream_messages.parquet")
     return str(folder)
 
 
-def test_silver_counts(spark, golden):
-    counts = {name: getattr(jobs, f"silver_{name}")(spark, golden).count() for name in [
-        "learner_profiles", "question_bank", "reference_materials", "learning_events",
-        "practice_attempts", "pre_practice_feedback", "post_practice_feedback", "learner_check_in",
-        "check_in_topics", "ai_extracted_insights"]}
-    assert counts == {"learner_profiles": 4, "question_bank": 5, "reference_materials": 6,
-                      "learning_events": 6, "practice_attempts": 5, "pre_practice_feedback": 3,
-                      "post_practice_feedback": 3, "learner_check_in": 3, "check_in_topics": 5,
-                      "ai_extracted_insights": 9}
-
-
-def test_validation_scores(spark, golden):
-    got = {r.dynamic_concept_name: (r.reference_id, r.semantic_match_score, r.reliability_score,
-                                    r.validation_status)
-           for r in jobs.validate_ai_insights(spark, golden).collect()}
-    assert got == {
-        "Operating Systems": ("r1", 0.3, 0.51, "weak_match"), "Programming": ("r4", 0.3, 0.45, "weak_match"),
-        "Virtual Memory": ("r3", 0.7, 0.79, "validated"), "Recursion": ("r5", 0.7, 0.73, "validated"),
-        "Page Fault": ("r1", 0.7, 0.79, "validated"), "Base Case": ("r4", 0.7, 0.73, "validated"),
-        "Process Memory": ("r6", 0.7, 0.79, "validated"), "Memory Layout": ("r6", 0.5, 0.65, "weak_match")}
-
-
-def test_taxonomy_and_ledger(spark, golden):
-    tax = jobs.content_taxonomy(spark, golden)
-    assert tax.count() == 10
-    names = {r.taxonomy_id: (r.taxonomy_level, r.domain, r.topic, r.subtopic, r.concept_name)
-             for r in tax.collect()}
-    concepts = {r.concept_name: (r.validation_status, names[r.parent_taxonomy_id])
-                for r in tax.filter("taxonomy_level = 'concept'").collect()}
-    assert concepts["Page Fault"] == ("approved", ("topic", DOMAIN, OS, None, None))
-    assert concepts["Base Case"] == ("approved", ("subtopic", DOMAIN, PROG, "Recursion", None))
-    assert concepts["Process Memory"][1][3] == "Process Memory Layout"
-    assert concepts["Memory Layout"][0] == "pending"
-    ledger = jobs.concept_evidence_ledger(spark, golden)
-    by_type = {r.evidence_type: r["count"] for r in ledger.groupBy("evidence_type").count().collect()}
-    assert by_type == {"practice_attempt": 5, "ai_insight": 9, "validated_insight": 9,
-                       "pre_feedback": 3, "post_feedback": 3, "check_in": 5}
-
-
-def test_concept_state_scores(spark, golden):
-    dims = jobs.dim_topic(spark, golden).select("topic_key", "topic_name")
-    state = jobs.learner_concept_state(spark, golden).join(dims, "topic_key")
-    assert state.count() == 12
-    got = {(r.user_id, r.topic_name): (r.mastery_score, r.difficulty_score, r.struggle_risk_score)
-           for r in state.filter(F.col("mastery_score").isNotNull()).collect()}
-    assert got == {("u1", "Virtual Memory"): (0.4567, 0.675, 0.6223),
-                   ("u1", "Recursion"): (0.7, 0.0, 0.12),
-                   ("u2", "Recursion"): (0.5667, 0.6, 0.5333),
-                   ("u3", "Process Memory Layout"): (0.9, 0.09, 0.094),
-                   ("u3", "Memory Layout"): (0.9, 0.0, 0.04),
-                   ("u3", "Virtual Memory"): (0.6, 0.0, 0.16)}
-
-
-def test_gold_rows_and_dashboard(spark, golden):
-    assert jobs.dim_learner_scd2(spark, golden).count() == 4
-    assert jobs.dim_topic(spark, golden).count() == 10
-    assert jobs.fact_learning_interaction(spark, golden).count() == 6
-    assert jobs.fact_practice_attempt(spark, golden).count() == 5
-    assert jobs.fact_learning_session(spark, golden).count() == 3
-    assert jobs.fact_learning_feedback(spark, golden).count() == 11
-    assert jobs.fact_insight_validation(spark, golden).count() == 9
-    assert jobs.illusion_of_learning(spark, golden).count() == 3
-    gaps = {r.concept: (r.illusion_gap_score, r.gap_level)
-            for r in jobs.confidence_gaps(spark, golden).collect()}
-    assert gaps == {"Recursion": (0.4, "High"), "Virtual Memory": (-0.1, "Low"),
-                    "Process Memory Layout": (-0.3, "Low")}
-    weakest = [(r.concept, round(r.avg_mastery_score, 6))
-               for r in jobs.weakest_concepts(spark, golden).collect()]
-    assert weakest == [("Virtual Memory", 0.52835), ("Recursion", 0.63335),
-                       ("Memory Layout", 0.9), ("Process Memory Layout", 0.9)]
-    kpi = jobs.dashboard_kpis(spark, golden).first()
-    assert (kpi.total_learners, kpi.total_events, kpi.total_attempts, kpi.weak_concepts,
-            round(kpi.avg_mastery_score, 6)) == (3, 6, 5, 2, 0.687233)
-
-
-def test_model_risk_and_trend(spark, golden):
-    risk = {r.learner: (r.struggle_probability, r.risk_level, r.main_signal)
-            for r in jobs.learner_risk(spark, golden).collect()}
-    # Facts carry the current learner key: learner u1's second version has key 2.
-    assert risk == {"Learner 2": (1.0, "High", "Model probability"),
-                    "Learner 3": (1.0, "High", "Model probability"),
-                    "Learner 4": (0.0, "Low", "Model probability")}
-    assert jobs.dashboard_kpis(spark, golden).first().learners_at_risk == 2
-    acc = jobs.struggle_training_accuracy(spark, golden).first()
-    assert (acc.training_rows, acc.training_accuracy) == (3, 1.0)
-    trend = {r.date.day: r.avg_practice_score for r in jobs.progress_trend(spark, golden).collect()
+def test_row_counts(spark, school):
+    expected = {"silver_learner_profiles": 3, "silver_question_bank": 4, "silver_reference_materials": 3,
+                "silver_learning_events": 4, "silver_practice_attempts": 4, "silver_pre_practice_feedback": 2,
+                "silver_post_practice_feedback": 2, "silver_learner_check_in": 1, "silver_check_in_topics": 1,
+                "silver_ai_extracted_insights": 4, "dim_learner_scd2": 3, "dim_topic": 9,
+                "fact_learning_interaction": 4, "fact_practice_attempt": 4, "fact_learning_session": 2,
+                "fact_learning_feedback": 5, "fact_insight_validation": 4, "learner_concept_state": 7}
+    assert {name: getattr(jobs, name)(spark, school).count() for name in expected} == expected
+
+
+def test_concepts_are_held_against_the_books(spark, school):
+    got = {r.dynamic_concept_name: (r.reference_id, r.semantic_match_score, r.reliability_score, r.validation_status)
+           for r in jobs.validate_ai_insights(spark, school).collect()}
+    assert got == {"Seventh Chords": ("b1", 0.7, 0.79, "validated"), "Tritone": ("b1", 0.2, 0.44, "no_reference"),
+                   "Off Beat": ("b3", 0.2, 0.32, "no_reference"), "Polyrhythm": ("b1", 0.0, 0.3, "no_reference")}
+
+
+def test_new_concepts_join_the_tree(spark, school):
+    nodes = {r.taxonomy_id: r for r in jobs.content_taxonomy(spark, school).collect()}
+    grown = {r.concept_name: (r.validation_status, nodes[r.parent_taxonomy_id].subtopic)
+             for r in nodes.values() if r.taxonomy_level == "concept"}
+    assert grown == {"Tritone": ("pending", "Seventh Chords"), "Off Beat": ("pending", "Syncopation"),
+                     "Polyrhythm": ("pending", "Seventh Chords")}
+    ledger = jobs.concept_evidence_ledger(spark, school).groupBy("evidence_type").count()
+    assert dict(map(tuple, ledger.collect())) == {"practice_attempt": 4, "ai_insight": 4, "validated_insight": 4,
+                                                  "pre_feedback": 3, "post_feedback": 3, "check_in": 1}
+
+
+def test_scores_per_learner_and_concept(spark, school):
+    names = jobs.dim_topic(spark, school).select("topic_key", "topic_name")
+    state = jobs.learner_concept_state(spark, school).join(names, "topic_key").where("mastery_score is not null")
+    assert {(r.user_id, r.topic_name): (r.mastery_score, r.difficulty_score, r.struggle_risk_score)
+            for r in state.collect()} == {
+        ("ada", "Seventh Chords"): (0.555, 0.4, 0.418), ("ada", "Cadences"): (0.805, 0.15, 0.168),
+        ("ada", "Syncopation"): (0.8, 0.0, 0.08), ("ben", "Syncopation"): (0.185, 0.925, 0.881)}
+
+
+def test_dashboard(spark, school):
+    gaps = {r.concept: (r.illusion_gap_score, r.gap_level) for r in jobs.confidence_gaps(spark, school).collect()}
+    assert gaps == {"Syncopation": (0.5, "High"), "Seventh Chords": (0.3, "High"), "Cadences": (-0.2, "Low")}
+    weakest = [(r.concept, round(r.avg_mastery_score, 6)) for r in jobs.weakest_concepts(spark, school).collect()]
+    assert weakest == [("Syncopation", 0.4925), ("Seventh Chords", 0.555), ("Cadences", 0.805)]
+    kpi = jobs.dashboard_kpis(spark, school).first()
+    assert (kpi.total_learners, kpi.total_events, kpi.total_attempts, kpi.weak_concepts, kpi.learners_at_risk,
+            round(kpi.avg_mastery_score, 6)) == (2, 4, 4, 2, 2, 0.58625)
+    trend = {r.date.day: r.avg_practice_score for r in jobs.progress_trend(spark, school).collect()
              if r.avg_practice_score is not None}
-    assert trend == {20: 0.5, 21: 0.5, 22: 1.0}
+    assert trend == {4: pytest.approx(2 / 3), 5: 0.0}
+
+
+def test_model(spark, school):
+    # Ada asked about seventh chords before the quiz; only that tells the two topics apart beforehand.
+    risk = sorted((r.learner, r.struggle_probability, r.risk_level) for r in jobs.learner_risk(spark, school).collect())
+    assert risk == [("Learner 1", 0.0, "Low"), ("Learner 1", 1.0, "High"), ("Learner 3", 1.0, "High")]
+    accuracy = jobs.struggle_training_accuracy(spark, school).first()
+    assert (accuracy.training_rows, accuracy.training_accuracy) == (3, 1.0)

@@ -142,17 +142,22 @@ def test_ancestor_paths_and_cycles(spark):
     assert problems == {"x": "missing_parent", "p": "wrong_parent_level", "q": "wrong_parent_level"}
 
 
+def _landed(spark, data_dir, store):
+    events = stream.landed_events(store, "events", jobs._lake(spark, data_dir).stream_records())
+    return sorted(events.drop("ingestion_time").collect())
+
+
 def test_stream_restart_and_replay_add_nothing(spark, odd, tmp_path):
     store = TableStore(spark, str(tmp_path))
-    src = stream.stream_source(spark, odd, "stream_messages.parquet")
+    src = stream.stream_source(spark, f"{odd}/stream_messages.parquet*")
     stream.drain(src, stream.land_batch(store, "events"), str(tmp_path / "ck"), "t1")
-    first = sorted(store.read("events").drop("ingestion_time").collect())
+    first = _landed(spark, odd, store)
     stream.drain(src, stream.land_batch(store, "events"), str(tmp_path / "ck"), "t2")
     stream.drain(src, stream.land_batch(store, "events"), str(tmp_path / "ck2"), "t3")
-    again = sorted(store.read("events").drop("ingestion_time").collect())
+    again = _landed(spark, odd, store)
     assert first == again
     batch = stream.bronze_events(stream.first_copies(jobs._lake(spark, odd).stream_records()),
-                                 F.current_timestamp()).drop("ingestion_time")
+                                 F.current_timestamp()).drop("ingestion_time", *stream.RECORD_COLUMNS)
     assert sorted(batch.collect()) == first
 
 
@@ -169,8 +174,9 @@ def test_stream_resumes_across_arrivals(spark, odd, tmp_path):
     stream.drain(src, stream.land_batch(store, "events"), str(tmp_path / "ck"), "s1")
     parts.filter(F.col("_part") == 3).drop("_part").coalesce(1).write.parquet(str(feed / "part3"))
     stream.drain(src, stream.land_batch(store, "events"), str(tmp_path / "ck"), "s2")
-    got = sorted(store.read("events").drop("ingestion_time").collect())
-    batch = stream.bronze_events(stream.first_copies(records), F.current_timestamp()).drop("ingestion_time")
+    got = _landed(spark, odd, store)
+    batch = stream.bronze_events(stream.first_copies(records), F.current_timestamp()).drop(
+        "ingestion_time", *stream.RECORD_COLUMNS)
     assert got == sorted(batch.collect())
 
 

@@ -1,6 +1,4 @@
-"""Automaton containment against a plain substring scan."""
-
-from pyspark.sql import functions as F
+"""Containment over rare pieces against a plain substring scan."""
 
 from tutorlake.operators.matching import containment_hits
 
@@ -12,7 +10,7 @@ def test_hits_equal_substring_scan(spark):
     needles = ["page fault", "fault", "a", "aa", "", "recursion", "base case", "zzz", "memory"]
     t = spark.createDataFrame(texts, "text_id string, title string, content string")
     n = spark.createDataFrame([(x,) for x in needles], "needle string")
-    got = sorted(tuple(r) for r in containment_hits(n, t, ["title", "content"], chunk_rows=3).collect())
+    got = sorted(tuple(r) for r in containment_hits(n, t, ["title", "content"]).collect())
     expected = sorted((nd, tid, f) for nd in needles if nd for tid, title, content in texts
                       for f, text in (("title", title), ("content", content))
                       if text and nd in text)

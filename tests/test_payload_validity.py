@@ -59,6 +59,7 @@ def test_edge_bodies(spark):
     bodies = ['{}', 'null', '[1]', '{"hints_used": 1}', '{"answers": [{"hints_used": "two"}]}',
               '{"answers": [null]}', '{"answers": {"a": 1}}', "{'a': 1}", '  ', '', None,
               '{"possible_confusion": "yes"}', '{"user_prompt": {"nested": true}}',
+              '{"answers": []} xyz', '{} {}', '{},{}', '{}]', '{}],"end":1}', '{"a": 1}}',
               '{"answers": [{"question_version": 2.5}]}', '{"detected_concepts": ["a", null]}']
     df = spark.createDataFrame([(b,) for b in bodies], "raw_payload string")
     got = {r.raw_payload: r.payload_valid

@@ -40,3 +40,19 @@ def test_checked_read_reports_missing_tables_and_columns(spark, tmp_path):
     assert df is None and why == "table t lacks b"
     df, why = store.read_checked("t", ["a"])
     assert why == "ok" and df.count() == 3
+
+
+def test_json_lines_feed_gives_every_record(spark, tmp_path):
+    # Made-up batch file with one record in each line.
+    path = tmp_path / "events.jsonl"
+    path.write_text("".join(json.dumps({"event_id": f"e{i}", "raw_payload": {"n": i}}) + "\n" for i in range(3)))
+    rows = read_json_feed(spark, str(path), "learning_events").collect()
+    assert {(r.event_id, r.raw_payload) for r in rows} == {(f"e{i}", f'{{"n": {i}}}') for i in range(3)}
+
+
+def test_merges_match_null_key_parts(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.createDataFrame([("u", None, 1), ("u", "s", 2)], "user string, session string, v int")
+    for merge in (store.upsert, store.insert_only, lambda *a: store.partial_upsert(*a, ["v"])):
+        merge("t", rows, ["user", "session"])
+        assert merge("t", rows, ["user", "session"]).count() == 2

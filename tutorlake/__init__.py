@@ -7,4 +7,4 @@ and summarised into report datasets.  Every step is a DataFrame plan that
 Spark optimises and runs across the cluster.
 """
 
-__version__ = "0.1.1"
+__version__ = "0.2.0"

@@ -20,6 +20,7 @@ from tutorlake.plans.lake import Lake, lake_for
 from tutorlake.plans.layers import layers
 from tutorlake.plans.quality_suites import gold_suite, silver_suite
 from tutorlake.plans.silver import tables
+from tutorlake.sources.feeds import feed_path
 from tutorlake.streaming import events as stream
 
 DEFAULT_CUTOFF = datetime(2025, 12, 1, tzinfo=timezone.utc)
@@ -57,7 +58,7 @@ def land_learning_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- streaming ------------------------------------------------------------------
 def _records(lake: Lake) -> DataFrame:
-    return stream.stream_source(lake.spark, lake.data_dir, "stream_messages.parquet")
+    return stream.stream_source(lake.spark, feed_path(lake.data_dir, "stream_messages") + "*")
 
 
 def stream_land_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +72,7 @@ def stream_land_events(spark: SparkSession, data_dir: str) -> DataFrame:
                      lake.store.path("_streams/land_events"), "land_events")
         return True
     lake.value("stream:land", run)
-    schema = stream.bronze_events(stream.first_copies(lake.stream_records()), F.current_timestamp()).schema
-    return lake.store.read(table, schema).select(*stream.BRONZE_EVENT_COLUMNS)
+    return stream.landed_events(lake.store, table, lake.stream_records())
 
 
 def stream_append_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +86,8 @@ def stream_append_events(spark: SparkSession, data_dir: str) -> DataFrame:
                      lake.store.path("_streams/append_events"), "append_events")
         return True
     lake.value("stream:append", run)
-    schema = stream.bronze_events(stream.first_copies(lake.stream_records()),
-                                  F.current_timestamp()).withColumn("batch_id", F.lit(0).cast("long")).schema
+    schema = stream.bronze_events(stream.first_copies(lake.stream_records()), F.current_timestamp()).select(
+        *stream.BRONZE_EVENT_COLUMNS, F.lit(0).cast("long").alias("batch_id")).schema
     return stream.appended(lake.store, table, schema)
 
 
@@ -102,19 +102,7 @@ def stream_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
                      lake.store.path("_streams/late_split"), "late_split")
         return True
     lake.value("stream:split", run)
-    probe = stream.late_split(stream.first_copies(lake.stream_records()))
-    acc_schema = probe.select("event_id", "user_id", "session_id", "event_type", "event_time",
-                              F.col("arrival_time").alias("ingestion_time"),
-                              F.lit("x").alias("source_system"), "raw_payload").schema
-    late_schema = probe.select("event_id", "user_id", "event_time", "arrival_time", "delay_minutes",
-                               "lateness_status", "raw_payload").schema
-    acc = lake.store.read(accepted, acc_schema).select(
-        "event_id", "user_id", "event_time", F.col("ingestion_time").alias("arrival_time"),
-        F.round((F.unix_seconds("ingestion_time") - F.unix_seconds("event_time")) / 60.0, 2)
-        .alias("delay_minutes"), F.lit(lateness.ACCEPTED).alias("lateness_status"))
-    rest = lake.store.read(late, late_schema).select(
-        "event_id", "user_id", "event_time", "arrival_time", "delay_minutes", "lateness_status")
-    return acc.unionByName(rest)
+    return stream.split_events(lake.store, [accepted, late], lake.stream_records())
 
 
 def stream_transport_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

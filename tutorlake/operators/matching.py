@@ -1,66 +1,49 @@
 """Substring containment between many short needles and a library of texts.
 
-Testing every needle against every text costs needles x text length.  Here
-needles are split into chunks by hash; each chunk is cogrouped with a copy
-of the (size-checked, bounded) text library, and one Aho-Corasick automaton
-per chunk finds every needle occurring in each text in a single pass over
-that text.  Only (needle, text id, field) hits leave the task.  Case folding
-is done by Spark before the pass, so matching is exact on Spark's lower().
+Testing every needle against every text costs needles x texts.  A text that
+holds a needle holds each of its three-character pieces, so a needle is only
+tested on the texts with its rarest piece (the needle itself, if it is
+shorter).  The pieces are an equi-join, which Spark spreads over the cluster.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Ship this module's task code by value, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+PIECE = 3
 
-HIT_SCHEMA = "needle string, text_id string, field string"
 
+def _characters(text: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), ""), "")
 
-def _chunk_hits(needles: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
-    import ahocorasick
 
-    words = [n for n in needles["needle"].dropna().unique() if n != ""]
-    if not words or texts.empty:
-        return pd.DataFrame({"needle": [], "text_id": [], "field": []})
-    automaton = ahocorasick.Automaton()
-    for i, word in enumerate(words):
-        automaton.add_word(word, i)
-    automaton.make_automaton()
-    out_needle, out_id, out_field = [], [], []
-    fields = [c for c in texts.columns if c not in ("text_id", "_chunk")]
-    for row in texts.itertuples(index=False):
-        record = row._asdict()
-        for field in fields:
-            text = record[field]
-            if not isinstance(text, str) or not text:
-                continue
-            found = {idx for _, idx in automaton.iter(text)}
-            for idx in found:
-                out_needle.append(words[idx])
-                out_id.append(record["text_id"])
-                out_field.append(field)
-    return pd.DataFrame({"needle": out_needle, "text_id": out_id, "field": out_field})
+def _pieces(size: int) -> Column:
+    """Every run of ``size`` characters of the column ``chars``, once; none if there are fewer."""
+    begins = F.slice("chars", 1, F.greatest(F.size("chars") - (size - 1), F.lit(0)))
+    return F.array_distinct(F.transform(
+        begins, lambda c, i: F.concat(c, *(F.get("chars", i + d) for d in range(1, size)))))
 
 
-def containment_hits(needles: DataFrame, texts: DataFrame, fields: list[str],
-                     chunk_rows: int = 50_000) -> DataFrame:
+def containment_hits(needles: DataFrame, texts: DataFrame, fields: list[str]) -> DataFrame:
     """(needle, text_id, field) for every needle found in a text field.
 
     ``needles`` has a ``needle`` column (already case-folded, distinct);
-    ``texts`` has ``text_id`` plus the (case-folded) ``fields``.
+    ``texts`` has ``text_id`` plus the (case-folded) ``fields``.  Empty
+    needles are found nowhere.
     """
-    n_chunks = needles.agg(F.count(F.lit(1)).alias("n")).select(
-        F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(chunk_rows))).cast("int").alias("chunks"))
-    chunked = needles.crossJoin(n_chunks).withColumn(
-        "_chunk", F.pmod(F.xxhash64("needle"), F.col("chunks")).cast("int")).drop("chunks")
-    copies = (texts.select("text_id", *fields).crossJoin(
-        n_chunks.select(F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("_chunk"))))
-    return (chunked.groupBy("_chunk").cogroup(copies.groupBy("_chunk"))
-            .applyInPandas(_chunk_hits, HIT_SCHEMA))
+    by_piece = (texts.select("text_id", F.explode(F.array(*fields)).alias("text"))
+                .select("text_id", _characters(F.col("text")).alias("chars"))
+                .select("text_id", F.explode(F.concat(*(_pieces(n) for n in range(1, PIECE + 1)))).alias("piece"))
+                .distinct())
+    common = by_piece.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
+    own = F.when(F.size("chars") < PIECE, F.array("needle")).otherwise(_pieces(PIECE))
+    # A needle with a piece that no text holds is in none of them.
+    rarest = (needles.where(F.col("needle") != "").select("needle", _characters(F.col("needle")).alias("chars"))
+              .select("needle", F.explode(own).alias("piece"))
+              .join(common, "piece", "left").groupBy("needle")
+              .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "piece")).alias("rarest"))
+              .where("rarest.n > 0").select("needle", "rarest.piece"))
+    found = F.filter(F.array(*(F.when(F.contains(f, F.col("needle")), F.lit(f)) for f in fields)), F.isnotnull)
+    return (rarest.join(by_piece, "piece").join(texts, "text_id")
+            .select("needle", "text_id", F.explode(found).alias("field")))

@@ -4,6 +4,11 @@ A ``Lake`` binds a raw-feed folder to a table root in the session's shared
 storage folder.  Each layer table is built on first use, written (which cuts
 lineage and survives executor loss) and then served as a fresh scan, so a
 later job reuses it instead of recomputing the chain beneath it.
+
+Results follow the raw files.  When files are added, every table is built anew
+on its next use, on top of what has landed.  When files that were read before
+are changed or gone, the tables start from nothing in a new root, so that no
+row stays that the files do not hold.
 """
 
 from __future__ import annotations
@@ -23,6 +28,7 @@ from tutorlake.sources.tables import TableStore
 
 _LAKES: dict[tuple[str, str], "Lake"] = {}
 _LAKES_LOCK = threading.Lock()
+FILES = "_raw_files"
 
 
 def default_root(spark: SparkSession, data_dir: str) -> str:
@@ -39,6 +45,7 @@ class Lake:
         self.spark = spark
         self.data_dir = data_dir
         self.store = TableStore(spark, root or default_root(spark, data_dir))
+        self.files: dict[str, tuple[int, int]] = {}
         self._memo: dict[str, object] = {}
         # One lock per table: a table is never built twice, while independent
         # tables may be built at the same time from several threads.
@@ -85,12 +92,40 @@ class Lake:
                 future.result()
 
 
+def raw_files(spark: SparkSession, data_dir: str) -> dict[str, tuple[int, int]]:
+    """Size and time of change of every data file below the raw feeds' folder."""
+    base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    found = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(base, True)
+    files = {}
+    while found.hasNext():
+        status = found.next()
+        if status.getPath().getName()[0] not in "._":
+            files[status.getPath().toString()] = (status.getLen(), status.getModificationTime())
+    return files
+
+
+def _root_for(spark: SparkSession, data_dir: str, files: dict[str, tuple[int, int]]) -> str:
+    """The newest table root, if all files it was built from are unchanged, or else the next one."""
+    base, number = default_root(spark, data_dir), 1
+    rows = [(path, *what) for path, what in files.items()]
+    while True:
+        store = TableStore(spark, f"{base}/{number}")
+        known = {r["path"]: (r["size"], r["changed"]) for r in store.read(FILES).collect()} if store.exists(FILES) else {}
+        if all(files.get(path) == what for path, what in known.items()):
+            if known != files:
+                store.overwrite(FILES, spark.createDataFrame(rows, "path string, size long, changed long").coalesce(1))
+            return store.root
+        number += 1
+
+
 def lake_for(spark: SparkSession, data_dir: str) -> Lake:
-    """The shared ``Lake`` of this session and data folder."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    """The shared ``Lake`` of this session and data folder, as the raw files are now."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     with _LAKES_LOCK:
+        files = raw_files(spark, data_dir)
         lake = _LAKES.get(key)
-        if lake is None or lake.spark is not spark:
-            lake = Lake(spark, data_dir)
+        if lake is None or lake.spark is not spark or lake.files != files:
+            lake = Lake(spark, data_dir, _root_for(spark, data_dir, files))
+            lake.files = files
             _LAKES[key] = lake
         return lake

@@ -165,7 +165,7 @@ def run_stages(spark: SparkSession, stages) -> DataFrame:
             verdict = run().select("verdict").first()["verdict"]
             error = None
         except Exception as exc:
-            verdict, error = "FAIL", f"{type(exc).__name__}: {exc}"[:500]
+            verdict, error = "FAIL", f"{type(exc).__name__}: {exc}"
         rows.append((i, name, verdict, error))
         stopped = verdict != "PASS"
     return spark.createDataFrame(rows, "stage_order int, stage string, status string, error string")

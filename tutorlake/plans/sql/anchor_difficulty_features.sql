@@ -1,420 +1,62 @@
 -- The fifteen point-in-time difficulty features of each anchor, each from facts
 -- strictly before the anchor time (plain inequality joins).
-WITH landed AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY event_id
-      ORDER BY ingestion_time ASC NULLS LAST, raw_payload ASC NULLS LAST, user_id ASC NULLS FIRST, session_id ASC NULLS FIRST, event_type ASC NULLS FIRST, event_time ASC NULLS FIRST, source_system ASC NULLS FIRST) AS rn
-    FROM learning_events WHERE event_id IS NOT NULL) t
-  WHERE rn = 1),
-ai AS (
-  SELECT * FROM (SELECT *, lower(trim(event_type, ' ')) AS norm_type,
-                        (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)
-      THEN coalesce(json_type(raw_payload) = 'OBJECT'
-       AND coalesce(json_type(raw_payload, '$.possible_confusion') IN ('NULL', 'BOOLEAN'), true)
-       AND coalesce(json_type(raw_payload, '$.important_points') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.detected_concepts') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.difficulty_indicators') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.answers') = 'NULL' OR (json_type(raw_payload, '$.answers') = 'ARRAY' AND coalesce(list_bool_and(list_transform(CAST(json_extract(raw_payload, '$.answers[*]') AS JSON[]), lambda x: json_type(x) = 'OBJECT' AND coalesce(json_type(x, '$.question_version') = 'NULL' OR (json_type(x, '$.question_version') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.question_version') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true) AND coalesce(json_type(x, '$.hints_used') = 'NULL' OR (json_type(x, '$.hints_used') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.hints_used') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true) AND coalesce(json_type(x, '$.attempt_duration_seconds') = 'NULL' OR (json_type(x, '$.attempt_duration_seconds') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.attempt_duration_seconds') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true))), true)), true), false) ELSE false END) AS valid FROM landed) k
-  WHERE norm_type = 'ai_learning_interaction' AND valid),
-concepts AS (
-  SELECT DISTINCT event_id, user_id, session_id, ingestion_time,
-         unnest(json_extract_string(raw_payload, '$.detected_concepts[*]')) AS c
-  FROM ai),
-insights AS (
-  SELECT sha256(event_id || '||' || c) AS insight_id, user_id, session_id, ingestion_time AS extracted_at,
-         trim(c, ' ') AS dynamic_concept_name, lower(trim(c, ' ')) AS needle
-  FROM concepts WHERE c IS NOT NULL),
-refs AS (
-  SELECT reference_id, trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.title') END, ' ') AS title, trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.domain') END, ' ') AS domain, trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.topic') END, ' ') AS topic,
-         lower(trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.content_text') END, ' ')) AS content
-  FROM (SELECT *, (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)
-      THEN coalesce(json_type(raw_payload) = 'OBJECT'
-       AND coalesce(json_type(raw_payload, '$.page_number') = 'NULL' OR (json_type(raw_payload, '$.page_number') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(raw_payload, '$.page_number') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true), false) ELSE false END) AS valid FROM (SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY reference_id ORDER BY ingestion_time ASC NULLS LAST, raw_payload ASC NULLS LAST, batch_id ASC NULLS FIRST,
-               source_type ASC NULLS FIRST, source_name ASC NULLS FIRST, file_name ASC NULLS FIRST, import_time ASC NULLS FIRST) AS rn
-    FROM reference_materials WHERE reference_id IS NOT NULL) t
-  WHERE rn = 1) r) v),
-scored AS (
-  SELECT i.insight_id, r.reference_id,
-         (CASE WHEN i.needle <> '' AND contains(lower(r.title), i.needle) THEN 5 ELSE 0 END
-          + CASE WHEN i.needle <> '' AND contains(lower(r.topic), i.needle) THEN 3 ELSE 0 END
-          + CASE WHEN i.needle <> '' AND contains(r.content, i.needle) THEN 2 ELSE 0 END) AS tenths
-  FROM insights i CROSS JOIN refs r),
-validations AS (
-  SELECT insight_id, reference_id,
-         CASE WHEN tenths >= 7 THEN 'validated' WHEN tenths >= 3 THEN 'weak_match' ELSE 'no_reference' END AS validation_status
-  FROM (SELECT *, row_number() OVER (PARTITION BY insight_id ORDER BY tenths DESC, reference_id) AS rn FROM scored) s
-  WHERE rn = 1),
-questions AS (
-  SELECT question_id, question_version, created_at,
-         CASE WHEN valid THEN json_extract_string(raw_payload, '$.domain') END AS domain, CASE WHEN valid THEN json_extract_string(raw_payload, '$.topic') END AS topic, CASE WHEN valid THEN json_extract_string(raw_payload, '$.subtopic') END AS subtopic,
-         upper(trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.correct_option_letter') END, ' ')) AS correct_option_letter,
-         CASE WHEN valid THEN CAST(json_extract(raw_payload, '$.is_active') AS BOOLEAN) END AS is_active
-  FROM (SELECT *, (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)
-      THEN coalesce(json_type(raw_payload) = 'OBJECT'
-       AND coalesce(json_type(raw_payload, '$.difficulty_level') = 'NULL' OR (json_type(raw_payload, '$.difficulty_level') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(raw_payload, '$.difficulty_level') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true)
-       AND coalesce(json_type(raw_payload, '$.is_active') IN ('NULL', 'BOOLEAN'), true), false) ELSE false END) AS valid FROM (SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY question_id, question_version
-      ORDER BY ingestion_time ASC NULLS LAST, raw_payload ASC NULLS LAST, source_system ASC NULLS FIRST,
-               created_at ASC NULLS FIRST) AS rn
-    FROM question_bank WHERE question_id IS NOT NULL AND question_version IS NOT NULL) t
-  WHERE rn = 1) q) v),
-paths AS (
-  SELECT trim(regexp_replace(lower(domain), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') AS nd, trim(regexp_replace(lower(topic), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') AS nt, trim(regexp_replace(lower(subtopic), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') AS ns,
-         trim(domain, ' ') AS d, trim(topic, ' ') AS t, trim(subtopic, ' ') AS s, created_at,
-         coalesce(is_active, false) AS active
-  FROM questions),
-kept AS (SELECT * FROM paths WHERE nd <> '' AND nt <> '' AND ns <> ''),
-tree AS (
-  SELECT 'domain' AS taxonomy_level, nd, CAST(NULL AS VARCHAR) AS nt, CAST(NULL AS VARCHAR) AS ns, min(d) AS domain,
-         CAST(NULL AS VARCHAR) AS topic, CAST(NULL AS VARCHAR) AS subtopic,
-         min(created_at) AS f, max(created_at) AS l, bool_or(active) AS is_active FROM kept GROUP BY nd
-  UNION ALL
-  SELECT 'topic', nd, nt, CAST(NULL AS VARCHAR), min(d), min(t), CAST(NULL AS VARCHAR), min(created_at),
-         max(created_at), bool_or(active)
-  FROM kept GROUP BY nd, nt
-  UNION ALL
-  SELECT 'subtopic', nd, nt, ns, min(d), min(t), min(s), min(created_at), max(created_at), bool_or(active)
-  FROM kept GROUP BY nd, nt, ns),
-curated AS (
-  SELECT sha256(concat_ws('||', taxonomy_level, nd, nt, ns)) AS taxonomy_id, taxonomy_level,
-         CASE taxonomy_level WHEN 'subtopic' THEN sha256('topic||' || nd || '||' || nt)
-                             WHEN 'topic' THEN sha256('domain||' || nd) END AS parent_taxonomy_id,
-         domain, topic, subtopic, CAST(NULL AS VARCHAR) AS concept_name, nd AS normalized_domain,
-         nt AS normalized_topic, ns AS normalized_subtopic, CAST(NULL AS VARCHAR) AS normalized_concept_name, f AS first_detected_at,
-         l AS last_detected_at, is_active, 'approved' AS validation_status, 'question_bank' AS source_type
-  FROM tree),
-classified AS (
-  SELECT insight_id, trim(regexp_replace(lower(dynamic_concept_name), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') AS n FROM insights),
-candidates AS (
-  SELECT c.insight_id, c.n, i.dynamic_concept_name, i.extracted_at, v.validation_status,
-         r.domain AS ref_domain, r.topic AS ref_topic, r.title,
-         trim(regexp_replace(lower(r.domain), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') AS d, trim(regexp_replace(lower(r.topic), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') AS t
-  FROM classified c JOIN insights i USING (insight_id) JOIN validations v USING (insight_id)
-       LEFT JOIN refs r ON r.reference_id = v.reference_id
-  WHERE c.n <> ''
-    AND c.n NOT IN (SELECT normalized_topic FROM curated WHERE taxonomy_level = 'topic')
-    AND c.n NOT IN (SELECT normalized_subtopic FROM curated WHERE taxonomy_level = 'subtopic')),
-grouped AS (
-  SELECT d, t, n, min(ref_domain) AS domain, min(ref_topic) AS topic, min(dynamic_concept_name) AS concept_name,
-         min(extracted_at) AS f, max(extracted_at) AS l, bool_or(validation_status = 'validated') AS approved,
-         sha256(concat_ws('||', 'concept', d, t, n)) AS taxonomy_id
-  FROM candidates GROUP BY d, t, n),
-first_titles AS (
-  SELECT d, t, n, lower(title) AS lt FROM (
-    SELECT *, row_number() OVER (PARTITION BY d, t, n
-                                 ORDER BY extracted_at IS NULL, extracted_at, insight_id) AS rn
-    FROM candidates) x WHERE rn = 1),
-parents AS (
-  SELECT g.taxonomy_id,
-         coalesce((SELECT min(s.taxonomy_id) FROM curated s JOIN first_titles ft ON ft.d = g.d AND ft.t = g.t AND ft.n = g.n
-                   WHERE s.taxonomy_level = 'subtopic' AND s.normalized_domain = g.d AND s.normalized_topic = g.t
-                     AND contains(ft.lt, s.normalized_subtopic)),
-                  (SELECT min(p.taxonomy_id) FROM curated p
-                   WHERE p.taxonomy_level = 'topic' AND p.normalized_domain = g.d AND p.normalized_topic = g.t))
-           AS parent_taxonomy_id
-  FROM grouped g),
-content_taxonomy AS (
-  SELECT * FROM curated
-  UNION ALL
-  SELECT g.taxonomy_id, 'concept', p.parent_taxonomy_id, g.domain, g.topic, CAST(NULL AS VARCHAR), g.concept_name,
-         g.d, g.t, CAST(NULL AS VARCHAR),
-         g.n, g.f, g.l, true, CASE WHEN g.approved THEN 'approved' ELSE 'pending' END, 'ai_extraction'
-  FROM grouped g JOIN parents p USING (taxonomy_id)),
-practice AS (
-  SELECT * FROM (SELECT *, lower(trim(event_type, ' ')) AS norm_type,
-                        (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)
-      THEN coalesce(json_type(raw_payload) = 'OBJECT'
-       AND coalesce(json_type(raw_payload, '$.possible_confusion') IN ('NULL', 'BOOLEAN'), true)
-       AND coalesce(json_type(raw_payload, '$.important_points') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.detected_concepts') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.difficulty_indicators') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.answers') = 'NULL' OR (json_type(raw_payload, '$.answers') = 'ARRAY' AND coalesce(list_bool_and(list_transform(CAST(json_extract(raw_payload, '$.answers[*]') AS JSON[]), lambda x: json_type(x) = 'OBJECT' AND coalesce(json_type(x, '$.question_version') = 'NULL' OR (json_type(x, '$.question_version') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.question_version') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true) AND coalesce(json_type(x, '$.hints_used') = 'NULL' OR (json_type(x, '$.hints_used') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.hints_used') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true) AND coalesce(json_type(x, '$.attempt_duration_seconds') = 'NULL' OR (json_type(x, '$.attempt_duration_seconds') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.attempt_duration_seconds') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true))), true)), true), false) ELSE false END) AS valid FROM landed) k
-  WHERE norm_type = 'practice_submitted' AND valid),
-answers AS (
-  SELECT event_id, user_id, session_id, event_time, json_extract_string(raw_payload, '$.practice_id') AS practice_id,
-         unnest(CAST(json_extract(raw_payload, '$.answers[*]') AS JSON[])) AS a,
-         unnest(range(len(CAST(json_extract(raw_payload, '$.answers[*]') AS JSON[])))) AS pos
-  FROM practice),
-typed AS (
-  SELECT event_id, user_id, session_id, event_time, practice_id, pos,
-         json_extract_string(a, '$.question_id') AS question_id,
-         CAST(json_extract_string(a, '$.question_version') AS INTEGER) AS question_version,
-         json_extract_string(a, '$.selected_option_letter') AS selected_option_letter,
-         CAST(json_extract_string(a, '$.hints_used') AS INTEGER) AS hints_used,
-         CAST(json_extract_string(a, '$.attempt_duration_seconds') AS INTEGER) AS attempt_duration_seconds
-  FROM answers),
-graded AS (
-  SELECT t.*, CASE WHEN q.question_id IS NOT NULL THEN t.selected_option_letter = q.correct_option_letter END AS is_correct,
-         CAST(row_number() OVER (PARTITION BY t.user_id, t.question_id
-                                 ORDER BY t.event_time ASC NULLS FIRST, t.event_id, t.pos) AS INTEGER) AS attempt_number,
-         CASE WHEN trim(regexp_replace(lower(q.domain), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') <> '' AND trim(regexp_replace(lower(q.topic), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') <> '' AND trim(regexp_replace(lower(q.subtopic), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') <> ''
-              THEN sha256('subtopic||' || trim(regexp_replace(lower(q.domain), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') || '||' || trim(regexp_replace(lower(q.topic), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') || '||' || trim(regexp_replace(lower(q.subtopic), '[ \t\n\r\f\v]+', ' ', 'g'), ' '))
-         END AS taxonomy_id
-  FROM typed t LEFT JOIN questions q
-    ON q.question_id = t.question_id AND q.question_version = t.question_version),
-attempts AS (
-  SELECT *, sha256(concat_ws('||', event_id, question_id, CAST(attempt_number AS VARCHAR))) AS attempt_id,
-         CAST(CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS DOUBLE) AS score
-  FROM graded),
-profiles AS (
-  SELECT user_id,
-         CASE WHEN regexp_full_match(CASE WHEN valid THEN json_extract_string(raw_payload, '$.registration_date') END, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-              THEN TRY_CAST(CASE WHEN valid THEN json_extract_string(raw_payload, '$.registration_date') END AS DATE) END AS registration_date,
-         trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.preferred_language') END, ' ') AS preferred_language,
-         array_to_string(list_transform(string_split(trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.declared_background_level') END, ' '), ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ') AS background_level,
-         trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.learning_goal') END, ' ') AS learning_goal, trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.main_domain') END, ' ') AS main_domain,
-         profile_updated_at, ingestion_time,
-         profile_updated_at = max(profile_updated_at) OVER (PARTITION BY user_id) AS is_current
-  FROM (SELECT *, (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)
-      THEN coalesce(json_type(raw_payload) = 'OBJECT', false) ELSE false END) AS valid FROM (SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY user_id, profile_updated_at
-      ORDER BY ingestion_time ASC NULLS LAST, raw_payload ASC NULLS LAST, source_system ASC NULLS FIRST) AS rn
-    FROM learner_profiles WHERE user_id IS NOT NULL AND profile_updated_at IS NOT NULL) t
-  WHERE rn = 1) p) v),
-dim_learner AS (
-  SELECT CAST(row_number() OVER (ORDER BY user_id, profile_updated_at) AS INTEGER) AS user_key, *,
-         lead(profile_updated_at) OVER (PARTITION BY user_id ORDER BY profile_updated_at) AS valid_to
-  FROM profiles),
-current_learners AS (SELECT user_id, user_key FROM dim_learner WHERE valid_to IS NULL),
-dim_topic AS (
-  SELECT *, CAST(row_number() OVER (ORDER BY taxonomy_id) AS INTEGER) AS topic_key,
-         CASE taxonomy_level WHEN 'domain' THEN domain WHEN 'topic' THEN topic
-                           WHEN 'subtopic' THEN subtopic WHEN 'concept' THEN concept_name END AS topic_name, CASE taxonomy_level WHEN 'domain' THEN normalized_domain WHEN 'topic' THEN normalized_topic
-                           WHEN 'subtopic' THEN normalized_subtopic WHEN 'concept' THEN normalized_concept_name END AS normalized_topic_name
-  FROM content_taxonomy WHERE is_active AND validation_status IN ('approved', 'pending')),
-fact_attempt AS (
-  SELECT a.*, c.user_key, d.topic_key
-  FROM attempts a JOIN current_learners c USING (user_id)
-       LEFT JOIN dim_topic d ON d.taxonomy_id = a.taxonomy_id),
-kept_events AS (
-  SELECT *, lower(trim(event_type, ' ')) AS norm_type FROM landed
-  WHERE lower(trim(event_type, ' ')) IN ('ai_learning_interaction', 'practice_submitted')),
-fact_interaction AS (
-  SELECT sha256(concat_ws('||', e.event_id, e.user_id, e.session_id)) AS interaction_key, e.event_id, c.user_key,
-         e.session_id, e.event_time, CAST(timezone('UTC', e.event_time) AS DATE) AS event_date,
-         CAST(hour(timezone('UTC', e.event_time)) AS INTEGER) AS event_hour, e.norm_type AS event_type,
-         lower(trim(e.source_system, ' ')) AS source_system, e.norm_type = 'practice_submitted' AS is_practice_event
-  FROM kept_events e JOIN current_learners c USING (user_id)),
-fb_landed AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY feedback_id
-      ORDER BY ingestion_time ASC NULLS LAST, raw_payload ASC NULLS LAST, user_id ASC NULLS FIRST, session_id ASC NULLS FIRST, practice_id ASC NULLS FIRST, feedback_stage ASC NULLS FIRST, feedback_time ASC NULLS FIRST) AS rn
-    FROM learning_feedback WHERE feedback_id IS NOT NULL) t
-  WHERE rn = 1),
-fb_accepted AS (
-  SELECT *, (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)
-      THEN coalesce(json_type(raw_payload) = 'OBJECT'
-       AND coalesce(json_type(raw_payload, '$.confidence_before_score') = 'NULL' OR (json_type(raw_payload, '$.confidence_before_score') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(raw_payload, '$.confidence_before_score') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true)
-       AND coalesce(json_type(raw_payload, '$.perceived_understanding_before_score') = 'NULL' OR (json_type(raw_payload, '$.perceived_understanding_before_score') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(raw_payload, '$.perceived_understanding_before_score') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true)
-       AND coalesce(json_type(raw_payload, '$.expected_difficulty_score') = 'NULL' OR (json_type(raw_payload, '$.expected_difficulty_score') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(raw_payload, '$.expected_difficulty_score') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true)
-       AND coalesce(json_type(raw_payload, '$.confidence_after_score') = 'NULL' OR (json_type(raw_payload, '$.confidence_after_score') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(raw_payload, '$.confidence_after_score') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true)
-       AND coalesce(json_type(raw_payload, '$.perceived_understanding_after_score') = 'NULL' OR (json_type(raw_payload, '$.perceived_understanding_after_score') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(raw_payload, '$.perceived_understanding_after_score') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true)
-       AND coalesce(json_type(raw_payload, '$.perceived_difficulty_score') = 'NULL' OR (json_type(raw_payload, '$.perceived_difficulty_score') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(raw_payload, '$.perceived_difficulty_score') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true)
-       AND coalesce(json_type(raw_payload, '$.still_confused') IN ('NULL', 'BOOLEAN'), true)
-       AND coalesce(json_type(raw_payload, '$.overall_confidence_score') = 'NULL' OR (json_type(raw_payload, '$.overall_confidence_score') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(raw_payload, '$.overall_confidence_score') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true)
-       AND coalesce(json_type(raw_payload, '$.overall_motivation_score') = 'NULL' OR (json_type(raw_payload, '$.overall_motivation_score') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(raw_payload, '$.overall_motivation_score') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true)
-       AND coalesce(json_type(raw_payload, '$.overall_stress_score') = 'NULL' OR (json_type(raw_payload, '$.overall_stress_score') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(raw_payload, '$.overall_stress_score') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true)
-       AND coalesce(json_type(raw_payload, '$.topics_feedback') = 'NULL' OR (json_type(raw_payload, '$.topics_feedback') = 'ARRAY' AND coalesce(list_bool_and(list_transform(CAST(json_extract(raw_payload, '$.topics_feedback[*]') AS JSON[]), lambda x: json_type(x) = 'OBJECT' AND coalesce(json_type(x, '$.perceived_understanding_score') = 'NULL' OR (json_type(x, '$.perceived_understanding_score') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.perceived_understanding_score') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true) AND coalesce(json_type(x, '$.confidence_score') = 'NULL' OR (json_type(x, '$.confidence_score') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.confidence_score') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true) AND coalesce(json_type(x, '$.still_confused') IN ('NULL', 'BOOLEAN'), true))), true)), true), false) ELSE false END) AS valid,
-         CAST(floor((CAST(floor(epoch(ingestion_time)) AS BIGINT) - CAST(floor(epoch(feedback_time)) AS BIGINT) + 30) / 60) AS INTEGER)
-           AS delay_minutes
-  FROM fb_landed
-  WHERE feedback_time IS NOT NULL AND ingestion_time IS NOT NULL
-    AND CAST(floor(epoch(ingestion_time)) AS BIGINT) - CAST(floor(epoch(feedback_time)) AS BIGINT) BETWEEN 0 AND 172800),
-topic_items AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY feedback_id, json_extract_string(item, '$.topic_id') ORDER BY pos) AS rn
-    FROM (SELECT f.*, unnest(CAST(json_extract(f.raw_payload, '$.topics_feedback[*]') AS JSON[])) AS item,
-                 unnest(range(len(CAST(json_extract(f.raw_payload, '$.topics_feedback[*]') AS JSON[])))) AS pos
-          FROM fb_accepted f WHERE f.feedback_stage = 'general_check_in' AND f.valid) x) y
-  WHERE rn = 1 AND json_extract_string(item, '$.topic_id') IS NOT NULL),
-slug_keys AS (
-  SELECT normalized_topic_name AS slug_name, min(topic_key) AS topic_key FROM dim_topic
-  WHERE taxonomy_level IN ('topic', 'subtopic', 'concept') GROUP BY 1),
-feedback_rows AS (
-  SELECT 'before_practice' AS feedback_stage, f.feedback_id, f.user_id, f.session_id, NULL AS topic_id,
-         CAST(NULL AS INTEGER) AS topic_key, f.practice_id, f.feedback_time, f.ingestion_time, f.delay_minutes,
-         CAST(CASE WHEN f.valid THEN json_extract_string(f.raw_payload, '$.confidence_before_score') END AS INTEGER) AS confidence_score,
-         CAST(CASE WHEN f.valid THEN json_extract_string(f.raw_payload, '$.perceived_understanding_before_score') END AS INTEGER) AS perceived_understanding_score,
-         CAST(CASE WHEN f.valid THEN json_extract_string(f.raw_payload, '$.expected_difficulty_score') END AS INTEGER) AS perceived_difficulty_score,
-         CAST(NULL AS INTEGER) AS motivation_score, CAST(NULL AS INTEGER) AS stress_score,
-         CAST(NULL AS BOOLEAN) AS still_confused
-  FROM fb_accepted f WHERE f.feedback_stage = 'before_practice'
-  UNION ALL
-  SELECT 'after_practice', f.feedback_id, f.user_id, f.session_id, NULL, NULL, f.practice_id, f.feedback_time,
-         f.ingestion_time, f.delay_minutes, CAST(CASE WHEN f.valid THEN json_extract_string(f.raw_payload, '$.confidence_after_score') END AS INTEGER),
-         CAST(CASE WHEN f.valid THEN json_extract_string(f.raw_payload, '$.perceived_understanding_after_score') END AS INTEGER), CAST(CASE WHEN f.valid THEN json_extract_string(f.raw_payload, '$.perceived_difficulty_score') END AS INTEGER), NULL, NULL,
-         CASE WHEN f.valid THEN CAST(json_extract(f.raw_payload, '$.still_confused') AS BOOLEAN) END
-  FROM fb_accepted f WHERE f.feedback_stage = 'after_practice'
-  UNION ALL
-  SELECT 'general_check_in', f.feedback_id, f.user_id, f.session_id, json_extract_string(f.item, '$.topic_id'),
-         s.topic_key, NULL, f.feedback_time, f.ingestion_time, f.delay_minutes,
-         CAST(json_extract_string(f.item, '$.confidence_score') AS INTEGER),
-         CAST(json_extract_string(f.item, '$.perceived_understanding_score') AS INTEGER), NULL,
-         CAST(CASE WHEN f.valid THEN json_extract_string(f.raw_payload, '$.overall_motivation_score') END AS INTEGER), CAST(CASE WHEN f.valid THEN json_extract_string(f.raw_payload, '$.overall_stress_score') END AS INTEGER),
-         CAST(json_extract(f.item, '$.still_confused') AS BOOLEAN)
-  FROM topic_items f LEFT JOIN slug_keys s ON s.slug_name = trim(regexp_replace(lower(replace(regexp_replace(json_extract_string(f.item, '$.topic_id'), '^topic_', ''), '_', ' ')), '[ \t\n\r\f\v]+', ' ', 'g'), ' ')),
-fact_feedback AS (
-  SELECT sha256(concat_ws('||', r.feedback_stage, r.feedback_id, r.topic_id, r.user_id)) AS feedback_key, c.user_key,
-         r.session_id, r.topic_key, r.practice_id, r.feedback_stage, r.feedback_time, r.ingestion_time,
-         r.delay_minutes, r.confidence_score, r.perceived_understanding_score, r.perceived_difficulty_score,
-         r.motivation_score, r.stress_score, r.still_confused
-  FROM feedback_rows r JOIN current_learners c USING (user_id)),
-matchable AS (
-  SELECT taxonomy_id, CASE taxonomy_level WHEN 'domain' THEN normalized_domain WHEN 'topic' THEN normalized_topic
-                           WHEN 'subtopic' THEN normalized_subtopic WHEN 'concept' THEN normalized_concept_name END AS match_name FROM content_taxonomy
-  WHERE taxonomy_level IN ('topic', 'subtopic', 'concept')),
-ins_all AS (
-  SELECT sha256(event_id || '||' || c) AS insight_id, event_id, user_id, session_id, ingestion_time AS extracted_at,
-         trim(c, ' ') AS dynamic_concept_name
-  FROM concepts WHERE c IS NOT NULL),
-best_ref AS (
-  SELECT insight_id, reference_id, tenths FROM (
-    SELECT *, row_number() OVER (PARTITION BY insight_id ORDER BY tenths DESC, reference_id) AS rn FROM scored) s
-  WHERE rn = 1),
-bridge AS (SELECT DISTINCT practice_id, user_id, session_id, taxonomy_id FROM attempts
-           WHERE taxonomy_id IS NOT NULL AND practice_id IS NOT NULL),
-ledger AS (
-  SELECT user_id, taxonomy_id, 'practice_attempt' AS kind, event_time AS t,
-         sha256('practice_attempt||' || attempt_id || '||' || taxonomy_id) AS evidence_id,
-         is_correct, score, CAST(NULL AS INTEGER) AS conf, CAST(NULL AS INTEGER) AS und, CAST(NULL AS INTEGER) AS diff,
-         CAST(NULL AS BOOLEAN) AS confused
-  FROM attempts WHERE taxonomy_id IS NOT NULL
-  UNION ALL
-  SELECT i.user_id, m.taxonomy_id, 'ai_insight', i.extracted_at, NULL, NULL, NULL, NULL, NULL, NULL, NULL
-  FROM ins_all i JOIN matchable m ON m.match_name = trim(regexp_replace(lower(i.dynamic_concept_name), '[ \t\n\r\f\v]+', ' ', 'g'), ' ')
-  UNION ALL
-  SELECT i.user_id, m.taxonomy_id, 'validated_insight', i.extracted_at, NULL, NULL, NULL, NULL, NULL, NULL, NULL
-  FROM ins_all i JOIN best_ref b USING (insight_id) JOIN matchable m ON m.match_name = trim(regexp_replace(lower(i.dynamic_concept_name), '[ \t\n\r\f\v]+', ' ', 'g'), ' ')
-  UNION ALL
-  SELECT f.user_id, b.taxonomy_id, 'pre_feedback', f.feedback_time, NULL, NULL, NULL,
-         CAST(CASE WHEN f.valid THEN json_extract_string(f.raw_payload, '$.confidence_before_score') END AS INTEGER),
-         CAST(CASE WHEN f.valid THEN json_extract_string(f.raw_payload, '$.perceived_understanding_before_score') END AS INTEGER),
-         CAST(CASE WHEN f.valid THEN json_extract_string(f.raw_payload, '$.expected_difficulty_score') END AS INTEGER), NULL
-  FROM fb_accepted f JOIN bridge b USING (practice_id, user_id, session_id) WHERE f.feedback_stage = 'before_practice'
-  UNION ALL
-  SELECT f.user_id, b.taxonomy_id, 'post_feedback', f.feedback_time, NULL, NULL, NULL,
-         CAST(CASE WHEN f.valid THEN json_extract_string(f.raw_payload, '$.confidence_after_score') END AS INTEGER),
-         CAST(CASE WHEN f.valid THEN json_extract_string(f.raw_payload, '$.perceived_understanding_after_score') END AS INTEGER),
-         CAST(CASE WHEN f.valid THEN json_extract_string(f.raw_payload, '$.perceived_difficulty_score') END AS INTEGER),
-         CASE WHEN f.valid THEN CAST(json_extract(f.raw_payload, '$.still_confused') AS BOOLEAN) END
-  FROM fb_accepted f JOIN bridge b USING (practice_id, user_id, session_id) WHERE f.feedback_stage = 'after_practice'
-  UNION ALL
-  SELECT t.user_id, m.taxonomy_id, 'check_in', t.feedback_time, NULL, NULL, NULL,
-         CAST(json_extract_string(t.item, '$.confidence_score') AS INTEGER),
-         CAST(json_extract_string(t.item, '$.perceived_understanding_score') AS INTEGER), NULL,
-         CAST(json_extract(t.item, '$.still_confused') AS BOOLEAN)
-  FROM topic_items t JOIN matchable m
-    ON m.match_name = trim(regexp_replace(lower(replace(regexp_replace(json_extract_string(t.item, '$.topic_id'), '^topic_', ''), '_', ' ')), '[ \t\n\r\f\v]+', ' ', 'g'), ' ')),
-agg AS (
-  SELECT user_id, taxonomy_id,
-         avg(score) FILTER (WHERE kind = 'practice_attempt') AS p,
-         avg(und) / 10.0 AS u, avg(conf) / 10.0 AS c, avg(diff) / 10.0 AS d, avg(CAST(confused AS DOUBLE)) AS x,
-         count(*) AS evidence_count,
-         count(*) FILTER (WHERE kind = 'practice_attempt' AND is_correct = false) AS wrong,
-         max(t) AS last_evidence_time,
-         CAST(arg_max(score, (coalesce(t, TIMESTAMPTZ '0001-01-01 00:00:00+00'), evidence_id))
-              FILTER (WHERE kind = 'practice_attempt') AS DOUBLE)
-           AS last_practice_score
-  FROM ledger GROUP BY user_id, taxonomy_id),
-state_scores AS (
-  SELECT *, round(CAST(CAST(CASE WHEN (CASE WHEN (p) IS NOT NULL THEN 0.5 ELSE 0.0 END + CASE WHEN (u) IS NOT NULL THEN 0.3 ELSE 0.0 END + CASE WHEN (c) IS NOT NULL THEN 0.2 ELSE 0.0 END) > 0 THEN (coalesce((p) * 0.5, 0.0) + coalesce((u) * 0.3, 0.0) + coalesce((c) * 0.2, 0.0)) / (CASE WHEN (p) IS NOT NULL THEN 0.5 ELSE 0.0 END + CASE WHEN (u) IS NOT NULL THEN 0.3 ELSE 0.0 END + CASE WHEN (c) IS NOT NULL THEN 0.2 ELSE 0.0 END) END AS VARCHAR) AS DECIMAL(38, 18)), 4) AS mastery,
-         round(CAST(CAST(CASE WHEN (CASE WHEN (1 - p) IS NOT NULL THEN 0.5 ELSE 0.0 END + CASE WHEN (d) IS NOT NULL THEN 0.3 ELSE 0.0 END + CASE WHEN (x) IS NOT NULL THEN 0.2 ELSE 0.0 END) > 0 THEN (coalesce((1 - p) * 0.5, 0.0) + coalesce((d) * 0.3, 0.0) + coalesce((x) * 0.2, 0.0)) / (CASE WHEN (1 - p) IS NOT NULL THEN 0.5 ELSE 0.0 END + CASE WHEN (d) IS NOT NULL THEN 0.3 ELSE 0.0 END + CASE WHEN (x) IS NOT NULL THEN 0.2 ELSE 0.0 END) END AS VARCHAR) AS DECIMAL(38, 18)), 4) AS difficulty
-  FROM agg),
-state AS (
-  SELECT c.user_key, d.topic_key, CAST(s.mastery AS DOUBLE) AS mastery_score,
-         CAST(round(CAST(CAST(CASE WHEN (CASE WHEN (CAST(s.difficulty AS DOUBLE)) IS NOT NULL THEN 0.6 ELSE 0.0 END + CASE WHEN (1 - CAST(s.mastery AS DOUBLE)) IS NOT NULL THEN 0.4 ELSE 0.0 END) > 0 THEN (coalesce((CAST(s.difficulty AS DOUBLE)) * 0.6, 0.0) + coalesce((1 - CAST(s.mastery AS DOUBLE)) * 0.4, 0.0)) / (CASE WHEN (CAST(s.difficulty AS DOUBLE)) IS NOT NULL THEN 0.6 ELSE 0.0 END + CASE WHEN (1 - CAST(s.mastery AS DOUBLE)) IS NOT NULL THEN 0.4 ELSE 0.0 END) END AS VARCHAR) AS DECIMAL(38, 18)), 4) AS DOUBLE)
-           AS struggle_risk_score,
-         CAST(greatest(s.wrong - 1, 0) AS INTEGER) AS repeated_mistake_count,
-         CAST(s.difficulty AS DOUBLE) AS difficulty_score, CAST(round(CAST(CAST(s.c AS VARCHAR) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS confidence_score,
-         CAST(timezone('UTC', s.last_evidence_time) AS DATE) AS date
-  FROM state_scores s JOIN current_learners c USING (user_id) JOIN dim_topic d USING (taxonomy_id)),
-ai_all AS (
-  SELECT * FROM (SELECT *, lower(trim(event_type, ' ')) AS norm_type,
-                        (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)
-      THEN coalesce(json_type(raw_payload) = 'OBJECT'
-       AND coalesce(json_type(raw_payload, '$.possible_confusion') IN ('NULL', 'BOOLEAN'), true)
-       AND coalesce(json_type(raw_payload, '$.important_points') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.detected_concepts') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.difficulty_indicators') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.answers') = 'NULL' OR (json_type(raw_payload, '$.answers') = 'ARRAY' AND coalesce(list_bool_and(list_transform(CAST(json_extract(raw_payload, '$.answers[*]') AS JSON[]), lambda x: json_type(x) = 'OBJECT' AND coalesce(json_type(x, '$.question_version') = 'NULL' OR (json_type(x, '$.question_version') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.question_version') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true) AND coalesce(json_type(x, '$.hints_used') = 'NULL' OR (json_type(x, '$.hints_used') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.hints_used') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true) AND coalesce(json_type(x, '$.attempt_duration_seconds') = 'NULL' OR (json_type(x, '$.attempt_duration_seconds') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.attempt_duration_seconds') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true))), true)), true), false) ELSE false END) AS valid FROM landed) k
-  WHERE norm_type = 'ai_learning_interaction' AND valid),
-ins_full AS (
-  SELECT DISTINCT event_id, user_id, session_id, ingestion_time,
-         unnest(json_extract_string(raw_payload, '$.detected_concepts[*]')) AS c FROM ai_all),
-ins AS (
-  SELECT sha256(event_id || '||' || c) AS insight_id, event_id, user_id, session_id, ingestion_time AS extracted_at,
-         trim(c, ' ') AS dynamic_concept_name FROM ins_full WHERE c IS NOT NULL),
-best AS (
-  SELECT insight_id, reference_id, tenths FROM (
-    SELECT *, row_number() OVER (PARTITION BY insight_id ORDER BY tenths DESC, reference_id) AS rn FROM scored) s
-  WHERE rn = 1),
-ref_keys AS (SELECT reference_id, CAST(row_number() OVER (ORDER BY reference_id) AS INTEGER) AS reference_key FROM refs),
-rel AS (
-  SELECT reference_id, lower(trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.reliability_level') END, ' ')) AS lvl
-  FROM (SELECT *, (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)
-      THEN coalesce(json_type(raw_payload) = 'OBJECT'
-       AND coalesce(json_type(raw_payload, '$.page_number') = 'NULL' OR (json_type(raw_payload, '$.page_number') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(raw_payload, '$.page_number') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true), false) ELSE false END) AS valid FROM (SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY reference_id ORDER BY ingestion_time ASC NULLS LAST, raw_payload ASC NULLS LAST, batch_id ASC NULLS FIRST,
-               source_type ASC NULLS FIRST, source_name ASC NULLS FIRST, file_name ASC NULLS FIRST, import_time ASC NULLS FIRST) AS rn
-    FROM reference_materials WHERE reference_id IS NOT NULL) t
-  WHERE rn = 1) r0) r),
-name_keys AS (SELECT normalized_topic_name AS n, min(topic_key) AS topic_key FROM dim_topic GROUP BY 1),
-fact_validation AS (
-  SELECT sha256(concat_ws('||', sha256(i.insight_id || '||' || b.reference_id), i.insight_id, b.reference_id)) AS validation_key,
-         sha256(i.insight_id || '||' || b.reference_id) AS validation_id, i.insight_id, i.event_id, c.user_key,
-         i.session_id, nk.topic_key, rk.reference_key, i.dynamic_concept_name, i.extracted_at,
-         i.extracted_at AS validation_time, CAST(1.0 AS DOUBLE) AS extraction_confidence,
-         CAST(round(CAST(b.tenths AS DECIMAL(10, 4)) / 10, 2) AS DOUBLE) AS semantic_match_score,
-         CAST(round(CAST(0.7 AS DECIMAL(10, 4)) * CAST(b.tenths AS DECIMAL(10, 4)) / 10
-                    + CAST(0.3 AS DECIMAL(10, 4)) * CAST(CASE rl.lvl WHEN 'official' THEN 1.0 WHEN 'approved' THEN 0.8
-                                                        WHEN 'external' THEN 0.6 ELSE 0.4 END AS DECIMAL(10, 4)), 2)
-              AS DOUBLE) AS reliability_score,
-         false AS contradiction_flag,
-         CASE WHEN b.tenths >= 7 THEN 'validated' WHEN b.tenths >= 3 THEN 'weak_match' ELSE 'no_reference' END
-           AS validation_status,
-         1 AS match_rank
-  FROM ins i JOIN best b USING (insight_id) JOIN current_learners c ON c.user_id = i.user_id
-       LEFT JOIN name_keys nk ON nk.n = trim(regexp_replace(lower(i.dynamic_concept_name), '[ \t\n\r\f\v]+', ' ', 'g'), ' ')
-       LEFT JOIN ref_keys rk ON rk.reference_id = b.reference_id
-       LEFT JOIN rel rl ON rl.reference_id = b.reference_id),
-anchors AS (
-  SELECT user_key, topic_key, session_id, min(event_time) AS anchor_time, avg(score) AS session_avg_score,
-         count(*) AS attempts
-  FROM fact_attempt WHERE topic_key IS NOT NULL AND event_time IS NOT NULL
-  GROUP BY user_key, topic_key, session_id),
-practice_scores AS (
-  SELECT user_key, session_id, practice_id, topic_key, avg(score) AS practice_score
-  FROM fact_attempt WHERE topic_key IS NOT NULL GROUP BY 1, 2, 3, 4),
-firsts AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY feedback_stage, user_key, session_id, practice_id
-                                 ORDER BY feedback_time ASC NULLS LAST, feedback_key) AS rn
-    FROM fact_feedback WHERE feedback_stage IN ('before_practice', 'after_practice')) x
-  WHERE rn = 1),
-gaps AS (
-  SELECT p.user_key, p.topic_key, p.session_id, p.practice_id, b.confidence_score AS confidence_before,
-         p.practice_score, a.confidence_score AS confidence_after,
-         b.confidence_score - a.confidence_score AS confidence_drop,
-         round(b.confidence_score / 10.0 - p.practice_score, 4) AS illusion_gap_score
-  FROM practice_scores p
-  JOIN firsts b ON b.feedback_stage = 'before_practice' AND b.user_key = p.user_key
-                 AND b.session_id = p.session_id AND b.practice_id = p.practice_id
-  JOIN firsts a ON a.feedback_stage = 'after_practice' AND a.user_key = p.user_key
-                 AND a.session_id = p.session_id AND a.practice_id = p.practice_id),
-illusion AS (
-  SELECT user_key, topic_key, session_id, confidence_before, practice_score, confidence_after, confidence_drop,
-         illusion_gap_score, illusion_gap_score >= 0.3 AS illusion_flag
-  FROM (SELECT *, row_number() OVER (PARTITION BY user_key, topic_key, session_id
-                                     ORDER BY illusion_gap_score DESC NULLS LAST, practice_id) AS rn
-        FROM gaps) x
-  WHERE rn = 1),
+WITH {{landed}},
+{{ai}},
+{{concepts}},
+{{insights}},
+{{refs}},
+{{scored}},
+{{validations}},
+{{questions}},
+{{paths}},
+{{kept}},
+{{tree}},
+{{curated}},
+{{classified}},
+{{candidates}},
+{{grouped}},
+{{first_titles}},
+{{parents}},
+{{content_taxonomy}},
+{{practice}},
+{{answers}},
+{{typed}},
+{{graded}},
+{{attempts}},
+{{profiles}},
+{{dim_learner}},
+{{current_learners}},
+{{dim_topic}},
+{{fact_attempt}},
+{{kept_events}},
+{{fact_interaction}},
+{{fb_landed}},
+{{fb_accepted}},
+{{topic_items}},
+{{slug_keys}},
+{{feedback_rows}},
+{{fact_feedback}},
+{{matchable}},
+{{ins_all}},
+{{best_ref}},
+{{bridge}},
+{{ledger}},
+{{agg}},
+{{state_scores}},
+{{state}},
+{{ai_all}},
+{{ins_full}},
+{{ins}},
+{{best}},
+{{ref_keys}},
+{{rel}},
+{{name_keys}},
+{{fact_validation}},
+{{anchors}},
+{{practice_scores}},
+{{firsts}},
+{{gaps}},
+{{illusion}},
 st AS (
   SELECT c.user_key, d.topic_key, CAST(greatest(s.wrong - 1, 0) AS INTEGER) AS repeated_mistake_count,
          s.last_evidence_time AS valid_from

@@ -9,21 +9,7 @@ WITH all_events AS (
     FROM learning_events WHERE event_id IS NOT NULL) t
   WHERE rn = 1),
 early_events AS (SELECT * FROM all_events WHERE ingestion_time < TIMESTAMPTZ '2025-12-01 00:00:00+00'),
-questions AS (
-  SELECT question_id, question_version, created_at,
-         CASE WHEN valid THEN json_extract_string(raw_payload, '$.domain') END AS domain, CASE WHEN valid THEN json_extract_string(raw_payload, '$.topic') END AS topic, CASE WHEN valid THEN json_extract_string(raw_payload, '$.subtopic') END AS subtopic,
-         upper(trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.correct_option_letter') END, ' ')) AS correct_option_letter,
-         CASE WHEN valid THEN CAST(json_extract(raw_payload, '$.is_active') AS BOOLEAN) END AS is_active
-  FROM (SELECT *, (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)
-      THEN coalesce(json_type(raw_payload) = 'OBJECT'
-       AND coalesce(json_type(raw_payload, '$.difficulty_level') = 'NULL' OR (json_type(raw_payload, '$.difficulty_level') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(raw_payload, '$.difficulty_level') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true)
-       AND coalesce(json_type(raw_payload, '$.is_active') IN ('NULL', 'BOOLEAN'), true), false) ELSE false END) AS valid FROM (SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY question_id, question_version
-      ORDER BY ingestion_time ASC NULLS LAST, raw_payload ASC NULLS LAST, source_system ASC NULLS FIRST,
-               created_at ASC NULLS FIRST) AS rn
-    FROM question_bank WHERE question_id IS NOT NULL AND question_version IS NOT NULL) t
-  WHERE rn = 1) q) v),
+{{questions}},
 early_events_practice AS (
   SELECT * FROM (SELECT *, lower(trim(event_type, ' ')) AS norm_type,
                         (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)

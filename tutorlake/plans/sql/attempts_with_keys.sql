@@ -1,196 +1,33 @@
 -- Graded attempts of learners with a current profile, with the current learner key
 -- and the topic key of their question's subtopic node.
-WITH landed AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY event_id
-      ORDER BY ingestion_time ASC NULLS LAST, raw_payload ASC NULLS LAST, user_id ASC NULLS FIRST, session_id ASC NULLS FIRST, event_type ASC NULLS FIRST, event_time ASC NULLS FIRST, source_system ASC NULLS FIRST) AS rn
-    FROM learning_events WHERE event_id IS NOT NULL) t
-  WHERE rn = 1),
-ai AS (
-  SELECT * FROM (SELECT *, lower(trim(event_type, ' ')) AS norm_type,
-                        (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)
-      THEN coalesce(json_type(raw_payload) = 'OBJECT'
-       AND coalesce(json_type(raw_payload, '$.possible_confusion') IN ('NULL', 'BOOLEAN'), true)
-       AND coalesce(json_type(raw_payload, '$.important_points') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.detected_concepts') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.difficulty_indicators') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.answers') = 'NULL' OR (json_type(raw_payload, '$.answers') = 'ARRAY' AND coalesce(list_bool_and(list_transform(CAST(json_extract(raw_payload, '$.answers[*]') AS JSON[]), lambda x: json_type(x) = 'OBJECT' AND coalesce(json_type(x, '$.question_version') = 'NULL' OR (json_type(x, '$.question_version') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.question_version') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true) AND coalesce(json_type(x, '$.hints_used') = 'NULL' OR (json_type(x, '$.hints_used') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.hints_used') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true) AND coalesce(json_type(x, '$.attempt_duration_seconds') = 'NULL' OR (json_type(x, '$.attempt_duration_seconds') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.attempt_duration_seconds') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true))), true)), true), false) ELSE false END) AS valid FROM landed) k
-  WHERE norm_type = 'ai_learning_interaction' AND valid),
-concepts AS (
-  SELECT DISTINCT event_id, user_id, session_id, ingestion_time,
-         unnest(json_extract_string(raw_payload, '$.detected_concepts[*]')) AS c
-  FROM ai),
-insights AS (
-  SELECT sha256(event_id || '||' || c) AS insight_id, user_id, session_id, ingestion_time AS extracted_at,
-         trim(c, ' ') AS dynamic_concept_name, lower(trim(c, ' ')) AS needle
-  FROM concepts WHERE c IS NOT NULL),
-refs AS (
-  SELECT reference_id, trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.title') END, ' ') AS title, trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.domain') END, ' ') AS domain, trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.topic') END, ' ') AS topic,
-         lower(trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.content_text') END, ' ')) AS content
-  FROM (SELECT *, (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)
-      THEN coalesce(json_type(raw_payload) = 'OBJECT'
-       AND coalesce(json_type(raw_payload, '$.page_number') = 'NULL' OR (json_type(raw_payload, '$.page_number') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(raw_payload, '$.page_number') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true), false) ELSE false END) AS valid FROM (SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY reference_id ORDER BY ingestion_time ASC NULLS LAST, raw_payload ASC NULLS LAST, batch_id ASC NULLS FIRST,
-               source_type ASC NULLS FIRST, source_name ASC NULLS FIRST, file_name ASC NULLS FIRST, import_time ASC NULLS FIRST) AS rn
-    FROM reference_materials WHERE reference_id IS NOT NULL) t
-  WHERE rn = 1) r) v),
-scored AS (
-  SELECT i.insight_id, r.reference_id,
-         (CASE WHEN i.needle <> '' AND contains(lower(r.title), i.needle) THEN 5 ELSE 0 END
-          + CASE WHEN i.needle <> '' AND contains(lower(r.topic), i.needle) THEN 3 ELSE 0 END
-          + CASE WHEN i.needle <> '' AND contains(r.content, i.needle) THEN 2 ELSE 0 END) AS tenths
-  FROM insights i CROSS JOIN refs r),
-validations AS (
-  SELECT insight_id, reference_id,
-         CASE WHEN tenths >= 7 THEN 'validated' WHEN tenths >= 3 THEN 'weak_match' ELSE 'no_reference' END AS validation_status
-  FROM (SELECT *, row_number() OVER (PARTITION BY insight_id ORDER BY tenths DESC, reference_id) AS rn FROM scored) s
-  WHERE rn = 1),
-questions AS (
-  SELECT question_id, question_version, created_at,
-         CASE WHEN valid THEN json_extract_string(raw_payload, '$.domain') END AS domain, CASE WHEN valid THEN json_extract_string(raw_payload, '$.topic') END AS topic, CASE WHEN valid THEN json_extract_string(raw_payload, '$.subtopic') END AS subtopic,
-         upper(trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.correct_option_letter') END, ' ')) AS correct_option_letter,
-         CASE WHEN valid THEN CAST(json_extract(raw_payload, '$.is_active') AS BOOLEAN) END AS is_active
-  FROM (SELECT *, (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)
-      THEN coalesce(json_type(raw_payload) = 'OBJECT'
-       AND coalesce(json_type(raw_payload, '$.difficulty_level') = 'NULL' OR (json_type(raw_payload, '$.difficulty_level') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(raw_payload, '$.difficulty_level') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true)
-       AND coalesce(json_type(raw_payload, '$.is_active') IN ('NULL', 'BOOLEAN'), true), false) ELSE false END) AS valid FROM (SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY question_id, question_version
-      ORDER BY ingestion_time ASC NULLS LAST, raw_payload ASC NULLS LAST, source_system ASC NULLS FIRST,
-               created_at ASC NULLS FIRST) AS rn
-    FROM question_bank WHERE question_id IS NOT NULL AND question_version IS NOT NULL) t
-  WHERE rn = 1) q) v),
-paths AS (
-  SELECT trim(regexp_replace(lower(domain), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') AS nd, trim(regexp_replace(lower(topic), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') AS nt, trim(regexp_replace(lower(subtopic), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') AS ns,
-         trim(domain, ' ') AS d, trim(topic, ' ') AS t, trim(subtopic, ' ') AS s, created_at,
-         coalesce(is_active, false) AS active
-  FROM questions),
-kept AS (SELECT * FROM paths WHERE nd <> '' AND nt <> '' AND ns <> ''),
-tree AS (
-  SELECT 'domain' AS taxonomy_level, nd, CAST(NULL AS VARCHAR) AS nt, CAST(NULL AS VARCHAR) AS ns, min(d) AS domain,
-         CAST(NULL AS VARCHAR) AS topic, CAST(NULL AS VARCHAR) AS subtopic,
-         min(created_at) AS f, max(created_at) AS l, bool_or(active) AS is_active FROM kept GROUP BY nd
-  UNION ALL
-  SELECT 'topic', nd, nt, CAST(NULL AS VARCHAR), min(d), min(t), CAST(NULL AS VARCHAR), min(created_at),
-         max(created_at), bool_or(active)
-  FROM kept GROUP BY nd, nt
-  UNION ALL
-  SELECT 'subtopic', nd, nt, ns, min(d), min(t), min(s), min(created_at), max(created_at), bool_or(active)
-  FROM kept GROUP BY nd, nt, ns),
-curated AS (
-  SELECT sha256(concat_ws('||', taxonomy_level, nd, nt, ns)) AS taxonomy_id, taxonomy_level,
-         CASE taxonomy_level WHEN 'subtopic' THEN sha256('topic||' || nd || '||' || nt)
-                             WHEN 'topic' THEN sha256('domain||' || nd) END AS parent_taxonomy_id,
-         domain, topic, subtopic, CAST(NULL AS VARCHAR) AS concept_name, nd AS normalized_domain,
-         nt AS normalized_topic, ns AS normalized_subtopic, CAST(NULL AS VARCHAR) AS normalized_concept_name, f AS first_detected_at,
-         l AS last_detected_at, is_active, 'approved' AS validation_status, 'question_bank' AS source_type
-  FROM tree),
-classified AS (
-  SELECT insight_id, trim(regexp_replace(lower(dynamic_concept_name), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') AS n FROM insights),
-candidates AS (
-  SELECT c.insight_id, c.n, i.dynamic_concept_name, i.extracted_at, v.validation_status,
-         r.domain AS ref_domain, r.topic AS ref_topic, r.title,
-         trim(regexp_replace(lower(r.domain), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') AS d, trim(regexp_replace(lower(r.topic), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') AS t
-  FROM classified c JOIN insights i USING (insight_id) JOIN validations v USING (insight_id)
-       LEFT JOIN refs r ON r.reference_id = v.reference_id
-  WHERE c.n <> ''
-    AND c.n NOT IN (SELECT normalized_topic FROM curated WHERE taxonomy_level = 'topic')
-    AND c.n NOT IN (SELECT normalized_subtopic FROM curated WHERE taxonomy_level = 'subtopic')),
-grouped AS (
-  SELECT d, t, n, min(ref_domain) AS domain, min(ref_topic) AS topic, min(dynamic_concept_name) AS concept_name,
-         min(extracted_at) AS f, max(extracted_at) AS l, bool_or(validation_status = 'validated') AS approved,
-         sha256(concat_ws('||', 'concept', d, t, n)) AS taxonomy_id
-  FROM candidates GROUP BY d, t, n),
-first_titles AS (
-  SELECT d, t, n, lower(title) AS lt FROM (
-    SELECT *, row_number() OVER (PARTITION BY d, t, n
-                                 ORDER BY extracted_at IS NULL, extracted_at, insight_id) AS rn
-    FROM candidates) x WHERE rn = 1),
-parents AS (
-  SELECT g.taxonomy_id,
-         coalesce((SELECT min(s.taxonomy_id) FROM curated s JOIN first_titles ft ON ft.d = g.d AND ft.t = g.t AND ft.n = g.n
-                   WHERE s.taxonomy_level = 'subtopic' AND s.normalized_domain = g.d AND s.normalized_topic = g.t
-                     AND contains(ft.lt, s.normalized_subtopic)),
-                  (SELECT min(p.taxonomy_id) FROM curated p
-                   WHERE p.taxonomy_level = 'topic' AND p.normalized_domain = g.d AND p.normalized_topic = g.t))
-           AS parent_taxonomy_id
-  FROM grouped g),
-content_taxonomy AS (
-  SELECT * FROM curated
-  UNION ALL
-  SELECT g.taxonomy_id, 'concept', p.parent_taxonomy_id, g.domain, g.topic, CAST(NULL AS VARCHAR), g.concept_name,
-         g.d, g.t, CAST(NULL AS VARCHAR),
-         g.n, g.f, g.l, true, CASE WHEN g.approved THEN 'approved' ELSE 'pending' END, 'ai_extraction'
-  FROM grouped g JOIN parents p USING (taxonomy_id)),
-practice AS (
-  SELECT * FROM (SELECT *, lower(trim(event_type, ' ')) AS norm_type,
-                        (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)
-      THEN coalesce(json_type(raw_payload) = 'OBJECT'
-       AND coalesce(json_type(raw_payload, '$.possible_confusion') IN ('NULL', 'BOOLEAN'), true)
-       AND coalesce(json_type(raw_payload, '$.important_points') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.detected_concepts') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.difficulty_indicators') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.answers') = 'NULL' OR (json_type(raw_payload, '$.answers') = 'ARRAY' AND coalesce(list_bool_and(list_transform(CAST(json_extract(raw_payload, '$.answers[*]') AS JSON[]), lambda x: json_type(x) = 'OBJECT' AND coalesce(json_type(x, '$.question_version') = 'NULL' OR (json_type(x, '$.question_version') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.question_version') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true) AND coalesce(json_type(x, '$.hints_used') = 'NULL' OR (json_type(x, '$.hints_used') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.hints_used') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true) AND coalesce(json_type(x, '$.attempt_duration_seconds') = 'NULL' OR (json_type(x, '$.attempt_duration_seconds') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.attempt_duration_seconds') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true))), true)), true), false) ELSE false END) AS valid FROM landed) k
-  WHERE norm_type = 'practice_submitted' AND valid),
-answers AS (
-  SELECT event_id, user_id, session_id, event_time, json_extract_string(raw_payload, '$.practice_id') AS practice_id,
-         unnest(CAST(json_extract(raw_payload, '$.answers[*]') AS JSON[])) AS a,
-         unnest(range(len(CAST(json_extract(raw_payload, '$.answers[*]') AS JSON[])))) AS pos
-  FROM practice),
-typed AS (
-  SELECT event_id, user_id, session_id, event_time, practice_id, pos,
-         json_extract_string(a, '$.question_id') AS question_id,
-         CAST(json_extract_string(a, '$.question_version') AS INTEGER) AS question_version,
-         json_extract_string(a, '$.selected_option_letter') AS selected_option_letter,
-         CAST(json_extract_string(a, '$.hints_used') AS INTEGER) AS hints_used,
-         CAST(json_extract_string(a, '$.attempt_duration_seconds') AS INTEGER) AS attempt_duration_seconds
-  FROM answers),
-graded AS (
-  SELECT t.*, CASE WHEN q.question_id IS NOT NULL THEN t.selected_option_letter = q.correct_option_letter END AS is_correct,
-         CAST(row_number() OVER (PARTITION BY t.user_id, t.question_id
-                                 ORDER BY t.event_time ASC NULLS FIRST, t.event_id, t.pos) AS INTEGER) AS attempt_number,
-         CASE WHEN trim(regexp_replace(lower(q.domain), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') <> '' AND trim(regexp_replace(lower(q.topic), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') <> '' AND trim(regexp_replace(lower(q.subtopic), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') <> ''
-              THEN sha256('subtopic||' || trim(regexp_replace(lower(q.domain), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') || '||' || trim(regexp_replace(lower(q.topic), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') || '||' || trim(regexp_replace(lower(q.subtopic), '[ \t\n\r\f\v]+', ' ', 'g'), ' '))
-         END AS taxonomy_id
-  FROM typed t LEFT JOIN questions q
-    ON q.question_id = t.question_id AND q.question_version = t.question_version),
-attempts AS (
-  SELECT *, sha256(concat_ws('||', event_id, question_id, CAST(attempt_number AS VARCHAR))) AS attempt_id,
-         CAST(CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS DOUBLE) AS score
-  FROM graded),
-profiles AS (
-  SELECT user_id,
-         CASE WHEN regexp_full_match(CASE WHEN valid THEN json_extract_string(raw_payload, '$.registration_date') END, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-              THEN TRY_CAST(CASE WHEN valid THEN json_extract_string(raw_payload, '$.registration_date') END AS DATE) END AS registration_date,
-         trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.preferred_language') END, ' ') AS preferred_language,
-         array_to_string(list_transform(string_split(trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.declared_background_level') END, ' '), ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ') AS background_level,
-         trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.learning_goal') END, ' ') AS learning_goal, trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.main_domain') END, ' ') AS main_domain,
-         profile_updated_at, ingestion_time,
-         profile_updated_at = max(profile_updated_at) OVER (PARTITION BY user_id) AS is_current
-  FROM (SELECT *, (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)
-      THEN coalesce(json_type(raw_payload) = 'OBJECT', false) ELSE false END) AS valid FROM (SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY user_id, profile_updated_at
-      ORDER BY ingestion_time ASC NULLS LAST, raw_payload ASC NULLS LAST, source_system ASC NULLS FIRST) AS rn
-    FROM learner_profiles WHERE user_id IS NOT NULL AND profile_updated_at IS NOT NULL) t
-  WHERE rn = 1) p) v),
-dim_learner AS (
-  SELECT CAST(row_number() OVER (ORDER BY user_id, profile_updated_at) AS INTEGER) AS user_key, *,
-         lead(profile_updated_at) OVER (PARTITION BY user_id ORDER BY profile_updated_at) AS valid_to
-  FROM profiles),
-current_learners AS (SELECT user_id, user_key FROM dim_learner WHERE valid_to IS NULL),
-dim_topic AS (
-  SELECT *, CAST(row_number() OVER (ORDER BY taxonomy_id) AS INTEGER) AS topic_key,
-         CASE taxonomy_level WHEN 'domain' THEN domain WHEN 'topic' THEN topic
-                           WHEN 'subtopic' THEN subtopic WHEN 'concept' THEN concept_name END AS topic_name, CASE taxonomy_level WHEN 'domain' THEN normalized_domain WHEN 'topic' THEN normalized_topic
-                           WHEN 'subtopic' THEN normalized_subtopic WHEN 'concept' THEN normalized_concept_name END AS normalized_topic_name
-  FROM content_taxonomy WHERE is_active AND validation_status IN ('approved', 'pending')),
-fact_attempt AS (
-  SELECT a.*, c.user_key, d.topic_key
-  FROM attempts a JOIN current_learners c USING (user_id)
-       LEFT JOIN dim_topic d ON d.taxonomy_id = a.taxonomy_id)
+WITH {{landed}},
+{{ai}},
+{{concepts}},
+{{insights}},
+{{refs}},
+{{scored}},
+{{validations}},
+{{questions}},
+{{paths}},
+{{kept}},
+{{tree}},
+{{curated}},
+{{classified}},
+{{candidates}},
+{{grouped}},
+{{first_titles}},
+{{parents}},
+{{content_taxonomy}},
+{{practice}},
+{{answers}},
+{{typed}},
+{{graded}},
+{{attempts}},
+{{profiles}},
+{{dim_learner}},
+{{current_learners}},
+{{dim_topic}},
+{{fact_attempt}}
 SELECT sha256(concat_ws('||', attempt_id, event_id, question_id)) AS attempt_key, attempt_id, event_id, user_key,
        session_id, topic_key, practice_id, question_id, question_version, event_time AS attempt_time,
        selected_option_letter, is_correct, score, hints_used, attempt_duration_seconds, attempt_number

@@ -1,58 +1,11 @@
 -- Graded attempts whose (question, version) is not in the question bank.
-WITH landed AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY event_id
-      ORDER BY ingestion_time ASC NULLS LAST, raw_payload ASC NULLS LAST, user_id ASC NULLS FIRST, session_id ASC NULLS FIRST, event_type ASC NULLS FIRST, event_time ASC NULLS FIRST, source_system ASC NULLS FIRST) AS rn
-    FROM learning_events WHERE event_id IS NOT NULL) t
-  WHERE rn = 1),
-practice AS (
-  SELECT * FROM (SELECT *, lower(trim(event_type, ' ')) AS norm_type,
-                        (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)
-      THEN coalesce(json_type(raw_payload) = 'OBJECT'
-       AND coalesce(json_type(raw_payload, '$.possible_confusion') IN ('NULL', 'BOOLEAN'), true)
-       AND coalesce(json_type(raw_payload, '$.important_points') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.detected_concepts') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.difficulty_indicators') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.answers') = 'NULL' OR (json_type(raw_payload, '$.answers') = 'ARRAY' AND coalesce(list_bool_and(list_transform(CAST(json_extract(raw_payload, '$.answers[*]') AS JSON[]), lambda x: json_type(x) = 'OBJECT' AND coalesce(json_type(x, '$.question_version') = 'NULL' OR (json_type(x, '$.question_version') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.question_version') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true) AND coalesce(json_type(x, '$.hints_used') = 'NULL' OR (json_type(x, '$.hints_used') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.hints_used') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true) AND coalesce(json_type(x, '$.attempt_duration_seconds') = 'NULL' OR (json_type(x, '$.attempt_duration_seconds') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.attempt_duration_seconds') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true))), true)), true), false) ELSE false END) AS valid FROM landed) k
-  WHERE norm_type = 'practice_submitted' AND valid),
-answers AS (
-  SELECT event_id, user_id, session_id, event_time, json_extract_string(raw_payload, '$.practice_id') AS practice_id,
-         unnest(CAST(json_extract(raw_payload, '$.answers[*]') AS JSON[])) AS a,
-         unnest(range(len(CAST(json_extract(raw_payload, '$.answers[*]') AS JSON[])))) AS pos
-  FROM practice),
-typed AS (
-  SELECT event_id, user_id, session_id, event_time, practice_id, pos,
-         json_extract_string(a, '$.question_id') AS question_id,
-         CAST(json_extract_string(a, '$.question_version') AS INTEGER) AS question_version,
-         json_extract_string(a, '$.selected_option_letter') AS selected_option_letter,
-         CAST(json_extract_string(a, '$.hints_used') AS INTEGER) AS hints_used,
-         CAST(json_extract_string(a, '$.attempt_duration_seconds') AS INTEGER) AS attempt_duration_seconds
-  FROM answers),
-questions AS (
-  SELECT question_id, question_version, created_at,
-         CASE WHEN valid THEN json_extract_string(raw_payload, '$.domain') END AS domain, CASE WHEN valid THEN json_extract_string(raw_payload, '$.topic') END AS topic, CASE WHEN valid THEN json_extract_string(raw_payload, '$.subtopic') END AS subtopic,
-         upper(trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.correct_option_letter') END, ' ')) AS correct_option_letter,
-         CASE WHEN valid THEN CAST(json_extract(raw_payload, '$.is_active') AS BOOLEAN) END AS is_active
-  FROM (SELECT *, (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)
-      THEN coalesce(json_type(raw_payload) = 'OBJECT'
-       AND coalesce(json_type(raw_payload, '$.difficulty_level') = 'NULL' OR (json_type(raw_payload, '$.difficulty_level') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(raw_payload, '$.difficulty_level') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true)
-       AND coalesce(json_type(raw_payload, '$.is_active') IN ('NULL', 'BOOLEAN'), true), false) ELSE false END) AS valid FROM (SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY question_id, question_version
-      ORDER BY ingestion_time ASC NULLS LAST, raw_payload ASC NULLS LAST, source_system ASC NULLS FIRST,
-               created_at ASC NULLS FIRST) AS rn
-    FROM question_bank WHERE question_id IS NOT NULL AND question_version IS NOT NULL) t
-  WHERE rn = 1) q) v),
-graded AS (
-  SELECT t.*, CASE WHEN q.question_id IS NOT NULL THEN t.selected_option_letter = q.correct_option_letter END AS is_correct,
-         CAST(row_number() OVER (PARTITION BY t.user_id, t.question_id
-                                 ORDER BY t.event_time ASC NULLS FIRST, t.event_id, t.pos) AS INTEGER) AS attempt_number,
-         q.domain, q.topic, q.subtopic
-  FROM typed t LEFT JOIN questions q
-    ON q.question_id = t.question_id AND q.question_version = t.question_version),
-att AS (SELECT *, CAST(CASE WHEN is_correct THEN 1.0 ELSE 0.0 END AS DOUBLE) AS score,
-               sha256(concat_ws('||', event_id, question_id, CAST(attempt_number AS VARCHAR))) AS attempt_id FROM graded)
+WITH {{landed}},
+{{practice}},
+{{answers}},
+{{typed}},
+{{questions}},
+{{graded_2}},
+{{att}}
 SELECT attempt_id, event_id, user_id, question_id, question_version,
        question_id IN (SELECT question_id FROM questions WHERE question_id IS NOT NULL) AS known_question
 FROM att a

@@ -1,31 +1,10 @@
 -- Each insight's best reference by containment of its lower-cased concept in the
 -- lower-cased title (0.5), topic (0.3) and content (0.2), scored against every
 -- reference (a plain cross join); ties go to the lowest reference id.
-WITH landed AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY event_id
-      ORDER BY ingestion_time ASC NULLS LAST, raw_payload ASC NULLS LAST, user_id ASC NULLS FIRST, session_id ASC NULLS FIRST, event_type ASC NULLS FIRST, event_time ASC NULLS FIRST, source_system ASC NULLS FIRST) AS rn
-    FROM learning_events WHERE event_id IS NOT NULL) t
-  WHERE rn = 1),
-ai AS (
-  SELECT * FROM (SELECT *, lower(trim(event_type, ' ')) AS norm_type,
-                        (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)
-      THEN coalesce(json_type(raw_payload) = 'OBJECT'
-       AND coalesce(json_type(raw_payload, '$.possible_confusion') IN ('NULL', 'BOOLEAN'), true)
-       AND coalesce(json_type(raw_payload, '$.important_points') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.detected_concepts') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.difficulty_indicators') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.answers') = 'NULL' OR (json_type(raw_payload, '$.answers') = 'ARRAY' AND coalesce(list_bool_and(list_transform(CAST(json_extract(raw_payload, '$.answers[*]') AS JSON[]), lambda x: json_type(x) = 'OBJECT' AND coalesce(json_type(x, '$.question_version') = 'NULL' OR (json_type(x, '$.question_version') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.question_version') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true) AND coalesce(json_type(x, '$.hints_used') = 'NULL' OR (json_type(x, '$.hints_used') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.hints_used') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true) AND coalesce(json_type(x, '$.attempt_duration_seconds') = 'NULL' OR (json_type(x, '$.attempt_duration_seconds') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.attempt_duration_seconds') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true))), true)), true), false) ELSE false END) AS valid FROM landed) k
-  WHERE norm_type = 'ai_learning_interaction' AND valid),
-concepts AS (
-  SELECT DISTINCT event_id, user_id, session_id, ingestion_time,
-         unnest(json_extract_string(raw_payload, '$.detected_concepts[*]')) AS c
-  FROM ai),
-insights AS (
-  SELECT sha256(event_id || '||' || c) AS insight_id, user_id, session_id, ingestion_time AS extracted_at,
-         trim(c, ' ') AS dynamic_concept_name, lower(trim(c, ' ')) AS needle
-  FROM concepts WHERE c IS NOT NULL),
+WITH {{landed}},
+{{ai}},
+{{concepts}},
+{{insights}},
 refs AS (
   SELECT reference_id, trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.title') END, ' ') AS shown_title,
          lower(trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.title') END, ' ')) AS title, lower(trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.topic') END, ' ')) AS topic,

@@ -1,42 +1,9 @@
 -- Whether each insight's normalized concept names a topic, a subtopic, or neither.
-WITH landed AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY event_id
-      ORDER BY ingestion_time ASC NULLS LAST, raw_payload ASC NULLS LAST, user_id ASC NULLS FIRST, session_id ASC NULLS FIRST, event_type ASC NULLS FIRST, event_time ASC NULLS FIRST, source_system ASC NULLS FIRST) AS rn
-    FROM learning_events WHERE event_id IS NOT NULL) t
-  WHERE rn = 1),
-ai AS (
-  SELECT * FROM (SELECT *, lower(trim(event_type, ' ')) AS norm_type,
-                        (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)
-      THEN coalesce(json_type(raw_payload) = 'OBJECT'
-       AND coalesce(json_type(raw_payload, '$.possible_confusion') IN ('NULL', 'BOOLEAN'), true)
-       AND coalesce(json_type(raw_payload, '$.important_points') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.detected_concepts') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.difficulty_indicators') IN ('NULL', 'ARRAY'), true)
-       AND coalesce(json_type(raw_payload, '$.answers') = 'NULL' OR (json_type(raw_payload, '$.answers') = 'ARRAY' AND coalesce(list_bool_and(list_transform(CAST(json_extract(raw_payload, '$.answers[*]') AS JSON[]), lambda x: json_type(x) = 'OBJECT' AND coalesce(json_type(x, '$.question_version') = 'NULL' OR (json_type(x, '$.question_version') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.question_version') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true) AND coalesce(json_type(x, '$.hints_used') = 'NULL' OR (json_type(x, '$.hints_used') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.hints_used') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true) AND coalesce(json_type(x, '$.attempt_duration_seconds') = 'NULL' OR (json_type(x, '$.attempt_duration_seconds') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$.attempt_duration_seconds') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true))), true)), true), false) ELSE false END) AS valid FROM landed) k
-  WHERE norm_type = 'ai_learning_interaction' AND valid),
-concepts AS (
-  SELECT DISTINCT event_id, user_id, session_id, ingestion_time, raw_payload,
-         json_extract_string(raw_payload, '$.processing_model') AS processing_model,
-         unnest(json_extract_string(raw_payload, '$.detected_concepts[*]')) AS c
-  FROM ai),
+WITH {{landed}},
+{{ai}},
+{{concepts_2}},
 insights AS (SELECT sha256(event_id || '||' || c) AS insight_id, trim(regexp_replace(lower(trim(c, ' ')), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') AS n FROM concepts WHERE c IS NOT NULL),
-questions AS (
-  SELECT question_id, question_version, created_at,
-         CASE WHEN valid THEN json_extract_string(raw_payload, '$.domain') END AS domain, CASE WHEN valid THEN json_extract_string(raw_payload, '$.topic') END AS topic, CASE WHEN valid THEN json_extract_string(raw_payload, '$.subtopic') END AS subtopic,
-         upper(trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.correct_option_letter') END, ' ')) AS correct_option_letter,
-         CASE WHEN valid THEN CAST(json_extract(raw_payload, '$.is_active') AS BOOLEAN) END AS is_active
-  FROM (SELECT *, (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)
-      THEN coalesce(json_type(raw_payload) = 'OBJECT'
-       AND coalesce(json_type(raw_payload, '$.difficulty_level') = 'NULL' OR (json_type(raw_payload, '$.difficulty_level') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(raw_payload, '$.difficulty_level') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true)
-       AND coalesce(json_type(raw_payload, '$.is_active') IN ('NULL', 'BOOLEAN'), true), false) ELSE false END) AS valid FROM (SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY question_id, question_version
-      ORDER BY ingestion_time ASC NULLS LAST, raw_payload ASC NULLS LAST, source_system ASC NULLS FIRST,
-               created_at ASC NULLS FIRST) AS rn
-    FROM question_bank WHERE question_id IS NOT NULL AND question_version IS NOT NULL) t
-  WHERE rn = 1) q) v),
+{{questions}},
 kept AS (SELECT trim(regexp_replace(lower(domain), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') AS nd, trim(regexp_replace(lower(topic), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') AS nt, trim(regexp_replace(lower(subtopic), '[ \t\n\r\f\v]+', ' ', 'g'), ' ') AS ns FROM questions),
 paths AS (SELECT * FROM kept WHERE nd <> '' AND nt <> '' AND ns <> '')
 SELECT insight_id, n AS normalized_concept,

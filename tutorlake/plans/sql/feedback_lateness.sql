@@ -1,16 +1,6 @@
 -- Lateness of each landed self-report against the 48-hour limit.
-WITH landed AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY feedback_id
-      ORDER BY ingestion_time ASC NULLS LAST, raw_payload ASC NULLS LAST, user_id ASC NULLS FIRST,
-               session_id ASC NULLS FIRST, practice_id ASC NULLS FIRST,
-               feedback_stage ASC NULLS FIRST, feedback_time ASC NULLS FIRST) AS rn
-    FROM learning_feedback WHERE feedback_id IS NOT NULL) t
-  WHERE rn = 1),
-d AS (
-  SELECT *, CAST(floor(epoch(ingestion_time)) AS BIGINT) - CAST(floor(epoch(feedback_time)) AS BIGINT) AS secs
-  FROM landed)
+WITH {{landed_3}},
+{{d}}
 SELECT feedback_id, feedback_stage, feedback_time, ingestion_time,
        sign(secs) * floor((abs(secs) * 100 + 30) / 60) / 100.0 AS delay_minutes,
        sign(secs) * floor((abs(secs) * 100 + 1800) / 3600) / 100.0 AS delay_hours,

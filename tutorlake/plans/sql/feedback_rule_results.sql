@@ -1,12 +1,6 @@
 -- The twenty Bronze rules of the landed feedback table: a row fails only when
 -- the rule is TRUE (NULL passes); score ranges apply to valid bodies.
-WITH landed AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY feedback_id
-      ORDER BY ingestion_time ASC NULLS LAST, raw_payload ASC NULLS LAST, user_id ASC NULLS FIRST, session_id ASC NULLS FIRST, practice_id ASC NULLS FIRST, feedback_stage ASC NULLS FIRST, feedback_time ASC NULLS FIRST) AS rn
-    FROM learning_feedback WHERE feedback_id IS NOT NULL) t
-  WHERE rn = 1),
+WITH {{landed_2}},
 checked AS (
   SELECT *, (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)
       THEN coalesce(json_type(raw_payload) = 'OBJECT'

@@ -1,19 +1,5 @@
 -- Active references with dense keys in reference id order.
-WITH refs AS (
-  SELECT reference_id, batch_id, source_type, source_name, file_name, import_time, ingestion_time,
-         trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.domain') END, ' ') AS domain, trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.title') END, ' ') AS title, trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.topic') END, ' ') AS topic,
-         trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.content_text') END, ' ') AS content_text, lower(trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.reliability_level') END, ' ')) AS reliability_level,
-         trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.author_or_owner') END, ' ') AS author_or_owner,
-         sha256(concat_ws('||', trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.title') END, ' '), trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.content_text') END, ' '), trim(CASE WHEN valid THEN json_extract_string(raw_payload, '$.author_or_owner') END, ' '))) AS content_hash,
-         true AS is_active
-  FROM (SELECT *, (CASE WHEN raw_payload IS NOT NULL AND trim(raw_payload, ' ') <> '' AND json_valid(raw_payload)
-      THEN coalesce(json_type(raw_payload) = 'OBJECT'
-       AND coalesce(json_type(raw_payload, '$.page_number') = 'NULL' OR (json_type(raw_payload, '$.page_number') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(raw_payload, '$.page_number') AS HUGEINT) BETWEEN -2147483648 AND 2147483647), true), false) ELSE false END) AS valid FROM (SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY reference_id ORDER BY ingestion_time ASC NULLS LAST, raw_payload ASC NULLS LAST, batch_id ASC NULLS FIRST,
-               source_type ASC NULLS FIRST, source_name ASC NULLS FIRST, file_name ASC NULLS FIRST, import_time ASC NULLS FIRST) AS rn
-    FROM reference_materials WHERE reference_id IS NOT NULL) t
-  WHERE rn = 1) r) v)
+WITH {{refs_2}}
 SELECT CAST(row_number() OVER (ORDER BY reference_id) AS INTEGER) AS reference_key, reference_id, source_name,
        source_type, file_name, reliability_level, domain, is_active
 FROM refs WHERE is_active

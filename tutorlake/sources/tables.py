@@ -10,7 +10,9 @@ Concurrent writers to one table are not coordinated; that belongs to a catalog.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +29,11 @@ def _number(name: str) -> int | None:
     return None
 
 
+def _same_key(keys: list[str]) -> Column:
+    """Rows of ``t`` and ``s`` with one key; a NULL part equals a NULL part."""
+    return reduce(Column.__and__, [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys])
+
+
 class TableStore:
     """Tables under one root folder, addressed by relative names."""
 
@@ -112,7 +119,7 @@ class TableStore:
         """
         if self.exists(name):
             current = self.read(name, source.schema)
-            fresh = source.join(current.select(*keys), on=keys, how="left_anti")
+            fresh = source.alias("s").join(current.alias("t"), _same_key(keys), "left_anti")
         else:
             fresh = source
         fresh.write.mode("errorifexists").parquet(self._next(name, SEGMENT))
@@ -123,7 +130,7 @@ class TableStore:
         if not self.exists(name):
             return self.overwrite(name, source)
         current = self.read(name, source.schema)
-        kept = current.join(source.select(*keys), on=keys, how="left_anti")
+        kept = current.alias("t").join(source.alias("s"), _same_key(keys), "left_anti")
         return self.overwrite(name, kept.unionByName(source))
 
     def partial_upsert(self, name: str, source: DataFrame, keys: list[str],
@@ -137,11 +144,11 @@ class TableStore:
         current = self.read(name, source.schema)
         s = source.withColumn("_in_src", F.lit(True))
         t = current.withColumn("_in_tgt", F.lit(True))
-        joined = t.alias("t").join(s.alias("s"), on=keys, how="full_outer")
+        joined = t.alias("t").join(s.alias("s"), _same_key(keys), "full_outer")
         cols = []
         for c in source.columns:
             if c in keys:
-                cols.append(F.col(c))
+                cols.append(F.coalesce(f"t.{c}", f"s.{c}").alias(c))
             elif c in update_columns:
                 cols.append(F.when(F.col("s._in_src"), F.col(f"s.{c}"))
                             .otherwise(F.col(f"t.{c}")).alias(c))

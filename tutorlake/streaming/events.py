@@ -2,39 +2,40 @@
 
 Records are decoded by one stateless projection used for both batch and
 stream reads.  Each micro-batch is deduplicated on ``event_id`` (earliest
-record first) and merged insert-only into the Bronze table, which acts as
-the dedup state: a redelivered message, a replayed batch or a restart from
-the checkpoint adds nothing.  Runs are bounded (``availableNow``): drain what
-is there, checkpoint offsets, stop.
+record first) and adds only records that are earlier than those the table has
+for the event; readers take the earliest.  So the table acts as the dedup
+state: a redelivered message, a replayed batch or a restart from the
+checkpoint adds nothing, and an earlier record wins even if it comes later.
+Runs are bounded (``availableNow``): drain what is there, checkpoint offsets,
+stop.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from tutorlake.functions.columns import parse_iso_timestamp, round_half_up
+from tutorlake.functions.payload import is_one_object, only_item, parsed_items
 from tutorlake.operators.dedup import first_per_key
 from tutorlake.operators.keys import dense_index
 from tutorlake.plans.lateness import ACCEPTED, delay_seconds, lateness_status
 from tutorlake.schemas import STREAM_RECORD, STREAM_VALUE
 from tutorlake.sources.tables import TableStore
 
-CORRUPT = "_corrupt_record"
-_VALUE_SCHEMA = T.StructType(list(STREAM_VALUE.fields)
-                             + [T.StructField(CORRUPT, T.StringType(), True)])
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
-                 "allowSingleQuotes": "false"}
 BRONZE_EVENT_COLUMNS = ["event_id", "user_id", "session_id", "event_type", "event_time",
                         "ingestion_time", "source_system", "raw_payload"]
+RECORD_COLUMNS = ["timestamp", "partition", "offset"]
+LATE_COLUMNS = ["event_id", "user_id", "event_time", "arrival_time", "delay_minutes", "lateness_status"]
 
 
 def decoded(records: DataFrame) -> DataFrame:
     """Records with the value text and its parsed body (NULL unless a JSON object)."""
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, _VALUE_SCHEMA, _JSON_OPTIONS)
-    body = F.when(parsed.isNotNull() & parsed.getField(CORRUPT).isNull(), parsed)
+    parsed = parsed_items(text, STREAM_VALUE)
+    body = F.when(is_one_object(parsed, text), only_item(parsed))
     return records.withColumn("_text", text).withColumn("_v", body)
 
 
@@ -51,14 +52,18 @@ def first_copies(records: DataFrame) -> DataFrame:
         F.col("_v.session_id").alias("session_id"), F.col("_v.event_type").alias("event_type"),
         parse_iso_timestamp(F.col("_v.event_time")).alias("event_time"),
         F.col("_text").alias("raw_payload"), "timestamp", "partition", "offset")
-    return first_per_key(d, ["event_id"], [F.col("timestamp").isNull(), F.col("timestamp"),
-                                           F.col("partition"), F.col("offset")])
+    return first_per_key(d, ["event_id"], _record_order())
+
+
+def _record_order() -> list[Column]:
+    return [F.col("timestamp").isNull(), F.col("timestamp"), F.col("partition"), F.col("offset")]
 
 
 def bronze_events(first: DataFrame, ingestion_time: Column) -> DataFrame:
     return first.select("event_id", "user_id", "session_id", "event_type", "event_time",
                         ingestion_time.alias("ingestion_time"),
-                        source_for(F.col("event_type")).alias("source_system"), "raw_payload")
+                        source_for(F.col("event_type")).alias("source_system"), "raw_payload",
+                        *RECORD_COLUMNS)
 
 
 def lineage(records: DataFrame) -> DataFrame:
@@ -85,35 +90,58 @@ def late_split(first: DataFrame, limit_seconds: int = 48 * 3600) -> DataFrame:
         "event_id", "user_id", "session_id", "event_type", "event_time", "raw_payload",
         F.col("timestamp").alias("arrival_time"),
         F.when(status.isin(ACCEPTED, "TOO_LATE"), round_half_up(d / 60.0, 2)).alias("delay_minutes"),
-        status.alias("lateness_status"))
+        status.alias("lateness_status"), *RECORD_COLUMNS)
 
 
 # -- sinks ------------------------------------------------------------------
 
 
+def _earlier_than_held(store: TableStore, tables: list[str], rows: DataFrame) -> DataFrame:
+    """Rows whose event is not in the tables yet, or only with later records."""
+    place = F.struct(*(c.alias(f"p{i}") for i, c in enumerate(_record_order())))
+    for table in tables:
+        if store.exists(table):
+            held = (store.read(table).select("event_id", place.alias("held"))
+                    .groupBy("event_id").agg(F.min("held").alias("held")))
+            rows = rows.join(held, "event_id", "left").where(
+                F.col("held").isNull() | (place < F.col("held"))).drop("held")
+    return rows
+
+
 def land_batch(store: TableStore, table: str):
-    """foreachBatch sink: dedup the micro-batch, skip it if empty, insert-only merge."""
+    """foreachBatch sink: one row per event, and only records earlier than the table's."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = bronze_events(first_copies(batch), F.current_timestamp())
-        if rows.isEmpty():
-            return
-        store.insert_only(table, rows, ["event_id"])
+        first = bronze_events(first_copies(batch), F.current_timestamp())
+        rows = _earlier_than_held(store, [table], first).persist()
+        try:
+            if not rows.isEmpty():
+                store.append(table, rows)
+        finally:
+            rows.unpersist()
     return sink
 
 
+def landed_events(store: TableStore, table: str, records: DataFrame) -> DataFrame:
+    """The event table: each event by its earliest record.  ``records`` gives the types of an empty table."""
+    schema = bronze_events(first_copies(records), F.current_timestamp()).schema
+    return first_per_key(store.read(table, schema), ["event_id"], _record_order()).select(*BRONZE_EVENT_COLUMNS)
+
+
 def append_batch(store: TableStore, table: str):
     """foreachBatch sink that deduplicates within the batch only, then appends.
 
-    Each batch writes its own folder, so a batch retried after a failure
-    rewrites that folder instead of adding a second copy; a replay from an
-    earlier offset does add copies, which is this sink's documented behaviour.
+    Each batch of a query writes its own folder, so a batch retried after a
+    failure rewrites that folder instead of adding a second copy.  A new
+    checkpoint is a new query: its batches add copies beside the earlier ones,
+    which is this sink's documented behaviour.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = bronze_events(first_copies(batch), F.current_timestamp()).withColumn(
-            "batch_id", F.lit(batch_id).cast("long"))
+        rows = bronze_events(first_copies(batch), F.current_timestamp()).select(
+            *BRONZE_EVENT_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"))
         if rows.isEmpty():
             return
-        rows.write.mode("overwrite").parquet(f"{store.path(table)}/batch-{batch_id:08d}")
+        query = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        rows.write.mode("overwrite").parquet(f"{store.path(table)}/query-{query}/batch-{batch_id:08d}")
     return sink
 
 
@@ -124,42 +152,39 @@ def appended(store: TableStore, table: str, schema) -> DataFrame:
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{store.path(table)}/batch-*")
+    return spark.read.schema(schema).parquet(f"{store.path(table)}/query-*/batch-*")
 
 
 def split_batch(store: TableStore, accepted_table: str, late_table: str):
-    """foreachBatch sink: accepted events to Bronze, the rest to the late table."""
+    """foreachBatch sink: accepted events to one table, the rest to the late table.
+
+    An event may be in both, by different records; the earliest one counts.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        split = late_split(first_copies(batch)).persist()
+        split = _earlier_than_held(store, [accepted_table, late_table], late_split(first_copies(batch))).persist()
         try:
-            if split.isEmpty():
-                return
-            accepted = split.filter(F.col("lateness_status") == ACCEPTED).select(
-                "event_id", "user_id", "session_id", "event_type", "event_time",
-                F.col("arrival_time").alias("ingestion_time"),
-                source_for(F.col("event_type")).alias("source_system"), "raw_payload")
-            late = split.filter(F.col("lateness_status") != ACCEPTED).select(
-                "event_id", "user_id", "event_time", "arrival_time", "delay_minutes",
-                "lateness_status", "raw_payload")
-            if store.exists(late_table):
-                accepted = accepted.join(store.read(late_table, late.schema).select("event_id"),
-                                         "event_id", "left_anti")
-            if store.exists(accepted_table):
-                late = late.join(store.read(accepted_table, accepted.schema).select("event_id"),
-                                 "event_id", "left_anti")
-            store.insert_only(accepted_table, accepted, ["event_id"])
-            store.insert_only(late_table, late, ["event_id"])
+            is_accepted = F.col("lateness_status") == ACCEPTED
+            for table, rows in ((accepted_table, split.where(is_accepted)), (late_table, split.where(~is_accepted))):
+                if not rows.isEmpty():
+                    store.append(table, rows)
         finally:
             split.unpersist()
     return sink
 
 
-def stream_source(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                  max_files: int = 1) -> DataFrame:
-    """Records arriving as Parquet files in ``folder`` (the Kafka source has
-    the same columns)."""
-    return (spark.readStream.schema(STREAM_RECORD).option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", file_glob).parquet(folder))
+def split_events(store: TableStore, tables: list[str], records: DataFrame) -> DataFrame:
+    """Each event of the tables of ``split_batch``, as its earliest record classifies it."""
+    schema = late_split(first_copies(records)).schema
+    rows = reduce(DataFrame.unionByName, [store.read(t, schema) for t in tables])
+    return first_per_key(rows, ["event_id"], _record_order()).select(*LATE_COLUMNS)
+
+
+def stream_source(spark: SparkSession, path: str, max_files: int = 1000) -> DataFrame:
+    """Records arriving as Parquet files below ``path`` (the Kafka source has the same columns).
+
+    A pattern such as ``feed*`` takes the feed as a folder of files or as a single one.
+    """
+    return spark.readStream.schema(STREAM_RECORD).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
 def kafka_source(spark: SparkSession, servers: str, topic: str) -> DataFrame:
