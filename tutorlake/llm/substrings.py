@@ -30,14 +30,16 @@ from tutorlake.operators.sizing import estimated_bytes
 
 UNIT_WORDS = 4_000_000
 BUCKET_BYTES = 8_000_000
+UNKNOWN_BYTES = 1 << 60  # Spark's estimate for tables of unknown size is higher
 DEALT = "bucket long, unit long, hashes binary, places binary, owners binary"
 FOUND = "unit long, hashes binary, places binary, owners binary"
 SPANS = "owner long, digest long, begins array<int>, ends array<int>"
 
 
 class Windows(NamedTuple):
-    """Windows of some texts: hashes, which word each begins at, and the index of its text."""
+    """Windows of some texts: bucket, rest of the hash, which word each begins at, index of its text."""
 
+    buckets: np.ndarray
     hashes: np.ndarray
     places: np.ndarray
     texts: np.ndarray
@@ -72,7 +74,7 @@ def _row(schema: str, *rows: tuple) -> pa.RecordBatch:
 
 
 def _deal(cut: Callable[[pa.RecordBatch, int, np.ndarray, np.ndarray], tuple[Windows, np.ndarray]],
-          buckets: int, width: int, ordered: bool):
+          width: int, ordered: bool):
     """Deal the windows that ``cut`` takes from texts into buckets, by units of some million words.
 
     A row has the windows of one unit and bucket.  One more row of each unit
@@ -87,10 +89,9 @@ def _deal(cut: Callable[[pa.RecordBatch, int, np.ndarray, np.ndarray], tuple[Win
         def unit() -> Iterator[pa.RecordBatch]:
             owners, digests, begins = map(np.concatenate, zip(*texts))
             yield _row(DEALT, (-1 - task - number, task + number, digests.tobytes(), _packed(begins), _packed(owners)))
-            hashes, places, of = map(np.concatenate, zip(*found))
-            bucket = (hashes % np.uint64(buckets)).astype(np.uint16 if buckets < 1 << 16 else np.int64)
-            order = np.argsort(bucket, kind="stable")
-            hashes, places, of = (hashes // np.uint64(buckets))[order], places[order], owners[of[order]]
+            bucket, hashes, places, of = map(np.concatenate, zip(*found))
+            order = np.argsort(bucket.astype(np.uint16) if bucket.max(initial=0) < 1 << 16 else bucket, kind="stable")
+            hashes, places, of = hashes[order], places[order], owners[of[order]]
             for b, lo, hi in _runs(bucket[order]):
                 yield _row(DEALT, (int(b), task + number, _short(hashes[lo:hi], width), _packed(places[lo:hi]),
                                    _packed(of[lo:hi]) if ordered else None))
@@ -101,7 +102,7 @@ def _deal(cut: Callable[[pa.RecordBatch, int, np.ndarray, np.ndarray], tuple[Win
             for lo, data, at in chunks(batch["text"]):
                 windows, first = cut(batch, lo, data, at)
                 before = sum(len(x[0]) for x in texts)
-                found.append(Windows(windows.hashes, windows.places + size, windows.texts + before))
+                found.append(windows._replace(places=windows.places + size, texts=windows.texts + before))
                 texts.append((owner[lo:lo + len(at) - 1], digest[lo:lo + len(at) - 1], first[:-1] + size))
                 size += int(first[-1])
                 if size >= UNIT_WORDS:
@@ -187,9 +188,13 @@ def repeats(docs: DataFrame, size: int = 20) -> DataFrame:
 
     ``docs`` has ``owner`` (long), ``digest`` of the text, and ``text``.
     """
-    half = size // 2
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                  estimated_bytes(docs) // BUCKET_BYTES)
+    half, total = size // 2, estimated_bytes(docs)
+    if total > UNKNOWN_BYTES:
+        total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = np.uint64(max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_BYTES))
+
+    def dealt(hashes):
+        return (hashes % buckets).astype(np.int64), hashes // buckets
 
     def blocks_and_windows(batch, lo, data, at):
         words = hashed_words(data, at)
@@ -197,10 +202,9 @@ def repeats(docs: DataFrame, size: int = 20) -> DataFrame:
         places = np.flatnonzero(whole)
         texts = np.repeat(np.arange(len(at) - 1), np.diff(words.first))[places]
         is_block = (places - words.first[texts]) % half == 0
-        # The lowest bit above the bucket's share of the hash tells blocks from other windows.
-        share = hashes[places] // np.uint64(buckets) << np.uint64(1) | is_block.astype(np.uint64)
-        return Windows((share & np.uint64((1 << 40) - 1)) * np.uint64(buckets) + hashes[places] % np.uint64(buckets),
-                       places, texts), words.first
+        bucket, rest = dealt(hashes[places])
+        # The lowest bit tells blocks from other windows.
+        return Windows(bucket, rest << np.uint64(1) | is_block.astype(np.uint64), places, texts), words.first
 
     def near_hits(batch, lo, data, at):
         words = hashed_words(data, at)
@@ -212,10 +216,10 @@ def repeats(docs: DataFrame, size: int = 20) -> DataFrame:
         whole = whole_windows(words.first, size)
         places = np.flatnonzero(whole & (np.cumsum(near)[:len(whole)] > 0))
         texts = np.repeat(np.arange(len(at) - 1), np.diff(words.first))[places]
-        return Windows(window_hashes(words.hashes, size, WORD_BASES[1])[places], places, texts), words.first
+        return Windows(*dealt(window_hashes(words.hashes, size, WORD_BASES[1])[places]), places, texts), words.first
 
     def exchanged(df: DataFrame, cut, width: int, ordered: bool, chosen, before: int, after: int) -> DataFrame:
-        return (df.mapInArrow(_deal(cut, buckets, width, ordered), DEALT)
+        return (df.mapInArrow(_deal(cut, width, ordered), DEALT)
                 .groupBy("bucket").applyInArrow(_answer(width, chosen), FOUND)
                 .groupBy("unit").applyInArrow(_spans(before, after), SPANS)
                 .dropDuplicates(["owner", "digest"]))
