@@ -165,7 +165,8 @@ def rules() -> list[Rule]:
     notices = [Rule(label, 4, 1.0, gate, wording) for label, gate, wording in NOTICES]
     named = [Rule(label, priority, weight, gate, form.format(name))
              for priority, weight, form in FORMS for label, gate, name in NAMES]
-    return base + notices + named
+    spelled_out = [Rule(label, 2, 0.9, gate, name) for label, gate, name in NAMES if " public license(" in name]
+    return base + notices + spelled_out + named
 
 
 #: One of these is in every text that any rule finds.

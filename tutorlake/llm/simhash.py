@@ -100,7 +100,7 @@ def partitions(n: int, both: np.ndarray, distance: int) -> list[Part]:
     tied = np.abs(both / max(n, 1) - np.outer(share, share)) / np.outer(spread, spread)
     same = share ** 2 + (1 - share) ** 2
     return min((_allotted(groups, same, n, distance)
-                for groups in (_grouped(tied, m) for m in range(2, distance + 2))), key=lambda x: x[0])[1]
+                for groups in (_grouped(tied, m) for m in range(min(2, distance + 1), distance + 2))), key=lambda x: x[0])[1]
 
 
 def _grouped(tied: np.ndarray, m: int) -> list[tuple[int, ...]]:
