@@ -28,7 +28,7 @@ from tutorlake.llm.arrays import WORD_BASES, chunks, hashed_words, whole_windows
 from tutorlake.llm.cluster import with_code
 from tutorlake.operators.sizing import estimated_bytes
 
-UNIT_WORDS = 4_000_000
+UNIT_WORDS = 1_000_000
 BUCKET_BYTES = 8_000_000
 UNKNOWN_BYTES = 1 << 60  # Spark's estimate for tables of unknown size is higher
 DEALT = "bucket long, unit long, hashes binary, places binary, owners binary"
@@ -75,7 +75,7 @@ def _row(schema: str, *rows: tuple) -> pa.RecordBatch:
 
 def _deal(cut: Callable[[pa.RecordBatch, int, np.ndarray, np.ndarray], tuple[Windows, np.ndarray]],
           width: int, ordered: bool):
-    """Deal the windows that ``cut`` takes from texts into buckets, by units of some million words.
+    """Deal the windows that ``cut`` takes from texts into buckets, by units of about a million words.
 
     A row has the windows of one unit and bucket.  One more row of each unit
     tells which text its words belong to; it has a bucket of its own.
