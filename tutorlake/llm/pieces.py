@@ -30,7 +30,7 @@ from tutorlake.llm.arrays import chunks
 from tutorlake.llm.cluster import with_code
 
 MARK = "▁"
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS, REMEMBERED_PAIRS = 500_000, 400_000
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 
 
@@ -82,7 +82,7 @@ class PieceModel:
         known = set(whole)
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if n == 1 or p[:n] in known), None)
                         for p in whole}
-        self.apart = Memory(lambda pair: self.merged(pair[0] + pair[1]) == list(pair))
+        self.apart = Memory(lambda pair: self.merged(pair[0] + pair[1]) == list(pair), REMEMBERED_PAIRS)
         self.word_ids = Memory(self.encoded_word)
 
     def merged(self, text: str) -> list[str]:
