@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tutorlake import jobs
-from tutorlake.plans import lateness, taxonomy
+from tutorlake.plans import features, lateness, taxonomy
 from tutorlake.sources.feeds import read_feed
 from tutorlake.sources.tables import TableStore
 from tutorlake.streaming import events as stream
@@ -195,9 +195,13 @@ def test_daily_marts_agree_with_their_facts(spark, odd):
     events = (jobs.fact_learning_interaction(spark, odd).filter(F.col("event_date").isNotNull())
               .groupBy("user_key", F.col("event_date").alias("date")).count())
     overview = jobs.learner_overview_daily(spark, odd)
-    joined = overview.join(events, ["user_key", "date"], "full_outer")
+    joined = overview.filter("total_learning_events > 0").join(events, ["user_key", "date"], "full_outer")
     assert joined.filter(F.col("count").isNull() | F.col("total_learning_events").isNull()
                          | (F.col("count") != F.col("total_learning_events"))).count() == 0
+    check_ins = jobs.fact_learning_feedback(spark, odd).filter("feedback_stage = 'general_check_in'").select(
+        "user_key", F.to_date("feedback_time").alias("date"))
+    assert check_ins.join(overview, ["user_key", "date"], "left_anti").count() == 0
+    assert overview.filter("total_learning_events = 0 and avg_stress_score is not null").count() > 0
     attempts = (jobs.fact_practice_attempt(spark, odd).filter(F.col("attempt_time").isNotNull())
                 .groupBy("user_key", F.to_date("attempt_time").alias("date")).count())
     progress = jobs.learning_progress_daily(spark, odd).filter("total_attempts > 0")
@@ -207,3 +211,35 @@ def test_daily_marts_agree_with_their_facts(spark, odd):
     per_day = weakness.groupBy("user_key", "date").agg(F.count(F.lit(1)).alias("n"),
                                                        F.max("weakness_rank").alias("m"))
     assert per_day.filter("n != m").count() == 0
+
+
+def test_mart_days_count_the_stored_rows(spark, odd):
+    days = jobs.refresh_daily_marts(spark, odd).collect()
+    rows = {name: sum(r.mart_rows for r in days if r.mart == name) for name in {r.mart for r in days}}
+    assert rows == {"learner_overview": jobs.learner_overview_daily(spark, odd).count(),
+                    "concept_weakness": jobs.concept_weakness_daily(spark, odd).count(),
+                    "learning_progress": jobs.learning_progress_daily(spark, odd).count()}
+    assert all(r.mart_rows == r.learners for r in days if r.mart != "concept_weakness")
+
+
+def test_each_layer_gets_one_verdict_and_its_results_are_logged(spark, odd):
+    gates = {r.layer: r for r in jobs.layer_quality_gates(spark, odd).collect()}
+    assert gates["silver"].verdict == "PASS" and gates["silver"].rules == jobs.silver_quality_suite(spark, odd).count()
+    assert (gates["gold"].verdict == "PASS") == (gates["gold"].failures == 0)
+    log = jobs._lake(spark, odd).store.read("quality/run_log").filter(F.col("run_id") == gates["gold"].run_id)
+    assert log.count() == gates["silver"].rules + gates["gold"].rules
+
+
+def test_a_gap_is_known_only_after_its_last_answer_and_report(spark):
+    key = "user_key int, topic_key int, session_id string, "
+    at = lambda hour: dt.datetime(2025, 10, 1, hour)
+    attempts = spark.createDataFrame([(1, 1, "a", at(1)), (1, 1, "a", at(5)), (1, 1, "b", at(4)), (1, 1, "c", at(7))],
+                                     key + "attempt_time timestamp")
+    reports = spark.createDataFrame([(1, s, stage, at(h)) for s, h in (("a", 6), ("b", 3), ("c", 7))
+                                     for stage in ("before_practice", "after_practice")],
+                                    "user_key int, session_id string, feedback_stage string, feedback_time timestamp")
+    gaps = spark.createDataFrame([(1, 1, "a", 0.5), (1, 1, "b", 0.1), (1, 1, "c", 0.9)], key + "illusion_gap_score double")
+    anchors = attempts.groupBy(*features.ANCHOR_KEY).agg(F.min("attempt_time").alias("anchor_time"))
+    found = features.past_illusion(anchors, gaps, features.gap_known(attempts, reports))
+    assert {r.session_id: r.past_illusion_gap_avg for r in found.collect()} == {
+        "a": None, "b": None, "c": pytest.approx(0.3)}

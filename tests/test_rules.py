@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from tutorlake.operators.quality import (Rule, evaluate_rules, gate_verdict, passing_rows,
-                                         quarantine_rows, record_id_expr)
+from tutorlake.operators.quality import (Rule, evaluate_rules, passing_rows,
+                                         quarantine_rows, record_id_expr, with_verdict)
 from tutorlake.plans.bronze import bronze_rules, rule_input
 
 
@@ -50,8 +50,12 @@ def test_quarantine_and_passing_rows(spark):
     assert [r.event_id for r in passing_rows(df, rules).collect()] == ["e1"]
 
 
-def test_gate_blocks_only_on_blocking_statuses(spark):
+def test_a_failed_rule_blocks_unless_its_rows_are_quarantined(spark):
     df = spark.createDataFrame([(1,), (None,), (5,)], "v int")
-    results = evaluate_rules(df, [Rule("small", "WARNING", F.col("v") > 3), Rule("set", "FAIL", F.col("v").isNull())])
-    assert gate_verdict(results, ["FAIL"]).first().verdict == "FAIL"
-    assert gate_verdict(results, ["CRITICAL"]).first().verdict == "PASS"
+    results = evaluate_rules(df, [Rule("small", "WARNING", F.col("v") > 3), Rule("set", "FAIL", F.col("v").isNull())]
+                             ).withColumn("table_name", F.lit("t"))
+    assert {r.verdict for r in with_verdict(results).collect()} == {"FAIL"}
+    copies = spark.createDataFrame([("t", "set"), ("t", "set")], "table_name string, failed_rule string")
+    assert [r.verdict for r in with_verdict(results, copies).collect()] == ["PASS", "PASS"]
+    elsewhere = copies.withColumn("table_name", F.lit("u"))
+    assert {r.verdict for r in with_verdict(results, elsewhere).collect()} == {"FAIL"}

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tutorlake.operators.quality import gate_verdict
+from tutorlake.operators.quality import with_verdict
 from tutorlake.plans import bronze, evidence, features, gold, lateness, marts, model, reports, taxonomy
 from tutorlake.plans.bronze import FEEDS
 from tutorlake.plans.lake import Lake, lake_for
@@ -138,22 +138,22 @@ def quarantine_excluded_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 68 Bronze rules: results logged by run, failing rows quarantined."""
+    """All 68 Bronze rules: one result per rule, failing rows quarantined, and the suite's verdict."""
     lake = _lake(spark, data_dir)
     return lake.table("quality/bronze_results", lambda: _bronze_suite(lake))
 
 
 def _bronze_suite(lake: Lake) -> DataFrame:
     run_time = F.current_timestamp()
-    parts = []
+    parts, copies = [], []
     for feed in FEEDS:
-        bronze.quarantined(lake, feed)
+        copies.append(bronze.quarantined(lake, feed).select(F.lit(feed).alias("table_name"), "failed_rule"))
         parts.append(bronze.rule_results(lake, feed).withColumn("table_name", F.lit(feed)))
-    results = reduce(DataFrame.unionByName, parts)
+    results = with_verdict(reduce(DataFrame.unionByName, parts), reduce(DataFrame.unionByName, copies))
     action = (F.when(F.col("status") == "PASS", "no_action")
               .otherwise("quarantine_audit_copy"))
     return results.select("table_name", "rule_name", "severity", "total_rows", "failed_rows",
-                          "status", action.alias("action_taken"), run_time.alias("check_time"))
+                          "status", action.alias("action_taken"), "verdict", run_time.alias("check_time"))
 
 
 def payload_validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,6 +345,12 @@ def attempt_question_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.attempt_question_orphans(s.practice_attempts(), s.question_bank())
 
 
+def question_item_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How hard each question version proves to be, and how well it tells strong learners from weak ones."""
+    s = tables(_lake(spark, data_dir))
+    return evidence.item_analysis(s.question_bank(), s.practice_attempts())
+
+
 def question_content_hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content hashes shared by different questions, with their ids."""
     return evidence.content_hash_collisions(tables(_lake(spark, data_dir)).question_bank())
@@ -428,24 +434,65 @@ def gold_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.table("quality/gold_results", lambda: gold_suite(layers(lake)))
 
 
+def layer_quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the Silver and Gold rules, log the results under a new run, and give each layer's verdict."""
+    lake = _lake(spark, data_dir)
+    columns = ["table_name", "rule_name", "severity", "total_rows", "failed_rows", "status", "verdict"]
+    results = silver_quality_suite(spark, data_dir).select(F.lit("silver").alias("layer"), *columns).unionByName(
+        gold_quality_suite(spark, data_dir).select(F.lit("gold").alias("layer"), *columns))
+
+    def log() -> str:
+        run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%fZ}"
+        lake.store.upsert("quality/run_log", results.select(F.lit(run).alias("run_id"), "*"),
+                          ["run_id", "layer", "table_name", "rule_name"])
+        return run
+    run = lake.value("quality:run", log)
+    return lake.store.read("quality/run_log").filter(F.col("run_id") == run).groupBy("run_id", "layer", "verdict").agg(
+        F.count("*").alias("rules"), F.count_if(F.col("status") == "PASS").alias("passed"),
+        F.count_if(F.col("status") == "WARNING").alias("warnings"),
+        F.count_if(F.col("status").isin("FAIL", "CRITICAL")).alias("failures"))
+
+
 # -- marts ---------------------------------------------------------------------------
 def learner_overview_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per learner and day of activity: sessions, events, topics, weakness and moods."""
-    lay = layers(_lake(spark, data_dir))
-    return marts.learner_overview(lay.fact_interaction(), lay.fact_attempt(), lay.concept_state(),
-                                  lay.fact_validation(), lay.fact_feedback())
+    """Per learner and day: sessions, events, topics, weakness and moods."""
+    return layers(_lake(spark, data_dir)).learner_overview()
 
 
 def concept_weakness_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per learner, topic and day: failure, score, hints, mistakes, difficulty, confidence, rank."""
-    lay = layers(_lake(spark, data_dir))
-    return marts.concept_weakness(lay.fact_attempt(), lay.fact_feedback(), lay.concept_state())
+    return layers(_lake(spark, data_dir)).concept_weakness()
 
 
 def learning_progress_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per learner and day: mastery, practice score, attempts, successes, hints, confusion."""
-    lay = layers(_lake(spark, data_dir))
-    return marts.learning_progress(lay.fact_attempt(), lay.fact_feedback(), lay.concept_state())
+    return layers(_lake(spark, data_dir)).learning_progress()
+
+
+#: What the daily marts read: stored tables and the columns they must have.
+MART_INPUTS = {
+    "gold/fact_learning_interaction": ["user_key", "session_id", "event_date"],
+    "gold/fact_practice_attempt": ["user_key", "topic_key", "attempt_time", "is_correct", "score", "hints_used"],
+    "gold/fact_learning_feedback": ["user_key", "topic_key", "feedback_stage", "feedback_time", "still_confused"],
+    "gold/fact_ai_insight_validation": ["user_key", "validation_time", "reliability_score"],
+    "gold/fact_learner_concept_state": ["user_key", "topic_key", "valid_from", "mastery_score"],
+}
+
+
+def refresh_daily_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the three daily marts, and report how many rows and learners each has per day.
+
+    Nothing is written if an input table or one of its columns is missing.
+    """
+    lake = _lake(spark, data_dir)
+    lay = layers(lake)
+    lake.prefetch(lay.fact_interaction, lay.fact_attempt, lay.fact_feedback, lay.fact_validation, lay.concept_state)
+    problems = [problem for name, columns in MART_INPUTS.items()
+                for df, problem in [lake.store.read_checked(name, columns)] if df is None]
+    if problems:
+        raise ValueError("; ".join(problems))
+    return marts.mart_days({"learner_overview": lay.learner_overview(), "concept_weakness": lay.concept_weakness(),
+                            "learning_progress": lay.learning_progress()})
 
 
 def illusion_of_learning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -655,18 +702,19 @@ def export_report_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_processing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stages in order; stop at the first failing stage or gate."""
     stages = [
-        ("bronze_quality", lambda: gate_verdict(bronze_quality_suite(spark, data_dir), ["CRITICAL_BLOCK"])),
+        ("bronze_quality", lambda: bronze_quality_suite(spark, data_dir)),
         ("silver_transform", lambda: _built(tables(_lake(spark, data_dir)).practice_attempts())),
         ("late_arrival_gate", lambda: late_arrival_gate(spark, data_dir).select("verdict")),
-        ("silver_quality", lambda: gate_verdict(silver_quality_suite(spark, data_dir), ["CRITICAL_BLOCK"])),
+        ("silver_quality", lambda: silver_quality_suite(spark, data_dir)),
         ("gold_dimensions", lambda: _built(dim_learner_scd2(spark, data_dir), dim_topic(spark, data_dir),
                                            dim_reference_source(spark, data_dir))),
         ("gold_facts", lambda: _built(fact_learning_session(spark, data_dir),
                                       fact_learning_feedback(spark, data_dir),
                                       learner_concept_state(spark, data_dir))),
-        ("gold_marts", lambda: _built(ml_difficulty_features(spark, data_dir),
+        ("gold_marts", lambda: _built(refresh_daily_marts(spark, data_dir),
+                                      ml_difficulty_features(spark, data_dir),
                                       illusion_of_learning(spark, data_dir))),
-        ("gold_quality", lambda: gate_verdict(gold_quality_suite(spark, data_dir), ["FAIL"])),
+        ("gold_quality", lambda: gold_quality_suite(spark, data_dir)),
         ("model", lambda: _built(score_struggle_predictions(spark, data_dir))),
     ]
     return reports.run_stages(spark, stages)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tutorlake.functions.columns import hash_key
@@ -91,12 +91,19 @@ def record_id_expr(columns: list[str]) -> Column:
                                for c in columns])
 
 
-def gate_verdict(results: DataFrame, blocking_status: list[str]) -> DataFrame:
-    """One row: rules run, failures by status and PASS/FAIL for the gate."""
-    return results.agg(
-        F.count(F.lit(1)).alias("rules"),
-        F.count_if(F.col("status") == "PASS").alias("passed"),
-        F.count_if(F.col("status") == "WARNING").alias("warnings"),
-        F.count_if(F.col("status").isin("FAIL", "CRITICAL")).alias("failures"),
-        F.count_if(F.col("status").isin(*blocking_status)).alias("blocking"),
-    ).withColumn("verdict", F.when(F.col("blocking") > 0, "FAIL").otherwise("PASS"))
+def with_verdict(results: DataFrame, quarantine: DataFrame | None = None) -> DataFrame:
+    """The results of a suite's rules, each with ``blocks`` and the suite's ``verdict``, PASS or FAIL.
+
+    A failed rule blocks unless it only warns or copies of its rows are in
+    ``quarantine`` (table_name, failed_rule).
+    """
+    failed = F.col("status").isin("FAIL", "CRITICAL")
+    if quarantine is None:
+        results = results.withColumn("blocks", failed)
+    else:
+        held = quarantine.select("table_name", F.col("failed_rule").alias("rule_name")).distinct().withColumn(
+            "_held", F.lit(True))
+        results = results.join(held, ["table_name", "rule_name"], "left").withColumn(
+            "blocks", failed & F.col("_held").isNull()).drop("_held")
+    suite = Window.partitionBy(F.lit(1))  # a row for each rule, so always small
+    return results.withColumn("verdict", F.when(F.max("blocks").over(suite), "FAIL").otherwise("PASS"))

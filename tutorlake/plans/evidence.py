@@ -161,3 +161,30 @@ def content_hash_collisions(questions: DataFrame) -> DataFrame:
         .filter(F.col("question_count") >= 2)
         .select("content_hash", F.col("question_count").cast("long"), "question_ids",
                 F.col("version_rows").cast("long")))
+
+
+def item_analysis(questions: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Success, hints, duration and discrimination of every question version, over its graded attempts.
+
+    Discrimination correlates the score of an attempt with the learner's mean
+    score on all other questions.  It is NULL if either never varies.
+    """
+    graded = attempts.filter(F.col("is_correct").isNotNull()).select(
+        "question_id", "question_version", "user_id", "score", "hints_used", "attempt_duration_seconds")
+    per_question = graded.filter(F.col("user_id").isNotNull()).groupBy("user_id", "question_id").agg(
+        F.sum("score").alias("own"), F.count("*").alias("n"))
+    per_learner = per_question.groupBy("user_id").agg(F.sum("own").alias("all"), F.sum("n").alias("all_n"))
+    rest = per_question.join(per_learner, "user_id").filter("all_n > n").select(
+        "user_id", "question_id", ((F.col("all") - F.col("own")) / (F.col("all_n") - F.col("n"))).alias("rest"))
+    score = F.when(F.col("rest").isNotNull(), F.col("score"))
+    varies = (F.min(score) < F.max(score)) & (F.min("rest") < F.max("rest"))
+    found = graded.join(rest, ["user_id", "question_id"], "left").groupBy("question_id", "question_version").agg(
+        F.count("*").alias("attempts"), F.count_distinct("user_id").alias("learners"),
+        F.avg("score").alias("success_rate"), F.avg("hints_used").alias("avg_hints_used"),
+        F.avg("attempt_duration_seconds").alias("avg_duration_seconds"),
+        F.when(varies, F.round(F.try_divide(F.covar_pop(score, "rest"), F.stddev_pop(score) * F.stddev_pop("rest")), 6))
+        .alias("discrimination"))
+    none = F.lit(0).cast("long")
+    return (questions.select("question_id", "question_version", "difficulty_level")
+            .join(found, ["question_id", "question_version"], "left")
+            .withColumn("attempts", F.coalesce("attempts", none)).withColumn("learners", F.coalesce("learners", none)))

@@ -87,20 +87,31 @@ def past_validations(anchor_df: DataFrame, validations: DataFrame) -> DataFrame:
                       ratio(F.col("s_rs"), F.col("n_rs")).alias("reliability_score_avg"))
 
 
-def past_illusion(anchor_df: DataFrame, illusion_df: DataFrame, anchor_times: DataFrame) -> DataFrame:
-    """Mean illusion gap of the learner's other sessions on the topic that began before t."""
-    hist = illusion_df.join(anchor_times, on=ANCHOR_KEY, how="inner")
+def gap_known(attempts: DataFrame, feedback: DataFrame) -> DataFrame:
+    """When a session's illusion gap on a topic is known: after all its answers and practice reports.
+
+    Sessions with an answer or report of unknown time are left out.
+    """
+    def last(rows: DataFrame, keys: list[str], time: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max(time).alias(time), F.count_if(F.col(time).isNull()).alias("_open")
+                                       ).filter("_open = 0").drop("_open")
+
+    answered = last(attempts.filter(F.col("topic_key").isNotNull()), ANCHOR_KEY, "attempt_time")
+    reported = last(feedback.filter(F.col("feedback_stage").isin("before_practice", "after_practice")),
+                    ["user_key", "session_id"], "feedback_time")
+    return answered.join(reported, ["user_key", "session_id"]).select(
+        *ANCHOR_KEY, F.greatest("attempt_time", "feedback_time").alias("known_time"))
+
+
+def past_illusion(anchor_df: DataFrame, illusion_df: DataFrame, known: DataFrame) -> DataFrame:
+    """Mean illusion gap of the learner's sessions on the topic that was known before t.
+
+    The anchor's own session never counts: its answers do not precede its first one.
+    """
     g = F.col("illusion_gap_score")
-    sums = {"s": g, "n": g.isNotNull().cast("int")}
-    q = _queries(anchor_df)
-    allp = prefix_sums(hist, q, ["user_key", "topic_key"], epoch_micros("anchor_time"), sums, "_qid")
-    own = prefix_sums(hist, q.filter(F.col("session_id").isNotNull()),
-                      ["user_key", "topic_key", "session_id"], epoch_micros("anchor_time"), sums,
-                      "_qid").select("_qid", F.col("s").alias("own_s"), F.col("n").alias("own_n"))
-    both = allp.join(own, on="_qid", how="left")
-    return both.select(*ANCHOR_KEY, ratio(F.col("s") - F.coalesce("own_s", F.lit(0.0)),
-                                          F.col("n") - F.coalesce("own_n", F.lit(0.0)))
-                       .alias("past_illusion_gap_avg"))
+    out = prefix_sums(illusion_df.join(known, ANCHOR_KEY), _queries(anchor_df), ["user_key", "topic_key"],
+                      epoch_micros("known_time"), {"s": g, "n": g.isNotNull().cast("int")}, "_qid")
+    return out.select(*ANCHOR_KEY, ratio(F.col("s"), F.col("n")).alias("past_illusion_gap_avg"))
 
 
 def state_as_of(anchor_df: DataFrame, state: DataFrame) -> DataFrame:

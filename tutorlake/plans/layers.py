@@ -138,6 +138,19 @@ class Layers:
         return self._t("gold/agg_illusion_of_learning", lambda: marts.illusion(
             self.fact_attempt(), self.fact_feedback()))
 
+    def learner_overview(self) -> DataFrame:
+        return self._t("gold/agg_learner_overview_daily", lambda: marts.learner_overview(
+            self.fact_interaction(), self.fact_attempt(), self.concept_state(), self.fact_validation(),
+            self.fact_feedback()))
+
+    def concept_weakness(self) -> DataFrame:
+        return self._t("gold/agg_concept_weakness_daily", lambda: marts.concept_weakness(
+            self.fact_attempt(), self.fact_feedback(), self.concept_state()))
+
+    def learning_progress(self) -> DataFrame:
+        return self._t("gold/agg_learning_progress_daily", lambda: marts.learning_progress(
+            self.fact_attempt(), self.fact_feedback(), self.concept_state()))
+
     def anchors(self) -> DataFrame:
         return self._t("gold/practice_anchors", lambda: features.anchors(self.fact_attempt()))
 
@@ -170,7 +183,8 @@ class Layers:
             base = features.assemble(a, [
                 self.trailing(), self.prior_confidence(), self.past_outcomes(),
                 self.past_validations(), features.state_as_of(a, self.concept_state()),
-                features.past_illusion(a, self.illusion(), a.select(*features.ANCHOR_KEY, "anchor_time"))])
+                features.past_illusion(a, self.illusion(), features.gap_known(
+                    self.fact_attempt(), self.fact_feedback()))])
             filled = {
                 "illusion_gap_score": F.col("past_illusion_gap_avg"),
                 "topic_confidence_avg": F.col("confidence_before_avg"),

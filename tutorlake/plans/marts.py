@@ -165,7 +165,7 @@ def approx_daily_active(events: DataFrame, rsd: float = 0.01) -> DataFrame:
                 F.col("approx_sessions").cast("long")))
 
 
-TEXT_COLUMNS = {"session_id", "event_id"}
+TEXT_COLUMNS = {"session_id"}
 
 
 def _tag(df: DataFrame, tag: str, date_col: Column, cols: dict[str, Column],
@@ -180,14 +180,14 @@ def _tag(df: DataFrame, tag: str, date_col: Column, cols: dict[str, Column],
 
 def learner_overview(interactions: DataFrame, attempts: DataFrame, state: DataFrame,
                      validations: DataFrame, feedback: DataFrame) -> DataFrame:
-    """Per learner and day of activity: sessions, events, topics, weakness and moods."""
-    cols = ["session_id", "event_id", "topic_key", "mastery", "risk", "mistakes", "reliability",
+    """Per learner and day with an event, report, validation or concept state:
+    sessions, events, topics, weakness and moods."""
+    cols = ["session_id", "topic_key", "mastery", "risk", "mistakes", "reliability",
             "motivation", "stress", "understanding"]
-    keys = ["user_key"]
+    keys, checked_in = ["user_key"], F.col("feedback_stage") == "general_check_in"
     parts = [
         _tag(interactions, "event", F.col("event_date"),
-             {"session_id": F.col("session_id").cast("string"),
-              "event_id": F.col("event_id").cast("string")}, cols, keys),
+             {"session_id": F.col("session_id")}, cols, keys),
         _tag(attempts, "attempt", F.to_date("attempt_time"),
              {"topic_key": F.col("topic_key").cast("double")}, cols, keys),
         _tag(state, "state", F.to_date("valid_from"),
@@ -196,30 +196,27 @@ def learner_overview(interactions: DataFrame, attempts: DataFrame, state: DataFr
               "mistakes": F.col("repeated_mistake_count").cast("double")}, cols, keys),
         _tag(validations, "validation", F.to_date("validation_time"),
              {"reliability": F.col("reliability_score")}, cols, keys),
-        _tag(feedback.filter(F.col("feedback_stage") == "general_check_in"), "check_in",
-             F.to_date("feedback_time"),
-             {"motivation": F.col("motivation_score").cast("double"),
-              "stress": F.col("stress_score").cast("double"),
-              "understanding": F.col("perceived_understanding_score").cast("double")}, cols, keys),
+        _tag(feedback, "report", F.to_date("feedback_time"),
+             {"motivation": F.when(checked_in, F.col("motivation_score")),
+              "stress": F.when(checked_in, F.col("stress_score")),
+              "understanding": F.when(checked_in, F.col("perceived_understanding_score"))}, cols, keys),
     ]
     src = F.col("_src")
     out = reduce(DataFrame.unionByName, parts).filter(F.col("date").isNotNull()).groupBy("user_key", "date").agg(
-        F.count_if(src == "event").alias("_events"),
+        F.count_if(src == "event").alias("total_learning_events"),
+        F.count_if(src != "attempt").alias("_days"),
         F.count_distinct(F.when(src == "event", F.col("session_id"))).alias("total_sessions"),
-        F.count_distinct(F.when(src == "event", F.col("event_id"))).alias("total_learning_events"),
         F.count_distinct(F.when(src == "attempt", F.col("topic_key"))).alias("topics_practiced"),
-        F.count_distinct(F.when((src == "state") & (F.col("mastery") < WEAK_MASTERY_BELOW),
-                                F.col("topic_key"))).alias("weak_topics_count"),
-        F.count_distinct(F.when((src == "state") & (F.col("risk") >= AT_RISK_FROM),
-                                F.col("topic_key"))).alias("at_risk_topics_count"),
+        F.count_if((src == "state") & (F.col("mastery") < WEAK_MASTERY_BELOW)).alias("weak_topics_count"),
+        F.count_if((src == "state") & (F.col("risk") >= AT_RISK_FROM)).alias("at_risk_topics_count"),
         F.coalesce(F.sum(F.when(src == "state", F.col("mistakes"))), F.lit(0.0))
         .cast("int").alias("repeated_mistakes_count"),
         _mean_if(src == "state", F.col("mastery")).alias("avg_mastery_score"),
         _mean_if(src == "validation", F.col("reliability")).alias("avg_reliability_score"),
-        _mean_if(src == "check_in", F.col("motivation")).alias("avg_motivation_score"),
-        _mean_if(src == "check_in", F.col("stress")).alias("avg_stress_score"),
-        _mean_if(src == "check_in", F.col("understanding")).alias("avg_self_reported_understanding"))
-    return out.filter(F.col("_events") > 0).select(
+        F.avg("motivation").alias("avg_motivation_score"),
+        F.avg("stress").alias("avg_stress_score"),
+        F.avg("understanding").alias("avg_self_reported_understanding"))
+    return out.filter(F.col("_days") > 0).select(
         "user_key", "date", *[F.col(c).cast("int").alias(c) for c in [
             "total_sessions", "total_learning_events", "topics_practiced", "weak_topics_count",
             "repeated_mistakes_count"]],
@@ -276,13 +273,14 @@ def concept_weakness(attempts: DataFrame, feedback: DataFrame, state: DataFrame)
 
 
 def learning_progress(attempts: DataFrame, feedback: DataFrame, state: DataFrame) -> DataFrame:
+    """Per learner and day: mastery, score, attempts, successes, hints, and confusion in any report."""
     cols = ["mastery", "score", "correct", "hinted", "confused"]
     keys = ["user_key"]
     parts = [
         _tag(attempts, "attempt", F.to_date("attempt_time"),
              {"score": F.col("score"), "correct": (F.col("is_correct") == F.lit(True)).cast("double"),
               "hinted": (F.col("hints_used") > 0).cast("double")}, cols, keys),
-        _tag(feedback.filter(F.col("feedback_stage") == "after_practice"), "post",
+        _tag(feedback.filter(F.col("still_confused").isNotNull()), "report",
              F.to_date("feedback_time"), {"confused": F.col("still_confused").cast("double")}, cols, keys),
         _tag(state, "state", F.to_date("valid_from"), {"mastery": F.col("mastery_score")}, cols, keys),
     ]
@@ -296,5 +294,13 @@ def learning_progress(attempts: DataFrame, feedback: DataFrame, state: DataFrame
         .cast("int").alias("successful_attempts"),
         ratio(F.count_if((src == "attempt") & (F.col("hinted") == 1.0)),
               F.count_if(src == "attempt")).alias("hint_usage_rate"),
-        _mean_if(src == "post", F.col("confused")).alias("still_confused_rate"))
+        _mean_if(src == "report", F.col("confused")).alias("still_confused_rate"))
     return g
+
+
+def mart_days(stored: dict[str, DataFrame]) -> DataFrame:
+    """Rows and learners that each mart has for each day."""
+    days = [df.groupBy(F.lit(name).alias("mart"), "date").agg(
+        F.count("*").alias("mart_rows"), F.count_distinct("user_key").alias("learners"))
+        for name, df in stored.items()]
+    return reduce(DataFrame.unionByName, days)

@@ -97,9 +97,13 @@ as_of AS (
 past_gaps AS (
   SELECT a.user_key, a.topic_key, a.session_id, avg(i.illusion_gap_score) AS illusion_gap_score
   FROM anchors a LEFT JOIN (
-      SELECT i.*, b.anchor_time AS began FROM illusion i JOIN anchors b
-        ON b.user_key = i.user_key AND b.topic_key = i.topic_key AND b.session_id IS NOT DISTINCT FROM i.session_id) i
-    ON i.user_key = a.user_key AND i.topic_key = a.topic_key AND i.began < a.anchor_time
+      SELECT i.*, greatest(b.answered, r.reported) AS known FROM illusion i
+      JOIN (SELECT user_key, topic_key, session_id, max(event_time) AS answered FROM fact_attempt
+            GROUP BY 1, 2, 3 HAVING count(event_time) = count(*)) b USING (user_key, topic_key, session_id)
+      JOIN (SELECT user_key, session_id, max(feedback_time) AS reported FROM fact_feedback
+            WHERE feedback_stage IN ('before_practice', 'after_practice')
+            GROUP BY 1, 2 HAVING count(feedback_time) = count(*)) r USING (user_key, session_id)) i
+    ON i.user_key = a.user_key AND i.topic_key = a.topic_key AND i.known < a.anchor_time
    AND (i.session_id IS NULL OR a.session_id IS NULL OR i.session_id <> a.session_id)
   GROUP BY 1, 2, 3)
 SELECT a.user_key, a.topic_key, a.session_id, a.anchor_time,

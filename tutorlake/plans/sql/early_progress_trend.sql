@@ -47,7 +47,7 @@ WITH {{landed}},
 a AS (SELECT user_key, CAST(timezone('UTC', event_time) AS DATE) AS date, avg(score) AS s, count(*) AS n
       FROM fact_attempt GROUP BY 1, 2),
 p AS (SELECT user_key, CAST(timezone('UTC', feedback_time) AS DATE) AS date FROM fact_feedback
-      WHERE feedback_stage = 'after_practice' GROUP BY 1, 2),
+      WHERE still_confused IS NOT NULL GROUP BY 1, 2),
 {{m}},
 {{days}},
 progress AS (

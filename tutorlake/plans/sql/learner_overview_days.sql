@@ -1,4 +1,4 @@
--- Per learner key and UTC day with events: sessions, events, practised, weak and
+-- Per learner key and UTC day with events, reports, validations or a concept state: sessions, events, practised, weak and
 -- at-risk topics, mistakes, mean mastery and reliability, and check-in moods.
 WITH {{landed}},
 {{ai}},
@@ -64,13 +64,16 @@ v AS (SELECT user_key, CAST(timezone('UTC', validation_time) AS DATE) AS date, a
       FROM fact_validation GROUP BY 1, 2),
 k AS (SELECT user_key, CAST(timezone('UTC', feedback_time) AS DATE) AS date, avg(motivation_score) AS motivation,
              avg(stress_score) AS stress, avg(perceived_understanding_score) AS understanding
-      FROM fact_feedback WHERE feedback_stage = 'general_check_in' GROUP BY 1, 2)
-SELECT e.user_key, e.date, CAST(e.sessions AS INTEGER) AS total_sessions,
-       CAST(e.events AS INTEGER) AS total_learning_events, CAST(coalesce(t.topics, 0) AS INTEGER) AS topics_practiced,
+      FROM fact_feedback WHERE feedback_stage = 'general_check_in' GROUP BY 1, 2),
+d AS (SELECT user_key, date FROM e UNION SELECT user_key, date FROM s UNION SELECT user_key, date FROM v UNION
+      SELECT user_key, CAST(timezone('UTC', feedback_time) AS DATE) FROM fact_feedback)
+SELECT d.user_key, d.date, CAST(coalesce(e.sessions, 0) AS INTEGER) AS total_sessions,
+       CAST(coalesce(e.events, 0) AS INTEGER) AS total_learning_events, CAST(coalesce(t.topics, 0) AS INTEGER) AS topics_practiced,
        CAST(coalesce(s.weak, 0) AS INTEGER) AS weak_topics_count,
        CAST(coalesce(s.mistakes, 0) AS INTEGER) AS repeated_mistakes_count,
        s.mastery AS avg_mastery_score, CAST(coalesce(s.risky, 0) AS INTEGER) AS at_risk_topics_count,
        v.reliability AS avg_reliability_score, k.motivation AS avg_motivation_score,
        k.stress AS avg_stress_score, k.understanding AS avg_self_reported_understanding
-FROM e LEFT JOIN t USING (user_key, date) LEFT JOIN s USING (user_key, date) LEFT JOIN v USING (user_key, date)
+FROM d LEFT JOIN e USING (user_key, date) LEFT JOIN t USING (user_key, date) LEFT JOIN s USING (user_key, date) LEFT JOIN v USING (user_key, date)
        LEFT JOIN k USING (user_key, date)
+WHERE d.date IS NOT NULL

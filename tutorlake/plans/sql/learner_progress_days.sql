@@ -1,4 +1,4 @@
--- Per learner key and UTC day with attempts, after-practice reports or a concept
+-- Per learner key and UTC day with attempts, reports of confusion or a concept
 -- state: mean mastery and score, attempts, successes, hint usage and confusion rate.
 WITH {{landed}},
 {{ai}},
@@ -49,7 +49,7 @@ a AS (SELECT user_key, CAST(timezone('UTC', event_time) AS DATE) AS date, avg(sc
       FROM fact_attempt GROUP BY 1, 2),
 p AS (SELECT user_key, CAST(timezone('UTC', feedback_time) AS DATE) AS date,
              avg(CAST(still_confused AS DOUBLE)) AS confused
-      FROM fact_feedback WHERE feedback_stage = 'after_practice' GROUP BY 1, 2),
+      FROM fact_feedback WHERE still_confused IS NOT NULL GROUP BY 1, 2),
 {{m}},
 {{days}}
 SELECT d.user_key, d.date, m.mastery AS avg_mastery_score,
