@@ -110,6 +110,13 @@ def test_repeated_passages_go(docs):
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found.collect()} == expected
 
 
+def test_a_repeated_row_does_not_repeat_itself(spark):
+    text = " ".join(f"word{i}" for i in range(50))
+    rows = [(1, text), (1, text), (2, f"{text} end"), (2, f"{text} end")]
+    found = substrings.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted((r.doc_id, r.n_removed, r.text) for r in found.collect()) == [(1, 0, text)] * 2 + [(2, 50, "end")] * 2
+
+
 def test_benchmark_passages_are_found_whole(spark, docs):
     known = texts(docs)
     items = [(1, " ".join(WORD.findall(lowered(known[3]))[5:40])), (2, "not in any text at all"), (3, None), (4, ""),

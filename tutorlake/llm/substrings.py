@@ -224,9 +224,11 @@ def repeats(docs: DataFrame, size: int = 20) -> DataFrame:
                 .groupBy("unit").applyInArrow(_spans(before, after), SPANS)
                 .dropDuplicates(["owner", "digest"]))
 
-    hits = exchanged(docs.where("owner is not null"), blocks_and_windows, 5, False, _anchored, half - 1, 1)
-    near = docs.join(hits, ["owner", "digest"], "left").withColumn("text", F.expr("if(begins is null, null, text)"))
-    return exchanged(near.withColumn("owner", F.coalesce("owner", F.lit(0))), near_hits, 8, True, _repeated, 0, size)
+    texts = docs.where("owner is not null").select("owner", "digest", "text")
+    hits = exchanged(texts, blocks_and_windows, 5, False, _anchored, half - 1, 1)
+    # A repeated row is one text: taken twice, it would seem to start earlier than itself.
+    near = texts.dropDuplicates(["owner", "digest"]).join(hits, ["owner", "digest"])
+    return exchanged(near, near_hits, 8, True, _repeated, 0, size)
 
 
 def without_repeats(docs: DataFrame, size: int = 20, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -240,7 +242,8 @@ def without_repeats(docs: DataFrame, size: int = 20, key: str = "doc_id", text:
     ``n_words``, ``n_removed`` (long), ``begins`` and ``ends`` (removed
     passages, in words; null if there are none) are put in or replaced.  A null
     text has no words and becomes empty.  Rows with a null key stay whole and
-    repeat nothing.  Rows that share key and text are treated alike.
+    repeat nothing.  Rows that share key and text count as one text, so they do not
+    repeat each other and all get the same result.
     """
     with_code(docs.sparkSession)
     others = [c for c in docs.columns if c not in (text, "n_words", "n_removed", "begins", "ends")]
