@@ -141,6 +141,13 @@ def test_benchmark_passages_are_found_whole(spark, docs):
     assert sum(bool(of) for _, _, of in expected.values()) >= 2
 
 
+def test_benchmark_passages_are_found_in_texts_without_an_id(spark):
+    item = " ".join(f"word{i}" for i in range(12))
+    docs = spark.createDataFrame([(None, f"so {item}"), (None, "nothing"), (1, item)], "doc_id long, text string")
+    got = decontamination.contamination(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.n_words, r.n_hit, *r["items"]) for r in got} == {(None, 13, 12, 7), (None, 1, 0), (1, 12, 12, 7)}
+
+
 def test_licences_and_what_they_hide(spark, docs):
     rows = [(1, "Released under the MIT License"), (2, "the general public license, version 3"), (3, "cc by, CC BY-SA 4.0"),
             (4, "a limit on mittens"), (5, None)]

@@ -47,6 +47,13 @@ def _agreeing(reach: int, positions: list[int]) -> Column:
     return count
 
 
+def _of_same_text(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on key and digest; texts without a key are matched too."""
+    right = right.withColumnsRenamed({"key": "_key", "digest": "_digest"})
+    same = F.col("key").eqNullSafe(F.col("_key")) & (F.col("digest") == F.col("_digest"))
+    return left.join(right, same, how).drop("_key", "_digest")
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, key: str = "doc_id", text: str = "text",
                   item: str = "item_id", item_text: str = "text") -> DataFrame:
     """What each text shares with the items: (key, digest, n_words, n_hit, items).
@@ -81,7 +88,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, key: st
              .agg(F.collect_set(F.when(F.col("is_known"), F.col("fingerprint"))).alias("shared")))
     found = kept(found)
 
-    hits = (own.join(found.where("size(shared) > 0").select("key", "digest", "shared"), ["key", "digest"])
+    hits = (_of_same_text(own, found.where("size(shared) > 0").select("key", "digest", "shared"))
             .select("key", "digest", "shared", words(F.col("text")).alias("words"))
             .withColumn("hashes", _gram_hashes(k)))
     places = F.filter(F.sequence(F.lit(0), F.size("hashes") - 1),
@@ -99,7 +106,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, key: st
              .groupBy("key", "digest").agg(F.count("*").alias("n_hit")))
     shared = hits.groupBy("key", "digest").agg(F.collect_set("item").alias("items"))
     none = F.array().cast(shared.schema["items"].dataType)
-    return (found.drop("shared").join(n_hit.join(shared, ["key", "digest"]), ["key", "digest"], "left")
+    return (_of_same_text(found.drop("shared"), _of_same_text(n_hit, shared), "left")
             .select(F.col("key").alias(key), "digest", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
                     F.coalesce("items", none).alias("items")))
 
