@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tutorlake.llm import decontamination, pieces, quality, simhash, substrings
 from tutorlake.session import checkpoint_dir
 
 
+def text_id(digest: Column) -> Column:
+    """What tells a text from others: its id and digest, as one value in which missing ids are equal and come last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest.alias("digest"))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~quality.held_out())
@@ -18,9 +23,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    later = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti")
+    """One row of each group of near duplicates, that with the smallest id; one without an id if none has any."""
+    named = docs.withColumn("text_id", text_id(F.xxhash64("text")))
+    first = simhash.near_duplicates(named, key="text_id").where("text_id = component_id").select("text_id")
+    return named.dropDuplicates(["text_id"]).join(first, "text_id", "left_semi").select(*docs.columns)
 
 
 def fresh_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +43,8 @@ def fresh_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
     found = decontamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+    found = found.where("n_hit > 0").select(text_id(F.col("digest")).alias("text_id"))
+    return docs.withColumn("text_id", text_id(F.xxhash64("text"))).join(found, "text_id", "left_anti").select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
