@@ -1,5 +1,6 @@
 """Operators on texts against plain versions that look at everything."""
 
+import itertools
 import random
 import re
 
@@ -8,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tutorlake.llm import decontamination, licenses, pieces, simhash, substrings, token_counts
+from tutorlake.llm import decontamination, license_rules, licenses, pieces, simhash, substrings, token_counts
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -160,6 +161,37 @@ def test_licences_and_what_they_hide(spark, docs):
     assert labels[306] == {"apache-2.0", "reserved"} and not labels[0]
 
 
+def wordings(pattern):
+    """Every text that a pattern of groups, choices and optional parts matches, with one sign for each class."""
+    def texts(parts):
+        return ["".join(x) for x in itertools.product(*map(one, parts))]
+
+    def one(part):
+        match str(part[0]), part[1]:
+            case "LITERAL", sign:
+                return [chr(sign)]
+            case "IN", [first, *_]:
+                return one(first) if str(first[0]) == "LITERAL" else ["1"]
+            case "SUBPATTERN", (*_, inner):
+                return texts(inner)
+            case "BRANCH", (_, choices):
+                return [t for c in choices for t in texts(c)]
+            case "MAX_REPEAT", (0, 1, inner):
+                return ["", *texts(inner)]
+        raise ValueError(part)
+
+    return texts(re._parser.parse(pattern))
+
+
+def test_every_wording_of_a_licence_passes_its_gate(spark):
+    missed = [(gate, text) for _, gate, pattern in (*license_rules.NAMES, *license_rules.NOTICES)
+              for text in wordings(pattern) if gate not in text]
+    assert not missed
+    rows = [(1, "Berkeley Software Distribution License"), (2, "Zero Clause BSD License")]
+    got = licenses.licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: [d.label for d in r.detections] for r in got} == {1: ["bsd"], 2: ["0bsd"]}
+
+
 def test_operators_take_empty_tables(spark, docs, model):
     none, items = docs.where("false"), spark.createDataFrame([], "item_id long, text string")
     for found in (pieces.encode(none, model), token_counts.token_counts(none, model), simhash.near_duplicates(none),

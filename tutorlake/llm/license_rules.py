@@ -25,7 +25,8 @@ PHRASES = (("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "
 
 #: Label, gating word, and pattern of the name of each licence.
 NAMES = (
-    ("0bsd", "0bsd", r"0bsd|zero clause bsd"),
+    ("0bsd", "0bsd", r"0bsd"),
+    ("0bsd", "zero clause", r"zero clause bsd"),
     ("afl", "academic", r"academic free(?: [123] \d)?"),
     ("agpl", "affero", r"(?:gnu )?affero general public"),
     ("agpl", "agpl", r"agpl(?:v?3| v?3)?(?: 0)?(?: only| or later)?"),
@@ -42,7 +43,8 @@ NAMES = (
     ("bsd-2-clause", "bsd", r"bsd 2 clause|(?:simplified|two clause|2 clause|freebsd) bsd"),
     ("bsd-3-clause", "bsd", r"bsd 3 clause|(?:new|revised|modified|three clause|3 clause) bsd"),
     ("bsd-4-clause", "bsd", r"bsd 4 clause|(?:original|old|four clause|4 clause) bsd"),
-    ("bsd", "bsd", r"(?:berkeley software distribution|bsd)(?: style)?"),
+    ("bsd", "berkeley", r"berkeley software distribution(?: style)?"),
+    ("bsd", "bsd", r"bsd(?: style)?"),
     ("bsl-1.0", "boost", r"boost(?: software)?(?: 1 0)?"),
     ("busl", "business", r"business source(?: 1 1)?"),
     ("bzip2", "bzip2", r"bzip2(?: and libbzip2)?"),
