@@ -118,6 +118,27 @@ def test_a_repeated_row_does_not_repeat_itself(spark):
     assert sorted((r.doc_id, r.n_removed, r.text) for r in found.collect()) == [(1, 0, text)] * 2 + [(2, 50, "end")] * 2
 
 
+def test_a_very_common_window_fills_no_bucket(spark, monkeypatch):
+    def small(chosen):
+        def run(hashes, *rest):
+            assert len(hashes) < 1000
+            return chosen(hashes, *rest)
+        return run
+
+    for name in ("_anchored", "_repeated"):
+        monkeypatch.setattr(substrings, name, small(getattr(substrings, name)))
+    docs = spark.createDataFrame([(i, "same " * 1000) for i in range(40)], "doc_id long, text string")
+    found = substrings.without_repeats(docs).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {i: 1000 if i else 999 for i in range(40)}
+
+
+def test_equal_windows_of_a_unit_are_answered_together(docs):
+    """Whether texts share a unit or not, the same passages go."""
+    together, apart = ({(r.doc_id, r.n_removed, r.text) for r in substrings.without_repeats(d).collect()}
+                       for d in (docs.coalesce(1), docs.repartition(40)))
+    assert together == apart
+
+
 def test_benchmark_passages_are_found_whole(spark, docs):
     known = texts(docs)
     items = [(1, " ".join(WORD.findall(lowered(known[3]))[5:40])), (2, "not in any text at all"), (3, None), (4, ""),

@@ -8,9 +8,12 @@ Hits are extended to all windows of the full size around them; those that also
 start earlier are repeats, and overlapping repeats join into maximal passages.
 
 Windows travel as packed arrays: a task cuts its texts into windows, deals
-their hashes into buckets, and each bucket, of bounded size, is sorted as one
-array.  A window's occurrences are counted or ordered there, never paired, so
-a passage in very many texts costs no more than its words.
+their hashes into buckets, and each bucket is sorted as one array.  A window's
+occurrences are counted or ordered there, never paired, so a passage in very
+many texts costs no more than its words.  Of equal windows within a unit of
+about a million words only the earliest is dealt; the unit keeps the others'
+places to itself.  So a very common window puts no more than one entry of each
+unit into its bucket.
 """
 
 from __future__ import annotations
@@ -73,12 +76,53 @@ def _row(schema: str, *rows: tuple) -> pa.RecordBatch:
                                       [name for name, _ in fields])
 
 
+class Again(NamedTuple):
+    """Equal windows among those of a unit, by place.
+
+    ``sure`` are repeats whatever other units hold, ``led`` if their ``leaders`` are.
+    """
+
+    sure: np.ndarray
+    led: np.ndarray
+    leaders: np.ndarray
+
+
+def _one_of_equal(windows: Windows, owners: np.ndarray, ordered: bool) -> tuple[Windows, Again]:
+    """The earliest of all equal windows, and what is known of the others.
+
+    If not ``ordered``, the lowest bit of a hash marks blocks; the earliest
+    window gets it if any of its equals has it.
+    """
+    buckets, hashes, places, texts = windows
+    full = (hashes if ordered else hashes >> np.uint64(1)) * np.uint64(buckets.max(initial=0) + 1) + buckets.astype(np.uint64)
+    order = np.argsort(full)
+    same = full[order][1:] == full[order][:-1]
+    of = order[(np.append(False, same) | np.append(same, False))[:len(order)]]
+    if not len(of):
+        return windows, Again(*[np.zeros(0, np.int64)] * 3)
+    of = of[np.lexsort((places[of], owners[texts[of]], full[of]))]
+    first = np.append(True, full[of][1:] != full[of][:-1])
+    run = np.cumsum(first) - 1
+    sure = ~first
+    if not ordered:
+        has_block = np.bincount(run, hashes[of] & np.uint64(1)) > 0
+        hashes = hashes.copy()
+        hashes[of[first]] |= has_block.astype(np.uint64)
+        sure = has_block[run]
+    led = ~first & ~sure
+    dealt = np.ones(len(hashes), bool)
+    dealt[of[~first]] = False
+    return (Windows(buckets[dealt], hashes[dealt], places[dealt], texts[dealt]),
+            Again(places[of[sure]], places[of[led]], places[of[first][run[led]]]))
+
+
 def _deal(cut: Callable[[pa.RecordBatch, int, np.ndarray, np.ndarray], tuple[Windows, np.ndarray]],
           width: int, ordered: bool):
     """Deal the windows that ``cut`` takes from texts into buckets, by units of about a million words.
 
-    A row has the windows of one unit and bucket.  One more row of each unit
-    tells which text its words belong to; it has a bucket of its own.
+    A row has the windows of one unit and bucket.  More rows of each unit tell
+    which text its words belong to and where windows occur again within it;
+    they have a bucket of their own.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,8 +132,15 @@ def _deal(cut: Callable[[pa.RecordBatch, int, np.ndarray, np.ndarray], tuple[Win
 
         def unit() -> Iterator[pa.RecordBatch]:
             owners, digests, begins = map(np.concatenate, zip(*texts))
-            yield _row(DEALT, (-1 - task - number, task + number, digests.tobytes(), _packed(begins), _packed(owners)))
-            bucket, hashes, places, of = map(np.concatenate, zip(*found))
+            windows, again = _one_of_equal(Windows(*map(np.concatenate, zip(*found))), owners, ordered)
+            own = -1 - task - number, task + number
+            yield _row(DEALT, (*own, digests.tobytes(), _packed(begins), _packed(owners)))
+            if len(again.sure):
+                yield _row(DEALT, (*own, None, _packed(np.sort(again.sure)), None))
+            if len(again.led):
+                by_place = np.argsort(again.led)
+                yield _row(DEALT, (*own, _packed(again.leaders[by_place]), _packed(again.led[by_place]), None))
+            bucket, hashes, places, of = windows
             order = np.argsort(bucket.astype(np.uint16) if bucket.max(initial=0) < 1 << 16 else bucket, kind="stable")
             hashes, places, of = hashes[order], places[order], owners[of[order]]
             for b, lo, hi in _runs(bucket[order]):
@@ -143,12 +194,16 @@ def _spans(before: int, after: int):
     """Join the places of each text, each from ``before`` words earlier to ``after`` words later."""
 
     def run(table: pa.Table) -> pa.Table:
-        places, of = [np.zeros(0, np.int64)], None
+        places, led, of = [np.zeros(0, np.int64)], None, None
         for r in table.to_pylist():
-            if r["owners"] is None:
+            if r["owners"] is None and r["hashes"] is None:
                 places.append(_unpacked(r["places"]))
+            elif r["owners"] is None:
+                led = _unpacked(r["places"]), _unpacked(r["hashes"])
             else:
                 of = _unpacked(r["owners"]), np.frombuffer(r["hashes"], np.int64), _unpacked(r["places"])
+        if led is not None:
+            places.append(led[0][np.isin(led[1], np.concatenate(places))])
         owners, digests, first = of
         at = np.sort(np.concatenate(places))
         text = np.searchsorted(first, at, "right") - 1
