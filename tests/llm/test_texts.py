@@ -170,6 +170,19 @@ def test_benchmark_passages_are_found_in_texts_without_an_id(spark):
     assert {(r.doc_id, r.n_words, r.n_hit, *r["items"]) for r in got} == {(None, 13, 12, 7), (None, 1, 0), (1, 12, 12, 7)}
 
 
+def test_a_large_benchmark_is_not_broadcast(spark, docs, tmp_path, capfd):
+    """Its file is small, as its words repeat, but not the table of its chosen places."""
+    items = spark.range(600).select(F.col("id").alias("item_id"), F.array_join(
+        F.transform(F.sequence(F.lit(1), F.lit(1500)), lambda i: F.concat(F.lit("w"), F.pmod(F.xxhash64("id", i), F.lit(90)))),
+        " ").alias("text"))
+    items.write.parquet(f"{tmp_path}/items")
+    found = decontamination.contamination(docs, spark.read.parquet(f"{tmp_path}/items"))
+    found.explain()
+    plan = capfd.readouterr().out
+    assert "item_near" in plan and "BroadcastExchange" not in plan
+    assert found.agg(F.sum("n_hit")).first()[0] == 0
+
+
 def test_licences_and_what_they_hide(spark, docs):
     rows = [(1, "Released under the MIT License"), (2, "the general public license, version 3"), (3, "cc by, CC BY-SA 4.0"),
             (4, "a limit on mittens"), (5, None)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tutorlake.llm.cluster import kept
 from tutorlake.llm.words import words
-from tutorlake.operators.sizing import broadcast_if_small
+from tutorlake.operators.sizing import BROADCAST_LIMIT_BYTES
 
 LONGEST_GRAM = 5
 
@@ -77,7 +77,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, key: st
         "item", F.get("hashes", F.col("at")).alias("fingerprint"), _around(F.col("at"), reach, k).alias("item_near"),
         F.least(F.size("words"), F.lit(size)).alias("needed"))
     known = kept(known)
-    marks = broadcast_if_small(known.select("fingerprint", F.lit(True).alias("is_known")).distinct())
+    # Counted, as Spark's estimate starts from compressed files and misses the rows that explode adds.
+    row_bytes = F.octet_length(F.array_join("item_near", "")) + 16 * (2 * reach + k) + 64
+    is_small = (known.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+    known = known.hint("broadcast" if is_small else "merge")
+    marks = known.select("fingerprint", F.lit(True).alias("is_known")).distinct().hint("broadcast" if is_small else "merge")
 
     own = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
     cut = own.select("key", "digest", words(F.col("text")).alias("words"))
@@ -96,7 +100,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, key: st
     hits = (hits.select("key", "digest", "words", "hashes", F.explode(places).alias("at"))
             .select("key", "digest", "at", F.get("hashes", F.col("at")).alias("fingerprint"),
                     _around(F.col("at"), reach, k).alias("near"))
-            .join(broadcast_if_small(known), "fingerprint")
+            .join(known, "fingerprint")
             .withColumn("left", _agreeing(reach, list(range(reach - 1, -1, -1))))
             .withColumn("right", _agreeing(reach, list(range(reach + k, 2 * reach + k))))
             .where(F.col("left") + F.col("right") + k >= F.col("needed"))
