@@ -118,6 +118,15 @@ def test_a_repeated_row_does_not_repeat_itself(spark):
     assert sorted((r.doc_id, r.n_removed, r.text) for r in found.collect()) == [(1, 0, text)] * 2 + [(2, 50, "end")] * 2
 
 
+def test_keys_may_be_texts(spark):
+    text = " ".join(f"word{i}" for i in range(50))
+    rows = [("b", f"{text} end"), ("a", text), (None, text), ("é", f"start {text}")]
+    found = substrings.without_repeats(spark.createDataFrame(rows, "doc_id string, text string"))
+    assert found.columns == ["doc_id", "text", "n_words", "n_removed", "begins", "ends"]
+    assert {r.doc_id: (r.n_removed, r.text) for r in found.collect()} == {
+        "a": (0, text), "b": (50, "end"), "é": (50, "start"), None: (0, text)}
+
+
 def test_a_very_common_window_fills_no_bucket(spark, monkeypatch):
     def small(chosen):
         def run(hashes, *rest):

@@ -6,7 +6,9 @@ import shutil
 import tempfile
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tutorlake.session import checkpoint_dir
 
@@ -37,3 +39,20 @@ def kept(df: DataFrame, *keys: str) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return (df.repartition(*keys) if keys else df).checkpoint()
+
+
+def numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` with their ``place`` in the whole order, from 0; nulls come first, equal rows in any order.
+
+    Sorted ranges are kept as they lie, so that a row's place follows from its
+    place in the range and the sizes of the earlier ranges, one number each.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by = [F.col(c).asc_nulls_first() for c in order]
+    lined = kept(rows.repartitionByRange(parts, *by).sortWithinPartitions(*by)).select(
+        "*", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("line"))
+    sizes = dict(map(tuple, lined.groupBy("range").agg(F.count("*")).collect()))
+    # The line number has the range's own number above its lowest 33 bits.
+    shifts = [sum(sizes.get(r, 0) for r in range(n)) - (n << 33) for n in range(max(sizes, default=0) + 1)]
+    place = F.col("line") + F.get(F.lit(np.array(shifts, np.int64)), "range")
+    return lined.withColumn("place", place).drop("range", "line")

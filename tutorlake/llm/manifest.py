@@ -13,11 +13,10 @@ join the runs only at the end, eight to a run.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tutorlake.llm.cluster import kept
+from tutorlake.llm.cluster import kept, numbered
 
 RUN_BITS = 3
 RUN = 1 << RUN_BITS
@@ -42,22 +41,6 @@ def siblings(proof: Column) -> Column:
     return F.array_join(F.transform(proof, lambda run: F.concat(run["before"], run["after"])), "")
 
 
-def _numbered(rows: DataFrame, *order: str) -> DataFrame:
-    """``rows`` with their place ``g`` in the whole order, from 0; equal rows come in any order.
-
-    Sorted ranges are kept as they lie, so that a row's place follows from its
-    place in the range and the sizes of the earlier ranges, one number each.
-    """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by = [F.col(c).asc_nulls_first() for c in order]
-    lined = kept(rows.repartitionByRange(parts, *by).sortWithinPartitions(*by)).select(
-        "*", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("line"))
-    sizes = dict(map(tuple, lined.groupBy("range").agg(F.count("*")).collect()))
-    # The line number has the range's own number above its lowest 33 bits.
-    shifts = [sum(sizes.get(r, 0) for r in range(n)) - (n << 33) for n in range(max(sizes, default=0) + 1)]
-    return lined.withColumn("g", F.col("line") + F.get(F.lit(np.array(shifts, np.int64)), "range")).drop("range", "line")
-
-
 def _above(level: Column, many: bool) -> Column:
     """Where the run lies that holds a node of columns part, at and n; null above the root."""
     next_up = F.struct(F.col("part").alias("part"), (level + 1).alias("level"),
@@ -116,12 +99,12 @@ def with_proofs(rows: DataFrame, leaf: str = "leaf", group: str = "lang", order:
     """
     own = F.struct(*(c for c in rows.columns if c not in ("subroot", "root", "proof"))).alias("row")
     leaves = kept(rows.select(own, F.col(group).alias("name"), F.col(order).alias("order"), F.col(leaf).alias("digest")))
-    lined = _numbered(leaves, "name", "order", "digest")
-    groups = _numbered(lined.groupBy("name").agg(F.min("g").alias("first"), F.count("*").alias("n")), "name").select(
-        F.col("name").alias("of"), "first", "n", F.col("g").alias("part"))
+    lined = numbered(leaves, "name", "order", "digest")
+    groups = numbered(lined.groupBy("name").agg(F.min("place").alias("first"), F.count("*").alias("n")), "name").select(
+        F.col("name").alias("of"), "first", "n", F.col("place").alias("part"))
     largest, count = (x or 0 for x in groups.agg(F.max("n"), F.count("*")).first())
     nodes = kept(lined.join(groups, lined.name.eqNullSafe(groups.of)).select(
-        "row", "part", (F.col("g") - F.col("first")).alias("at"), "n", "digest"))
+        "row", "part", (F.col("place") - F.col("first")).alias("at"), "n", "digest"))
     levels, subroots = _tree(nodes, largest, count > 1)
     over, root = _tree(subroots.select(F.lit(TOP).cast("long").alias("part"), F.col("part").alias("at"),
                                        F.lit(count).alias("n"), "digest"), count, False)

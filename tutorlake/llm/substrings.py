@@ -26,9 +26,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tutorlake.llm.arrays import WORD_BASES, chunks, hashed_words, whole_windows, window_hashes
-from tutorlake.llm.cluster import with_code
+from tutorlake.llm.cluster import numbered, with_code
 from tutorlake.operators.sizing import estimated_bytes
 
 UNIT_WORDS = 1_000_000
@@ -148,6 +149,8 @@ def _deal(cut: Callable[[pa.RecordBatch, int, np.ndarray, np.ndarray], tuple[Win
                                    _packed(of[lo:hi]) if ordered else None))
 
         for batch in batches:
+            if "begins" in batch.schema.names:
+                batch = batch.filter(batch["begins"].is_valid())
             owner = batch["owner"].to_numpy(zero_copy_only=False)
             digest = batch["digest"].to_numpy(zero_copy_only=False)
             for lo, data, at in chunks(batch["text"]):
@@ -281,8 +284,10 @@ def repeats(docs: DataFrame, size: int = 20) -> DataFrame:
 
     texts = docs.where("owner is not null").select("owner", "digest", "text")
     hits = exchanged(texts, blocks_and_windows, 5, False, _anchored, half - 1, 1)
-    # A repeated row is one text: taken twice, it would seem to start earlier than itself.
-    near = texts.dropDuplicates(["owner", "digest"]).join(hits, ["owner", "digest"])
+    # Texts are dealt with all their columns and rows, as a caller does who joins the result to them:
+    # then Spark moves them once for both joins.  A repeated row is one text: taken twice, it would
+    # seem to start earlier than itself.
+    near = docs.join(hits, ["owner", "digest"], "left").dropDuplicates(["owner", "digest"])
     return exchanged(near, near_hits, 8, True, _repeated, 0, size)
 
 
@@ -297,14 +302,19 @@ def without_repeats(docs: DataFrame, size: int = 20, key: str = "doc_id", text:
     ``n_words``, ``n_removed`` (long), ``begins`` and ``ends`` (removed
     passages, in words; null if there are none) are put in or replaced.  A null
     text has no words and becomes empty.  Rows with a null key stay whole and
-    repeat nothing.  Rows that share key and text count as one text, so they do not
+    repeat nothing.  Keys that are no whole numbers count in Spark's order.  Rows that share key and text count as one text, so they do not
     repeat each other and all get the same result.
     """
     with_code(docs.sparkSession)
     others = [c for c in docs.columns if c not in (text, "n_words", "n_removed", "begins", "ends")]
     named = {c: f"_{i}" for i, c in enumerate(others)}
-    own = docs.select(F.col(key).cast("long").alias("owner"), F.xxhash64(text).alias("digest"),
+    own = docs.select(F.col(key).alias("owner"), F.xxhash64(text).alias("digest"),
                       F.col(text).alias("text"), *(F.col(c).alias(n) for c, n in named.items()))
+    if isinstance(own.schema["owner"].dataType, IntegralType):
+        own = own.withColumn("owner", F.col("owner").cast("long"))
+    else:
+        places = numbered(own.select("owner").where("owner is not null").distinct(), "owner")
+        own = own.join(places, "owner", "left").drop("owner").withColumnRenamed("place", "owner")
     spans = repeats(own, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
