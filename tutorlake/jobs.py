@@ -351,6 +351,11 @@ def question_item_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.item_analysis(s.question_bank(), s.practice_attempts())
 
 
+def persistent_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions that a learner keeps getting wrong, with the wrong option they stick to."""
+    return evidence.persistent_mistakes(tables(_lake(spark, data_dir)).practice_attempts())
+
+
 def question_content_hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content hashes shared by different questions, with their ids."""
     return evidence.content_hash_collisions(tables(_lake(spark, data_dir)).question_bank())
@@ -428,6 +433,11 @@ def learner_concept_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers(_lake(spark, data_dir)).concept_state()
 
 
+def concept_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each learner's concept states developed: a version per day with new evidence."""
+    return layers(_lake(spark, data_dir)).concept_state_history()
+
+
 def gold_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold checks over fifteen tables plus SCD2; any failure blocks."""
     lake = _lake(spark, data_dir)

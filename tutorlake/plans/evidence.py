@@ -188,3 +188,26 @@ def item_analysis(questions: DataFrame, attempts: DataFrame) -> DataFrame:
     return (questions.select("question_id", "question_version", "difficulty_level")
             .join(found, ["question_id", "question_version"], "left")
             .withColumn("attempts", F.coalesce("attempts", none)).withColumn("learners", F.coalesce("learners", none)))
+
+
+def persistent_mistakes(attempts: DataFrame) -> DataFrame:
+    """Questions that a learner got wrong at least twice, and the wrong option chosen most often.
+
+    Attempts are folded by option first, so no learner's attempts meet in one task.
+    """
+    key = ["user_id", "question_id", "question_version"]
+    wrong = ~F.col("is_correct")
+    latest = F.max(F.struct("attempt_number", "is_correct")).alias("latest")
+    options = (attempts.where("user_id is not null and is_correct is not null").groupBy(*key, "selected_option_letter").agg(
+        F.count("*").alias("n"), F.count_if(wrong).alias("n_wrong"), latest,
+        F.max(F.when(wrong, F.col("attempt_time"))).alias("last_wrong_time")))
+    # The most frequent wrong option; the smallest of several.
+    favourite = F.min(F.when(F.col("n_wrong") > 0, F.struct(
+        (-F.col("n_wrong")).alias("less"), F.col("selected_option_letter").alias("option")))).alias("favourite")
+    return (options.groupBy(*key).agg(
+        F.sum("n").alias("attempts"), F.sum("n_wrong").alias("wrong_attempts"), favourite,
+        F.max("last_wrong_time").alias("last_wrong_time"), F.max("latest").alias("latest"))
+        .where("wrong_attempts >= 2").select(
+            *key, "attempts", "wrong_attempts", F.col("favourite.option").alias("favourite_wrong_option"),
+            (-F.col("favourite.less")).alias("favourite_count"), "last_wrong_time",
+            F.col("latest.is_correct").alias("overcome")))

@@ -7,7 +7,7 @@ over time (see ``operators.temporal``), so no range join is planned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tutorlake.functions.columns import epoch_micros, hash_key, ratio
@@ -114,18 +114,18 @@ def past_illusion(anchor_df: DataFrame, illusion_df: DataFrame, known: DataFrame
     return out.select(*ANCHOR_KEY, ratio(F.col("s"), F.col("n")).alias("past_illusion_gap_avg"))
 
 
-def state_as_of(anchor_df: DataFrame, state: DataFrame) -> DataFrame:
-    """Repeated mistakes of the concept-state version valid at t (0 if none):
-    valid_from < t <= valid_to (or open), latest valid_from, then highest version."""
-    s = state.select("user_key", "topic_key", "valid_from", "valid_to", "state_version",
-                     "repeated_mistake_count")
-    j = anchor_df.select(*ANCHOR_KEY, "anchor_time").join(s, on=["user_key", "topic_key"], how="left")
-    inside = (F.col("valid_from") < F.col("anchor_time")) & (
-        F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("anchor_time")))
-    j = j.withColumn("_m", F.when(inside, F.col("repeated_mistake_count")))
-    best = j.groupBy(*ANCHOR_KEY).agg(F.max_by("_m", F.when(inside, F.struct("valid_from", "state_version")))
-                                      .alias("_m"))
-    return best.select(*ANCHOR_KEY, F.coalesce("_m", F.lit(0)).cast("int").alias("repeated_mistake_count"))
+def state_as_of(anchor_df: DataFrame, history: DataFrame) -> DataFrame:
+    """Repeated mistakes of the concept-state version that was valid before t (0 if none).
+
+    A version adds its step over the one before it, so the steps before t add up to the newest version's count.
+    """
+    versions = Window.partitionBy("user_key", "topic_key").orderBy("state_version")
+    count = F.col("repeated_mistake_count")
+    steps = history.select("user_key", "topic_key", "valid_from", (
+        count - F.coalesce(F.lag(count).over(versions), F.lit(0))).alias("step"))
+    out = prefix_sums(steps, _queries(anchor_df), ["user_key", "topic_key"], epoch_micros("valid_from"),
+                      {"s": F.col("step")}, "_qid")
+    return out.select(*ANCHOR_KEY, F.round("s").cast("int").alias("repeated_mistake_count"))
 
 
 def labels(anchor_df: DataFrame) -> DataFrame:

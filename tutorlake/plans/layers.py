@@ -133,6 +133,10 @@ class Layers:
         return self._t("gold/fact_learner_concept_state", lambda: marts.concept_state(
             self.ledger(), self.dim_learner(), self.dim_topic()))
 
+    def concept_state_history(self) -> DataFrame:
+        return self._t("gold/learner_concept_state_history", lambda: marts.concept_state_history(
+            self.ledger(), self.dim_learner(), self.dim_topic()))
+
     # -- marts and features ---------------------------------------------------
     def illusion(self) -> DataFrame:
         return self._t("gold/agg_illusion_of_learning", lambda: marts.illusion(
@@ -176,13 +180,13 @@ class Layers:
 
     def ml_features(self) -> DataFrame:
         def build() -> DataFrame:
-            self.lake.prefetch(self.fact_feedback, self.fact_validation, self.concept_state)
+            self.lake.prefetch(self.fact_feedback, self.fact_validation, self.concept_state_history)
             self.lake.prefetch(self.trailing, self.prior_confidence, self.past_outcomes,
                                self.past_validations, self.illusion)
             a = self.anchors()
             base = features.assemble(a, [
                 self.trailing(), self.prior_confidence(), self.past_outcomes(),
-                self.past_validations(), features.state_as_of(a, self.concept_state()),
+                self.past_validations(), features.state_as_of(a, self.concept_state_history()),
                 features.past_illusion(a, self.illusion(), features.gap_known(
                     self.fact_attempt(), self.fact_feedback()))])
             filled = {

@@ -18,6 +18,18 @@ def _mean_if(cond: Column, value: Column) -> Column:
     return F.avg(F.when(cond, value))
 
 
+def _scores(rows: DataFrame) -> DataFrame:
+    """Scores from the means of practice (p), understanding (u), confidence (c), difficulty (d) and confusion (x)."""
+    mastery = F.round(weighted_mean([(F.col("p"), 0.5), (F.col("u"), 0.3), (F.col("c"), 0.2)]), 4)
+    difficulty = F.round(weighted_mean([(1 - F.col("p"), 0.5), (F.col("d"), 0.3),
+                                        (F.col("x"), 0.2)]), 4)
+    return (rows.withColumn("mastery_score", mastery)
+              .withColumn("difficulty_score", difficulty)
+              .withColumn("confidence_score", F.round("c", 4))
+              .withColumn("struggle_risk_score", F.round(weighted_mean(
+                  [(F.col("difficulty_score"), 0.6), (1 - F.col("mastery_score"), 0.4)]), 4)))
+
+
 def concept_state(ledger: DataFrame, dim: DataFrame, topics: DataFrame) -> DataFrame:
     """Mastery, difficulty, confidence and struggle risk per (learner, node)."""
     e = ledger
@@ -34,14 +46,7 @@ def concept_state(ledger: DataFrame, dim: DataFrame, topics: DataFrame) -> DataF
         F.max("evidence_time").alias("last_evidence_time"),
         F.max_by(F.when(practice, F.col("score")),
                  F.when(practice, F.struct("evidence_time", "evidence_id"))).alias("last_practice_score"))
-    mastery = F.round(weighted_mean([(F.col("p"), 0.5), (F.col("u"), 0.3), (F.col("c"), 0.2)]), 4)
-    difficulty = F.round(weighted_mean([(1 - F.col("p"), 0.5), (F.col("d"), 0.3),
-                                        (F.col("x"), 0.2)]), 4)
-    scored = (agg.withColumn("mastery_score", mastery)
-              .withColumn("difficulty_score", difficulty)
-              .withColumn("confidence_score", F.round("c", 4))
-              .withColumn("struggle_risk_score", F.round(weighted_mean(
-                  [(F.col("difficulty_score"), 0.6), (1 - F.col("mastery_score"), 0.4)]), 4)))
+    scored = _scores(agg)
     learners = dim.filter("is_current").select("user_id", "user_key")
     keys = topics.select("taxonomy_id", "topic_key")
     return (scored.join(learners, on="user_id", how="inner").join(keys, on="taxonomy_id", how="inner")
@@ -57,6 +62,35 @@ def concept_state(ledger: DataFrame, dim: DataFrame, topics: DataFrame) -> DataF
                     "user_id", "taxonomy_id"))
 
 
+def concept_state_history(ledger: DataFrame, dim: DataFrame, topics: DataFrame) -> DataFrame:
+    """Concept states as they developed: a version for each day with new evidence, scored from all evidence until then.
+
+    Evidence is folded by day first, so the running totals of a learner and
+    node see one row for each of its days.  Evidence without a time is left out.
+    """
+    practice = F.col("evidence_type") == "practice_attempt"
+    values = {"p": F.when(practice, F.col("score")), "u": F.col("perceived_understanding_score"), "c": F.col("confidence_score"),
+              "d": F.col("difficulty_score"), "x": F.col("still_confused").cast("double")}
+    node = ["user_id", "taxonomy_id"]
+    days = (ledger.where("evidence_time is not null").groupBy(*node, F.to_date("evidence_time").alias("day")).agg(
+        *(f(v).alias(f"{kind}_{n}") for n, v in values.items() for kind, f in (("sum", F.sum), ("n", F.count))),
+        F.count_if(practice & (F.col("is_correct") == F.lit(False))).alias("wrong"), F.count("*").alias("evidence"),
+        F.max("evidence_time").alias("valid_from")))
+    by_day = Window.partitionBy(*node).orderBy("day")
+    until = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    tenths = {"u": 10.0, "c": 10.0, "d": 10.0}
+    versions = _scores(days.select(
+        *node, "valid_from", F.lead("valid_from").over(by_day).alias("valid_to"), F.row_number().over(by_day).alias("state_version"),
+        *(ratio(F.sum(f"sum_{n}").over(until), F.sum(f"n_{n}").over(until)).alias(n) for n in values),
+        F.sum("wrong").over(until).alias("wrong"), F.sum("evidence").over(until).alias("evidence_count"))
+        .withColumns({n: F.col(n) / most for n, most in tenths.items()}))
+    return (versions.join(dim.where("is_current").select("user_id", "user_key"), "user_id")
+            .join(topics.select("taxonomy_id", "topic_key"), "taxonomy_id")
+            .select("user_key", "topic_key", "state_version", "mastery_score", "difficulty_score", "confidence_score",
+                    "struggle_risk_score", F.greatest(F.col("wrong") - 1, F.lit(0)).alias("repeated_mistake_count"),
+                    "evidence_count", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")))
+
+
 def illusion(attempts: DataFrame, feedback: DataFrame) -> DataFrame:
     """Confidence before practice against the score then achieved, per topic."""
     practice = ["user_key", "session_id", "practice_id"]
@@ -132,6 +166,17 @@ def daily_practice_progress(attempts: DataFrame, post: DataFrame) -> DataFrame:
                       "still_confused_rate")
 
 
+def topic_practice(attempts: DataFrame, recent_days: int = 7) -> DataFrame:
+    """Attempts per learner and subtopic: counts, mean score, first and last time, and the newest days' mean score."""
+    keys = ["user_id", "taxonomy_id"]
+    last = attempts.where("user_id is not null").groupBy(*keys).agg(F.max("attempt_time").alias("last_attempt_time"))
+    recent = F.col("attempt_time") >= F.col("last_attempt_time") - F.expr(f"INTERVAL {recent_days} DAYS")
+    return attempts.join(last, keys).groupBy(*keys).agg(
+        F.count("*").alias("attempts"), F.count_if("streamed").alias("streamed_attempts"), F.avg("score").alias("avg_score"),
+        F.min("attempt_time").alias("first_attempt_time"), F.max("attempt_time").alias("last_attempt_time"),
+        _mean_if(recent, F.col("score")).alias("recent_avg_score"))
+
+
 def weakness_from_practice(practice_ev: DataFrame) -> DataFrame:
     rows = practice_ev.filter(F.col("evidence_time").isNotNull()).withColumn(
         "date", F.to_date("evidence_time"))

@@ -88,15 +88,14 @@ def learning_events(landed: DataFrame, types: tuple[str, ...] = KEPT_EVENT_TYPES
         F.when(F.col("payload_valid"), "processed").otherwise("failed").alias("processing_status"))
 
 
-def practice_attempts(landed: DataFrame, questions: DataFrame) -> DataFrame:
-    """One graded row per answer of each valid practice submission."""
-    practice = kept_events(landed).filter((F.col("_norm_type") == PRACTICE) & F.col("payload_valid"))
+def graded_answers(practice: DataFrame, questions: DataFrame, *kept: str) -> DataFrame:
+    """One graded row per answer of valid practice submissions, at place ``_pos`` of its list."""
     answers = practice.select(
-        "event_id", "user_id", "session_id", "event_time",
+        "event_id", "user_id", "session_id", "event_time", *kept,
         field("practice_id").alias("practice_id"),
         F.posexplode(field("answers")).alias("_pos", "_a"))
     answers = answers.select(
-        "event_id", "user_id", "session_id", "event_time", "practice_id", "_pos",
+        "event_id", "user_id", "session_id", "event_time", *kept, "practice_id", "_pos",
         F.col("_a.question_id").alias("question_id"),
         F.col("_a.question_version").alias("question_version"),
         F.col("_a.selected_option_letter").alias("selected_option_letter"),
@@ -106,16 +105,22 @@ def practice_attempts(landed: DataFrame, questions: DataFrame) -> DataFrame:
                          F.lit(True).alias("_known"))
     graded = answers.join(q, on=["question_id", "question_version"], how="left")
     is_correct = F.when(F.col("_known"), F.col("selected_option_letter") == F.col("correct_option_letter"))
+    return graded.withColumn("is_correct", is_correct).withColumn(
+        "score", F.when(F.col("is_correct"), 1.0).otherwise(0.0)).drop("correct_option_letter", "_known")
+
+
+def practice_attempts(landed: DataFrame, questions: DataFrame) -> DataFrame:
+    """One graded row per answer of each valid practice submission."""
+    practice = kept_events(landed).filter((F.col("_norm_type") == PRACTICE) & F.col("payload_valid"))
     # Numbered per (learner, question) by event time (NULL first), event id, answer
     # position; range-partitioned, so a hot learner-question pair is split.
-    numbered = dense_index(graded.withColumn("is_correct", is_correct),
+    numbered = dense_index(graded_answers(practice, questions),
                            ["event_time", "event_id", "_pos"], "attempt_number",
                            group_cols=["user_id", "question_id"])
     return numbered.select(
         hash_key("event_id", "question_id", "attempt_number").alias("attempt_id"),
         "event_id", "user_id", "session_id", "practice_id", "question_id", "question_version",
-        F.col("event_time").alias("attempt_time"), "selected_option_letter", "is_correct",
-        F.when(F.col("is_correct"), 1.0).otherwise(0.0).alias("score"),
+        F.col("event_time").alias("attempt_time"), "selected_option_letter", "is_correct", "score",
         "hints_used", "attempt_duration_seconds", "attempt_number")
 
 

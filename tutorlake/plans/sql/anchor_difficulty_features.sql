@@ -41,7 +41,7 @@ WITH {{landed}},
 {{best_ref}},
 {{bridge}},
 {{ledger}},
-{{agg}},
+{{agg_by_day}},
 {{state_scores}},
 {{state}},
 {{ai_all}},
