@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tutorlake.operators.quality import with_verdict
-from tutorlake.plans import bronze, evidence, features, gold, lateness, marts, model, reports, taxonomy
+from tutorlake.plans import bronze, evidence, features, gold, lateness, marts, model, reports, run_log, taxonomy
 from tutorlake.plans.bronze import FEEDS
 from tutorlake.plans.lake import Lake, lake_for
 from tutorlake.plans.layers import layers
@@ -22,6 +22,7 @@ from tutorlake.plans.quality_suites import gold_suite, silver_suite
 from tutorlake.plans.silver import tables
 from tutorlake.sources.feeds import feed_path
 from tutorlake.streaming import events as stream
+from tutorlake.streaming import shared
 
 DEFAULT_CUTOFF = datetime(2025, 12, 1, tzinfo=timezone.utc)
 
@@ -92,13 +93,22 @@ def stream_append_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed events split by the 48-hour rule: accepted ones to Bronze, the rest to a late table."""
+    """Streamed events split by the 48-hour rule: accepted ones to Bronze, the rest to a late table.
+
+    Accepted events also merge into the event table that all sources share.
+    """
     lake = _lake(spark, data_dir)
     accepted, late = "bronze/stream_split_events", "bronze/stream_late_events"
+    split = stream.split_batch(lake.store, accepted, late)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        split(batch, batch_id)
+        on_time = stream.late_split(stream.first_copies(batch)).where(F.col("lateness_status") == lateness.ACCEPTED)
+        shared.merge(lake.store, shared.chosen_messages(batch).join(on_time.select("event_id"), "event_id", "left_semi"))
 
     def run() -> bool:
         stream.drain(_records(lake),
-                     stream.split_batch(lake.store, accepted, late),
+                     sink,
                      lake.store.path("_streams/late_split"), "late_split")
         return True
     lake.value("stream:split", run)
@@ -116,13 +126,13 @@ def _rule_result_columns(df: DataFrame) -> DataFrame:
 
 
 def bronze_event_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thirteen Bronze rules of the landed event table, with failing-row counts."""
-    return _rule_result_columns(bronze.rule_results(_lake(spark, data_dir), "learning_events"))
+    """The thirteen Bronze rules of the landed event table, with failing-row counts; the results are logged."""
+    return _rule_result_columns(run_log.results(_lake(spark, data_dir), "learning_events"))
 
 
 def bronze_feedback_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty Bronze rules of the landed feedback table, with failing-row counts."""
-    return _rule_result_columns(bronze.rule_results(_lake(spark, data_dir), "learning_feedback"))
+    """The twenty Bronze rules of the landed feedback table, with failing-row counts; the results are logged."""
+    return _rule_result_columns(run_log.results(_lake(spark, data_dir), "learning_feedback"))
 
 
 def bronze_quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +158,7 @@ def _bronze_suite(lake: Lake) -> DataFrame:
     parts, copies = [], []
     for feed in FEEDS:
         copies.append(bronze.quarantined(lake, feed).select(F.lit(feed).alias("table_name"), "failed_rule"))
-        parts.append(bronze.rule_results(lake, feed).withColumn("table_name", F.lit(feed)))
+        parts.append(run_log.results(lake, feed).withColumnRenamed("source_table", "table_name"))
     results = with_verdict(reduce(DataFrame.unionByName, parts), reduce(DataFrame.unionByName, copies))
     action = (F.when(F.col("status") == "PASS", "no_action")
               .otherwise("quarantine_audit_copy"))

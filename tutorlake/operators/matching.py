@@ -44,6 +44,11 @@ def containment_hits(needles: DataFrame, texts: DataFrame, fields: list[str]) ->
               .join(common, "piece", "left").groupBy("needle")
               .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "piece")).alias("rarest"))
               .where("rarest.n > 0").select("needle", "rarest.piece"))
-    found = F.filter(F.array(*(F.when(F.contains(f, F.col("needle")), F.lit(f)) for f in fields)), F.isnotnull)
-    return (rarest.join(by_piece, "piece").join(texts, "text_id")
-            .select("needle", "text_id", F.explode(found).alias("field")))
+    def hits(name: str) -> Column:
+        found = F.filter("needles", lambda n: F.contains(F.col(name), n))
+        return F.transform(found, lambda n: F.struct(n.alias("needle"), F.lit(name).alias("field")))
+
+    # The likely needles of a text are tested on it in one row, so its fields move once.
+    likely = rarest.join(by_piece, "piece").groupBy("text_id").agg(F.collect_list("needle").alias("needles"))
+    return (texts.join(likely, "text_id").select("text_id", F.inline(F.flatten(F.array(*map(hits, fields)))))
+            .select("needle", "text_id", "field"))

@@ -18,6 +18,7 @@ from tutorlake.schemas import FEED_BUSINESS_TIME, FEED_KEYS, RAW_FEEDS
 
 FEEDS = list(RAW_FEEDS)
 FAIL, WARNING = "FAIL", "WARNING"
+LEARNER_FEEDS = ("learning_events", "learning_feedback")
 
 # Allowed values of the Bronze rules.
 EVENT_TYPES = ["ai_learning_interaction", "practice_submitted"]
@@ -52,7 +53,7 @@ def _common_rules(feed: str, business_time: str) -> list[Rule]:
         Rule("payload_not_blank", FAIL, is_blank("raw_payload"), "payload is NULL or blank"),
         Rule("payload_parses", FAIL, ~is_blank("raw_payload") & ~F.col("payload_valid"),
              "payload is not a valid JSON body"),
-        Rule(f"{'_'.join(key) if len(key) == 1 else 'key'}_unique", FAIL, F.col("_repeated"),
+        Rule(f"{key[0] if feed in LEARNER_FEEDS else 'key'}_unique", FAIL, F.col("_repeated"),
              "key delivered more than once"),
         Rule(f"ingestion_not_before_{_business_word(business_time)}", FAIL,
              F.col("ingestion_time") < F.col(business_time), "ingested before it happened"),
@@ -60,9 +61,12 @@ def _common_rules(feed: str, business_time: str) -> list[Rule]:
 
 
 def _business_word(column: str) -> str:
-    return {"event_time": "event", "feedback_time": "feedback",
-            "profile_updated_at": "update", "created_at": "creation",
-            "import_time": "import"}[column]
+    return {"event_time": "event", "feedback_time": "feedback"}.get(column, "business")
+
+
+def _required(name: str, severity: str, good: Column, description: str) -> Rule:
+    """A rule that a row keeps only if ``good`` is known to hold: NULLs and invalid bodies fail."""
+    return Rule(name, severity, ~F.coalesce(good, F.lit(False)), description)
 
 
 def _not_null(columns: list[str]) -> list[Rule]:
@@ -78,29 +82,20 @@ def bronze_rules(feed: str) -> list[Rule]:
         rules += _not_null(["question_id", "question_version", "source_system", "created_at",
                             "ingestion_time"])
         rules += [
-            Rule("version_positive", FAIL, F.col("question_version") <= 0, "version is not > 0"),
-            Rule("correct_letter_allowed", FAIL,
-                 F.col("payload_valid") & (field("correct_option_letter").isNull()
-                                           | ~field("correct_option_letter").isin(*ANSWER_LETTERS)),
-                 "correct letter is not one of A-D"),
-            Rule("question_text_not_blank", FAIL,
-                 F.col("payload_valid") & is_blank(field("question_text")), "question text blank"),
-            Rule("options_present", FAIL, F.col("payload_valid") & (
-                field("option_a_text").isNull() | field("option_b_text").isNull()
-                | field("option_c_text").isNull() | field("option_d_text").isNull()),
-                "an answer option is missing"),
-            Rule("difficulty_in_range", WARNING, F.col("payload_valid") & (
-                field("difficulty_level").isNull() | ~field("difficulty_level").between(1, 5)),
-                "difficulty is not 1-5"),
+            _required("version_positive", FAIL, F.col("question_version") > 0, "version is not > 0"),
+            _required("letter_allowed", FAIL, field("correct_option_letter").isin(*ANSWER_LETTERS),
+                      "correct letter is not one of A-D"),
+            _required("text_present", FAIL, ~is_blank(field("question_text")), "question text is missing"),
+            _required("options_present", FAIL, reduce(Column.__and__, [
+                field(f"option_{x}_text").isNotNull() for x in "abcd"]), "an answer option is missing"),
+            _required("difficulty_allowed", WARNING, field("difficulty_level").between(1, 5), "difficulty is not 1-5"),
         ]
     elif feed == "reference_materials":
         rules += _not_null(["reference_id", "batch_id", "source_type", "source_name",
                             "file_name", "import_time", "ingestion_time"])
         rules += [
-            Rule("content_not_blank", WARNING,
-                 F.col("payload_valid") & is_blank(field("content_text")), "content is blank"),
-            Rule("title_not_blank", WARNING,
-                 F.col("payload_valid") & is_blank(field("title")), "title is blank"),
+            _required("content_present", WARNING, ~is_blank(field("content_text")), "content is missing"),
+            _required("title_present", WARNING, ~is_blank(field("title")), "title is missing"),
         ]
     elif feed == "learning_feedback":
         rules += _not_null(["feedback_id", "user_id", "session_id", "feedback_stage",
@@ -152,10 +147,14 @@ def rule_results(lake: Lake, feed: str) -> DataFrame:
     return evaluate_rules(rule_input(parsed(lake, feed), feed), bronze_rules(feed))
 
 
+def quarantine_copies(rows: DataFrame, feed: str, detected_at: Column) -> DataFrame:
+    """Copies of the failing rows of ``rule_input``, one for each rule that they fail."""
+    return quarantine_rows(rows, bronze_rules(feed), feed, record_id_expr(FEED_KEYS[feed]), list(RAW_FEEDS[feed].names),
+                           detected_at)
+
+
 def quarantine_candidates(lake: Lake, feed: str, detected_at: Column) -> DataFrame:
-    source = landed(lake, feed)
-    return quarantine_rows(rule_input(parsed(lake, feed), feed), bronze_rules(feed), feed,
-                           record_id_expr(FEED_KEYS[feed]), source.columns, detected_at)
+    return quarantine_copies(rule_input(parsed(lake, feed), feed), feed, detected_at)
 
 
 def quarantined(lake: Lake, feed: str, detected_at: Column | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ concept nodes from validated AI insights."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tutorlake.functions.columns import hash_key, norm, round_decimal, trim_spaces
@@ -18,25 +18,42 @@ VALIDATED_AT, WEAK_MATCH_AT = 0.7, 0.3
 LEVELS = ["domain", "topic", "subtopic", "concept"]
 
 
-def validate_insights(insights: DataFrame, references: DataFrame,
-                      validation_time=None) -> DataFrame:
-    """Best containment match of each insight's concept among the references.
-
-    Matching runs once per distinct needle, not per insight, and finds all
-    occurrences with one automaton pass per needle chunk and reference (see
-    ``operators.matching``), so cost grows with text length, not with
-    needles x references.
-    """
-    needles = (insights.select(F.lower("dynamic_concept_name").alias("needle"))
-               .filter(F.col("needle").isNotNull()).distinct())
+def matched_references(needles: DataFrame, references: DataFrame) -> DataFrame:
+    """(needle, reference_id, _score) of every reference that holds a needle in its title, topic or content."""
     texts = references.select(
         F.col("reference_id").alias("text_id"), F.lower("title").alias("title"),
         F.lower("topic").alias("topic"), F.lower("content_text").alias("content"))
     weights = F.create_map(F.lit("title"), F.lit(TITLE_WEIGHT), F.lit("topic"),
                            F.lit(TOPIC_WEIGHT), F.lit("content"), F.lit(CONTENT_WEIGHT))
     hits = containment_hits(needles, texts, ["title", "topic", "content"])
-    scored = (hits.groupBy("needle", F.col("text_id").alias("reference_id"))
+    return (hits.groupBy("needle", F.col("text_id").alias("reference_id"))
               .agg(F.sum(F.element_at(weights, F.col("field"))).alias("_score")))
+
+
+def match_score() -> Column:
+    return round_decimal(F.col("_score"), 2)
+
+
+def reliability_score(match: Column) -> Column:
+    """Match score and the weight of the reference's ``reliability_level``, in exact decimals."""
+    weight = F.coalesce(
+        F.element_at(F.create_map(*[x for k, v in RELIABILITY_WEIGHTS.items()
+                                    for x in (F.lit(k), F.lit(v))]), F.col("reliability_level")),
+        F.lit(OTHER_RELIABILITY_WEIGHT))
+    return F.round(match.cast("decimal(10,4)") * F.lit(0.7).cast("decimal(10,4)")
+                   + weight.cast("decimal(10,4)") * F.lit(0.3).cast("decimal(10,4)"), 2).cast("double")
+
+
+def validate_insights(insights: DataFrame, references: DataFrame,
+                      validation_time=None) -> DataFrame:
+    """Best containment match of each insight's concept among the references.
+
+    Matching runs once per distinct concept, not per insight (see
+    ``operators.matching``).
+    """
+    needles = (insights.select(F.lower("dynamic_concept_name").alias("needle"))
+               .filter(F.col("needle").isNotNull()).distinct())
+    scored = matched_references(needles, references)
     matched = (scored.groupBy("needle").agg(F.min(F.struct(
         (-F.col("_score")).alias("neg"), F.col("reference_id").alias("reference_id"))).alias("_b"))
         .select("needle", F.col("_b.reference_id").alias("reference_id"),
@@ -48,22 +65,14 @@ def validate_insights(insights: DataFrame, references: DataFrame,
         F.coalesce("_score", F.lit(0.0)).alias("_score"))
         .filter(F.col("reference_id").isNotNull()))
     ref_info = references.select("reference_id", "title", "reliability_level")
-    weight = F.coalesce(
-        F.element_at(F.create_map(*[x for k, v in RELIABILITY_WEIGHTS.items()
-                                    for x in (F.lit(k), F.lit(v))]), F.col("reliability_level")),
-        F.lit(OTHER_RELIABILITY_WEIGHT))
     joined = (insights.withColumn("needle", F.lower("dynamic_concept_name"))
               .join(best, on="needle", how="inner")
               .join(ref_info, on="reference_id", how="left"))
-    m = round_decimal(F.col("_score"), 2)
-    reliability = F.round(m.cast("decimal(10,4)") * F.lit(0.7).cast("decimal(10,4)")
-                          + weight.cast("decimal(10,4)") * F.lit(0.3).cast("decimal(10,4)"), 2
-                          ).cast("double")
     status = (F.when(F.col("semantic_match_score") >= VALIDATED_AT, "validated")
               .when(F.col("semantic_match_score") >= WEAK_MATCH_AT, "weak_match")
               .otherwise("no_reference"))
-    return (joined.withColumn("semantic_match_score", m)
-            .withColumn("reliability_score", reliability)
+    return (joined.withColumn("semantic_match_score", match_score())
+            .withColumn("reliability_score", reliability_score(match_score()))
             .select(
                 hash_key("insight_id", "reference_id").alias("validation_id"), "insight_id",
                 "reference_id", "user_id", "session_id", "dynamic_concept_name",
