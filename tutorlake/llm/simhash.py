@@ -171,14 +171,21 @@ def near_duplicates(docs: DataFrame, size: int = 4, distance: int = 4,
     included.  Every row of ``docs`` gives a row, repeated ones too; rows with
     a null key count as links but never name a group.
     """
-    prints = kept(fingerprints(docs.select(key, text), size, text), "fingerprint")
-    distinct = kept(prints.groupBy("fingerprint").agg(F.min(key).alias("first")), "fingerprint")
+    prints = kept(fingerprints(docs.select(key, text), size, text))
+    distinct = kept(prints.groupBy("fingerprint").agg(F.min(key).alias("first"), F.count("*").alias("rows")), "fingerprint")
     roots = components(near_pairs(distinct.select("fingerprint"), distance))
     linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
     named = linked.groupBy("root").agg(F.min("first").alias("named"))
-    groups = distinct.join(linked.join(named, "root").select("fingerprint", "named"), "fingerprint", "left")
-    return prints.join(groups.select("fingerprint", F.coalesce("named", "first").alias("component_id")),
-                       "fingerprint").select(key, "fingerprint", "component_id")
+    groups = distinct.join(linked.join(named, "root").select("fingerprint", "named"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("named", "first").alias("component_id"), "rows")
+    # A fingerprint with more than its share of the rows is looked up where they lie.  Shares are so
+    # large that there can't be more such fingerprints than four for each partition.
+    share = prints.count() / (4 * int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    groups = kept(groups)
+    frequent = F.broadcast(groups.where(F.col("rows") > share).drop("rows"))
+    return (prints.join(frequent, "fingerprint").unionByName(
+        prints.join(frequent, "fingerprint", "left_anti").join(groups.where(F.col("rows") <= share).drop("rows"), "fingerprint"))
+        .select(key, "fingerprint", "component_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

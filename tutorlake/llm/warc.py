@@ -76,8 +76,9 @@ def damaged_records(original: DataFrame, copy: DataFrame) -> DataFrame:
         if differing is not None:
             a, b = (x.join(differing, (x["archive"].eqNullSafe(differing.above)) & (
                 F.floor(x["node"] / CHILDREN) == differing.parent), "left_semi") for x in (a, b))
-        differing = (_matched(a, b, "node").where(~F.col("ours").eqNullSafe(F.col("theirs")))
-                     .select(F.col("archive").alias("above"), F.col("node").alias("parent")))
+        # Kept, as both sides of the next level read it: else the plan would double with each level.
+        differing = kept(_matched(a, b, "node").where(~F.col("ours").eqNullSafe(F.col("theirs")))
+                         .select(F.col("archive").alias("above"), F.col("node").alias("parent")))
     suspect = [x.join(differing, x["archive"].eqNullSafe(differing.above)
                       & (F.floor(x["offset"] / LEAF_BYTES) == differing.parent), "left_semi")
                .groupBy("archive", "offset").agg(F.min("record_id").alias(f"{name}_id"),
