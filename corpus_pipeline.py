@@ -24,9 +24,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near duplicates, that with the smallest id; one without an id if none has any."""
-    named = docs.withColumn("text_id", text_id(F.xxhash64("text")))
-    first = simhash.near_duplicates(named, key="text_id").where("text_id = component_id").select("text_id")
-    return named.dropDuplicates(["text_id"]).join(first, "text_id", "left_semi").select(*docs.columns)
+    own = text_id(F.xxhash64("text")).alias("text_id")
+    first = simhash.near_duplicates(docs.select(own, "text"), key="text_id").where("text_id = component_id").select("text_id")
+    rows = docs.select(own, F.struct(*docs.columns).alias("row"))
+    return rows.dropDuplicates(["text_id"]).join(first, "text_id", "left_semi").select("row.*")
 
 
 def fresh_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,17 +35,19 @@ def fresh_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts that repeat nothing keep their white space.
     """
-    found = substrings.without_repeats(docs.withColumn("whole", F.col("text")))
-    text = F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col("whole"))
-    kept = found.where("n_removed = 0 or n_removed < n_words").withColumn("text", text)
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    found = substrings.without_repeats(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")))
+    text = F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col("row.text"))
+    changed = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    return found.where("n_removed = 0 or n_removed < n_words").select(
+        *(changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
     found = decontamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     found = found.where("n_hit > 0").select(text_id(F.col("digest")).alias("text_id"))
-    return docs.withColumn("text_id", text_id(F.xxhash64("text"))).join(found, "text_id", "left_anti").select(*docs.columns)
+    rows = docs.select(text_id(F.xxhash64("text")).alias("text_id"), F.struct(*docs.columns).alias("row"))
+    return rows.join(found, "text_id", "left_anti").select("row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +65,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder, each to the written result of the one before."""
+    """Apply all stages to the documents of a folder, each to the written result of the one before.
+
+    What a stage has written goes as soon as the next one is done; the last result stays.
+    """
     docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4()}"
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{number - 1}")
+            done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(done, True)
     return docs
