@@ -20,6 +20,7 @@ from tutorlake.plans.lake import Lake, lake_for
 from tutorlake.plans.layers import layers
 from tutorlake.plans.quality_suites import gold_suite, silver_suite
 from tutorlake.plans.silver import tables
+from tutorlake.schemas import PREDICTIONS
 from tutorlake.sources.feeds import feed_path
 from tutorlake.streaming import events as stream
 from tutorlake.streaming import shared
@@ -642,14 +643,20 @@ def struggle_training_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.accuracy(train_struggle_model(spark, data_dir))
 
 
-def _prediction_history(lake: Lake) -> DataFrame:
+def _latest_predictions(lake: Lake) -> DataFrame:
+    """From this library's own predictions and the history that came with the feeds."""
     score_struggle_predictions(lake.spark, lake.data_dir)
-    return lake.store.read("ml/prediction_history")
+    lay = layers(lake)
+    history = reports.named_predictions(lake.store.read("ml/prediction_history"), lay.dim_learner(), lay.dim_topic())
+    given = feed_path(lake.data_dir, "prediction_history")
+    if any("/prediction_history.parquet" in path for path in lake.files):
+        history = history.unionByName(lake.spark.read.schema(PREDICTIONS).parquet(given))
+    return reports.latest_predictions(history, lay.dim_learner(), lay.dim_topic())
 
 
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest stored prediction per learner, topic and session."""
-    return reports.latest_predictions(_prediction_history(_lake(spark, data_dir)))
+    return _latest_predictions(_lake(spark, data_dir))
 
 
 # -- reports -------------------------------------------------------------------------------
@@ -658,7 +665,7 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake(spark, data_dir)
     lay = layers(lake)
     return reports.kpis(lay.dim_learner(), lay.fact_interaction(), lay.fact_attempt(),
-                        lay.concept_state(), reports.latest_predictions(_prediction_history(lake)))
+                        lay.concept_state(), _latest_predictions(lake))
 
 
 def weakest_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -682,8 +689,7 @@ def learner_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight anchors at highest predicted risk, with level and main signal."""
     lake = _lake(spark, data_dir)
     lay = layers(lake)
-    return reports.learner_risk(reports.latest_predictions(_prediction_history(lake)),
-                                lay.ml_features())
+    return reports.learner_risk(_latest_predictions(lake).dropna(subset=["user_key", "topic_key"]), lay.ml_features())
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tutorlake.schemas import PREDICTIONS
 from tutorlake.sources.tables import TableStore
 
 TOP_K, TREND_DAYS = 8, 30
@@ -23,14 +24,24 @@ TABLE_GROUPS = {
 }
 
 
-def latest_predictions(history: DataFrame) -> DataFrame:
-    """Newest prediction per anchor: creation time, then model version (both
-    descending, NULL last), then a row hash."""
-    order = Window.partitionBy(*[F.col(k) for k in ANCHOR]).orderBy(
-        F.col("prediction_created_at").desc_nulls_last(), F.col("model_version").desc_nulls_last(),
-        F.sha2(F.to_json(F.struct(*history.columns)), 256))
-    return (history.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") == 1)
-            .drop("_rn"))
+def named_predictions(predictions: DataFrame, dim: DataFrame, topics: DataFrame) -> DataFrame:
+    """Predictions by learner and tree node instead of surrogate keys, which may change as the tree grows."""
+    return (predictions.join(dim.select("user_key", "user_id").distinct(), "user_key")
+            .join(topics.select("topic_key", "taxonomy_id"), "topic_key").select(*PREDICTIONS.names))
+
+
+def latest_predictions(history: DataFrame, dim: DataFrame, topics: DataFrame) -> DataFrame:
+    """The newest stored prediction of each learner, node and session, with today's keys.
+
+    The newest is that with the latest creation time, then model version, then
+    probability; NULLs come last.  Learners and nodes that are gone have no key.
+    """
+    key = ["user_id", "taxonomy_id", "session_id"]
+    rest = ["prediction_created_at", "model_version", "struggle_probability", "prediction", "struggle_label"]
+    newest = history.groupBy(*key).agg(F.max(F.struct(*rest)).alias("newest")).select(*key, "newest.*")
+    return (newest.join(dim.where("is_current").select("user_id", "user_key"), "user_id", "left")
+            .join(topics.select("taxonomy_id", "topic_key"), "taxonomy_id", "left")
+            .select(*ANCHOR, "user_id", "taxonomy_id", *reversed(rest)))
 
 
 def kpis(dim: DataFrame, interactions: DataFrame, attempts: DataFrame, state: DataFrame,

@@ -100,6 +100,11 @@ PAYLOAD_OBJECT_LISTS: dict[str, list[str]] = {
     "learning_feedback": ["topics_feedback"],
 }
 
+# Predictions of earlier model versions, by learner and subtopic node.
+PREDICTIONS = struct(
+    ("user_id", S), ("taxonomy_id", S), ("session_id", S), ("struggle_label", T.DoubleType()), ("prediction", T.DoubleType()),
+    ("struggle_probability", T.DoubleType()), ("model_version", S), ("prediction_created_at", TS))
+
 # Kafka record shape of the learning-events topic.
 STREAM_RECORD = struct(
     ("key", BIN), ("value", BIN), ("topic", S), ("partition", I), ("offset", L),
