@@ -5,7 +5,7 @@ import math
 import duckdb
 
 RAW_TABLES = ["learner_profiles", "question_bank", "reference_materials", "learning_events",
-              "learning_feedback", "stream_messages"]
+              "learning_feedback", "stream_messages", "prediction_history"]
 
 
 def _norm(v):

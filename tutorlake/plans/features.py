@@ -7,7 +7,7 @@ over time (see ``operators.temporal``), so no range join is planned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tutorlake.functions.columns import epoch_micros, hash_key, ratio
@@ -128,10 +128,13 @@ def state_as_of(anchor_df: DataFrame, history: DataFrame) -> DataFrame:
     return out.select(*ANCHOR_KEY, F.round("s").cast("int").alias("repeated_mistake_count"))
 
 
+def struggle_label() -> Column:
+    """1 if the session's mean score is low, else 0."""
+    return F.when(F.col("session_avg_score") <= STRUGGLE_AT_MOST, 1.0).otherwise(0.0)
+
+
 def labels(anchor_df: DataFrame) -> DataFrame:
-    return anchor_df.select(*ANCHOR_KEY, "session_avg_score",
-                            F.when(F.col("session_avg_score") <= STRUGGLE_AT_MOST, 1.0)
-                            .otherwise(0.0).alias("struggle_label"))
+    return anchor_df.select(*ANCHOR_KEY, "session_avg_score", struggle_label().alias("struggle_label"))
 
 
 TRAINING_FEATURES = [
