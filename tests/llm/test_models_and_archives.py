@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tutorlake.llm import quality, search, toxicity, warc
@@ -56,6 +57,23 @@ def test_largest_products_with_ties_and_odd_vectors(spark):
     assert search.top_k(table.where("false"), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("spread", [0.1, 1.0])
+def test_bounds_drop_most_candidates_of_clustered_vectors_and_never_a_result(spread):
+    rnd = np.random.default_rng(8)
+    centres = rnd.normal(size=(50, 64)) @ np.diag(0.8 ** np.arange(64)) @ np.linalg.qr(rnd.normal(size=(64, 64)))[0]
+    vectors = np.floor(1000 * (centres[rnd.integers(50, size=6000)] + rnd.normal(size=(6000, 64)) * spread / 8)).astype(np.int64)
+    ids = np.arange(6000)
+    best = search.Best(ids[:100], vectors[:100], 20, search.Sample(ids[::5], vectors[::5]))
+    hopeful = best.hopeful(ids, vectors)
+    for at in range(0, 6000, 1500):
+        best.meet(ids[at:at + 1500], vectors[at:at + 1500])
+    scores = vectors[:100] @ vectors.T
+    scores[ids[:100], ids[:100]] = -2 ** 60  # a vector is not its own neighbour
+    top = np.lexsort((np.broadcast_to(ids, scores.shape), -scores))[:, :20]
+    assert np.array_equal(best.found[1].reshape(100, 20), top) and np.take_along_axis(hopeful, top, axis=1).all()
+    assert spread == 1.0 or hopeful.mean() < 0.1
+
+
 def test_damaged_records_are_located(spark):
     pages = spark.createDataFrame([(i, f"http://x/{i}", "page " * (i % 50) if i % 9 else None) for i in range(5000)],
                                   "page_id long, url string, html string")
