@@ -179,6 +179,14 @@ def test_benchmark_passages_are_found_in_texts_without_an_id(spark):
     assert {(r.doc_id, r.n_words, r.n_hit, *r["items"]) for r in got} == {(None, 13, 12, 7), (None, 1, 0), (1, 12, 12, 7)}
 
 
+def test_one_repeated_word_is_compared_few_times(spark):
+    """All of its places look alike but for those near the ends."""
+    docs = spark.createDataFrame([(1, "same " * 20000), (2, "same " * 9), (3, "other " + "same " * 10)], "doc_id long, text string")
+    items = spark.createDataFrame([(i, "same " * (2000 + i)) for i in range(50)], "item_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_hit, len(r["items"])) for r in decontamination.contamination(docs, items).collect()}
+    assert got == {1: (20000, 20000, 50), 2: (9, 0, 0), 3: (11, 10, 50)}
+
+
 def test_a_large_benchmark_is_not_broadcast(spark, docs, tmp_path, capfd):
     """Its file is small, as its words repeat, but not the table of its chosen places."""
     items = spark.range(600).select(F.col("id").alias("item_id"), F.array_join(

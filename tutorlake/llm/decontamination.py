@@ -75,13 +75,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, key: st
                       lambda i: F.array_contains("chosen", F.get("hashes", i)))
     known = hashed.select("item", "words", "hashes", F.explode(places).alias("at")).select(
         "item", F.get("hashes", F.col("at")).alias("fingerprint"), _around(F.col("at"), reach, k).alias("item_near"),
-        F.least(F.size("words"), F.lit(size)).alias("needed"))
-    known = kept(known)
+        F.least(F.size("words"), F.lit(size)).alias("needed")).distinct()
+    # Places with equal surroundings are compared once, whichever items they are from.  No word has a space or a dash.
+    around = F.md5(F.concat_ws(" ", F.array_join("item_near", " ", "-"), F.col("needed")))
+    known = kept(known.withColumn("around", around))
     # Counted, as Spark's estimate starts from compressed files and misses the rows that explode adds.
     row_bytes = F.octet_length(F.array_join("item_near", "")) + 16 * (2 * reach + k) + 64
     is_small = (known.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
-    known = known.hint("broadcast" if is_small else "merge")
-    marks = known.select("fingerprint", F.lit(True).alias("is_known")).distinct().hint("broadcast" if is_small else "merge")
+    how = "broadcast" if is_small else "merge"
+    marks = known.select("fingerprint", F.lit(True).alias("is_known")).distinct().hint(how)
+    surroundings = known.drop("item").distinct().hint(how)
+    sources = known.select("around", "item").distinct().hint(how)
 
     own = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
     cut = own.select("key", "digest", words(F.col("text")).alias("words"))
@@ -100,15 +104,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, key: st
     hits = (hits.select("key", "digest", "words", "hashes", F.explode(places).alias("at"))
             .select("key", "digest", "at", F.get("hashes", F.col("at")).alias("fingerprint"),
                     _around(F.col("at"), reach, k).alias("near"))
-            .join(known, "fingerprint")
+            .join(surroundings, "fingerprint")
             .withColumn("left", _agreeing(reach, list(range(reach - 1, -1, -1))))
             .withColumn("right", _agreeing(reach, list(range(reach + k, 2 * reach + k))))
             .where(F.col("left") + F.col("right") + k >= F.col("needed"))
-            .select("key", "digest", "item", (F.col("at") - F.col("left")).alias("begin"),
+            .select("key", "digest", "around", (F.col("at") - F.col("left")).alias("begin"),
                     (F.col("at") + F.col("right") + (k - 1)).alias("end")).distinct())
     n_hit = (hits.select("key", "digest", F.explode(F.sequence("begin", "end")).alias("word")).distinct()
              .groupBy("key", "digest").agg(F.count("*").alias("n_hit")))
-    shared = hits.groupBy("key", "digest").agg(F.collect_set("item").alias("items"))
+    shared = hits.select("key", "digest", "around").distinct().join(sources, "around").groupBy("key", "digest").agg(F.collect_set("item").alias("items"))
     none = F.array().cast(shared.schema["items"].dataType)
     return (_of_same_text(found.drop("shared"), _of_same_text(n_hit, shared), "left")
             .select(F.col("key").alias(key), "digest", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
