@@ -41,6 +41,26 @@ def test_toxicity_of_unseen_texts(spark):
     assert toxicity.toxicity_scores(texts, labels.where("false"), ["toxic"]).agg(F.max("p_toxic")).first()[0] == 0
 
 
+def test_the_chain_tells_what_a_single_classifier_cannot(spark):
+    """Made-up texts: toxic if two words of one pair meet, harmless if words of different pairs do."""
+    rnd, rows = random.Random(5), []
+    for i in range(1200):
+        pair = rnd.choice(["stupid fools", "filthy liars", "stupid liars", "filthy fools", "stupid", "liars", "kind words"])
+        rows.append((i, " ".join([*(rnd.choice("abcdefgh") for _ in range(20)), pair]), int(pair in ("stupid fools", "filthy liars"))))
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    wrong = {}
+    for kinds in (0, 2):
+        scored = toxicity.toxicity_scores(texts, texts.where("doc_id % 3 > 0"), ["toxic"], kinds=kinds)
+        assert [c for c in scored.columns if c.startswith("p_")] == [*(f"p_kind_{i + 1}" for i in range(kinds)), "p_toxic"]
+        wrong[kinds] = scored.where("doc_id % 3 = 0 and (p_toxic >= 0.5) != (toxic = 1)").count()
+    assert wrong[2] == 0 < 40 < wrong[0]
+
+
+def test_kinds_of_few_or_empty_rows():
+    assert toxicity.kinds_of(np.zeros((0, 3)), 4).tolist() == [] and toxicity.kinds_of(np.zeros((2, 3)), 4).tolist() == [0, 0]
+    assert len(set(toxicity.kinds_of(np.eye(3), 3))) == 3
+
+
 def test_largest_products_with_ties_and_odd_vectors(spark):
     random_numbers = np.random.default_rng(2)
     vectors = random_numbers.integers(-9, 9, (500, 10))

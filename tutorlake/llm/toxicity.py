@@ -5,6 +5,11 @@ words and word beginnings a text has, and the probabilities of the categories
 before it.  In training these come from models that did not see the text
 (out-of-fold), so that later classifiers learn how far earlier ones can be
 trusted.
+
+Where texts are only marked as toxic or not, the marked ones are first grouped
+by what they have in common.  These kinds are the first categories of the
+chain: a text is then toxic if it is of some kind, which no single linear
+classifier could tell.
 """
 
 from __future__ import annotations
@@ -25,9 +30,7 @@ TRAINING_TEXTS = 20_000
 FEATURES, FOLDS, STEPS, RIDGE = 256, 3, 8, 1.0
 BEGINNINGS = (5, 6, 7, 8)
 TOXIC = 0.3
-#: Words that tell the kind of an English text marked as toxic: at a person, or of contempt.
-INSULTS = ("idiot", "moron", "stupid", "clown", "loser")
-CONTEMPT = ("trash", "scum", "worthless", "pathetic", "disgusting")
+KINDS, KIND_STEPS = 4, 20
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 LETTERS = np.array([b > 127 or chr(b).isalnum() for b in range(256)], np.uint8)
 
@@ -102,6 +105,20 @@ def fitted(known: np.ndarray, x: np.ndarray, labels: dict[str, np.ndarray]) -> C
     return Chain(known, list(labels), weights)
 
 
+def kinds_of(x: np.ndarray, kinds: int) -> np.ndarray:
+    """The kind of each row, from 0: rows whose features point in like directions, by k-means from starts far apart."""
+    x = x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1)
+    centres = x[[np.argmax(x @ x.sum(axis=0))]] if len(x) else np.zeros((1, x.shape[1]))
+    some = x[x.any(axis=1)]
+    while len(centres) < kinds and len(some):
+        centres = np.vstack([centres, some[np.argmin((some @ centres.T).max(axis=1))]])
+    for _ in range(KIND_STEPS):
+        kind = np.argmax(x @ centres.T, axis=1)
+        sums = np.array([x[kind == k].sum(axis=0) for k in range(len(centres))])
+        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    return kind
+
+
 def telling_features(texts: DataFrame, label: str, text: str = "text") -> np.ndarray:
     """Hashes of the features whose presence tells most about the label (0 or 1), by chi-square."""
 
@@ -130,17 +147,20 @@ def telling_features(texts: DataFrame, label: str, text: str = "text") -> np.nda
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, categories: list[str], key: str = "doc_id",
-                    text: str = "text", training_texts: int = TRAINING_TEXTS) -> DataFrame:
+                    text: str = "text", training_texts: int = TRAINING_TEXTS, kinds: int = 0) -> DataFrame:
     """All columns of ``docs``, and for each category its probability as ``p_<category>`` (double).
 
     ``labels`` has the key and a column for each category (0 or 1), predicted
-    in the order given; the last one decides which features are used.  Rows
+    in the order given; the last one decides which features are used.  If
+    ``kinds`` is given, the texts of the last category are grouped into so many
+    kinds, which come first in the chain, as ``p_kind_1`` and so on.  Rows
     with a null label teach nothing.  At most ``training_texts`` texts are
     learned from.  An empty or null text is scored like any other.  Without
     labels every probability is 0.
     """
     with_code(docs.sparkSession)
-    names = [f"p_{c}" for c in categories]
+    found_kinds = [f"kind_{i + 1}" for i in range(kinds)]
+    names = [f"p_{c}" for c in (*found_kinds, *categories)]
     docs = docs.drop(*names)
     labels = labels.select(key, *(F.col(c).cast("int").alias(f"label_{c}") for c in categories)).dropna()
     texts = kept(labelled(docs, labels, training_texts, key, text))
@@ -158,8 +178,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, categories: list[str], k
     if not found:
         return docs.withColumns({n: F.lit(0.0) for n in names})
     x = np.array([np.unpackbits(np.frombuffer(r["bits"], np.uint8))[:len(known)] for r in found], float)
-    chain = fitted(known, x.reshape(len(found), -1),
-                   {c: np.array([r[f"label_{c}"] for r in found], float) for c in categories})
+    x, marks = x.reshape(len(found), -1), {c: np.array([r[f"label_{c}"] for r in found], float) for c in categories}
+    kind = np.full(len(found), -1)
+    if kinds:
+        marked = marks[categories[-1]] == 1
+        kind[marked] = kinds_of(x[marked], kinds)
+    chain = fitted(known, x, {c: (kind == i).astype(float) for i, c in enumerate(found_kinds)} | marks)
     schema = docs.withColumns({n: F.lit(None).cast("double") for n in names}).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,13 +197,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, categories: list[str], k
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probabilities that a document insults, shows contempt and is toxic at all, and the verdict."""
+    """Probabilities that a document is of each kind of toxic text and that it is toxic at all, and the verdict."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    marked = labelled(docs, labels.dropna(), TRAINING_TEXTS)
-    kinds = {name: (F.col("toxic") == 1) & F.lower("text").rlike("|".join(words))
-             for name, words in (("insult", INSULTS), ("contempt", CONTEMPT))}
-    scored = toxicity_scores(docs, marked.select("doc_id", "toxic", *(k.alias(n) for n, k in kinds.items())),
-                             ["insult", "contempt", "toxic"])
-    return scored.select("doc_id", "p_insult", "p_contempt", "p_toxic",
-                         (F.col("p_toxic") >= TOXIC).alias("toxic"))
+    scored = toxicity_scores(docs, labels, ["toxic"], kinds=KINDS)
+    return scored.drop("text").withColumn("toxic", F.col("p_toxic") >= TOXIC)
