@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from tutorlake.operators import dedup
-from tutorlake.plans import gold, taxonomy
+from tutorlake.plans import evidence, gold, marts, taxonomy
 from tutorlake.sources.tables import TableStore
 
 TIME = datetime(2025, 10, 1)
@@ -64,3 +64,16 @@ def test_attempts_get_their_topic_by_question(spark, no_guesses, tmp_path):
     facts = gold.fact_attempt(attempts, nodes, learners, topics)
     assert sorted((r.attempt_id, r.user_key, r.topic_key) for r in facts.collect()) == [("a0", 7, 3), ("a1", 7, 3), ("a2", 7, None), ("a3", 7, None)]
     assert not joins_by_shuffle(facts)
+
+
+def test_evidence_is_shuffled_by_short_keys(spark, tmp_path):
+    stored = TableStore(spark, str(tmp_path)).overwrite
+    learners = stored("learners", spark.createDataFrame([("u", 7, True)], "user_id string, user_key int, is_current boolean"))
+    topics = stored("topics", spark.createDataFrame([("node", 3)], "taxonomy_id string, topic_key int"))
+    rows = spark.createDataFrame([("e1", "u", "node", TIME, True, 1.0), ("e2", "u", "node", TIME, False, 0.0), ("e3", "x", "node", TIME, True, 1.0)],
+                                 "evidence_id string, user_id string, taxonomy_id string, evidence_time timestamp, is_correct boolean, score double")
+    ledger = evidence.conform(rows.selectExpr("*", "'practice_attempt' as evidence_type"), "practice_attempts", "evidence_id")
+    for states in (marts.concept_state(ledger, learners, topics), marts.concept_state_history(ledger, learners, topics)):
+        assert [(r.user_key, r.topic_key, r.mastery_score, r.evidence_count) for r in states.collect()] == [(7, 3, 0.5, 2)]
+        plan = states._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(user_key" in plan and "hashpartitioning(user_id" not in plan
