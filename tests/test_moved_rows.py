@@ -1,11 +1,13 @@
 """Wide rows stay where they are read: only keys are shuffled, and few matches go to all rows."""
 
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 
-from tutorlake.operators import dedup
-from tutorlake.plans import evidence, gold, marts, taxonomy
+from tutorlake.operators import dedup, keys
+from tutorlake.plans import evidence, features, gold, marts, reports, taxonomy
+from tutorlake.plans.layers import Layers
 from tutorlake.sources.tables import TableStore
 
 TIME = datetime(2025, 10, 1)
@@ -77,3 +79,18 @@ def test_evidence_is_shuffled_by_short_keys(spark, tmp_path):
         assert [(r.user_key, r.topic_key, r.mastery_score, r.evidence_count) for r in states.collect()] == [(7, 3, 0.5, 2)]
         plan = states._jdf.queryExecution().executedPlan().toString()
         assert "hashpartitioning(user_key" in plan and "hashpartitioning(user_id" not in plan
+
+
+def test_scores_need_no_ids_but_those_of_practice(spark, tmp_path):
+    stored = TableStore(spark, str(tmp_path)).overwrite
+    learners = stored("learners", spark.createDataFrame([("u", 7, True)], "user_id string, user_key int, is_current boolean"))
+    topics = stored("topics", spark.createDataFrame([("node", 3)], "taxonomy_id string, topic_key int"))
+    rows = spark.createDataFrame([("e1", "practice_attempt", 0.0, None), ("e2", "practice_attempt", 1.0, None), ("e3", "pre_feedback", None, 8)],
+                                 "evidence_id string, evidence_type string, score double, confidence_score int").selectExpr(
+        "*", "'u' as user_id", "'node' as taxonomy_id", "timestamp'2025-10-01' as evidence_time", "score = 1 as is_correct")
+    ledger = evidence.conform(rows, "any", "evidence_id")
+    values = evidence.values(ledger)
+    assert {r.evidence_id for r in values.collect()} == {"e1", "e2", None}
+    assert not {"source_record_id", "attempt_id", "insight_id", "validation_id", "event_id"} & set(values.columns)
+    for states in (marts.concept_state, marts.concept_state_history):
+        assert states(values, learners, topics).collect() == states(ledger, learners, topics).collect()
