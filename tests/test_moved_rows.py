@@ -94,3 +94,12 @@ def test_scores_need_no_ids_but_those_of_practice(spark, tmp_path):
     assert not {"source_record_id", "attempt_id", "insight_id", "validation_id", "event_id"} & set(values.columns)
     for states in (marts.concept_state, marts.concept_state_history):
         assert states(values, learners, topics).collect() == states(ledger, learners, topics).collect()
+
+
+def test_anchors_are_told_apart_by_their_own_key(spark):
+    attempts = spark.createDataFrame([(1, 2, s, datetime(2025, 10, d), d % 2 == 0, d % 2.0, 0, 9) for s, d in (("a", 1), ("b", 2), (None, 3), (None, 3))],
+                                     "user_key int, topic_key int, session_id string, attempt_time timestamp, is_correct boolean, score double, "
+                                     "hints_used int, attempt_duration_seconds int")
+    found = features.trailing_practice(features.anchors(attempts), attempts)
+    assert {r.session_id: r.avg_score_last_7_days for r in found.collect()} == {"a": None, "b": 1.0, None: 0.5}
+    assert "sha2" not in found._jdf.queryExecution().optimizedPlan().toString()
