@@ -103,3 +103,34 @@ def test_anchors_are_told_apart_by_their_own_key(spark):
     found = features.trailing_practice(features.anchors(attempts), attempts)
     assert {r.session_id: r.avg_score_last_7_days for r in found.collect()} == {"a": None, "b": 1.0, None: 0.5}
     assert "sha2" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_groups_cut_by_a_partition_are_compared(spark):
+    rows = spark.range(400).selectExpr("case when id % 2 = 0 then 'hot' when id % 7 = 0 then null else cast(id as string) end as g", "id")
+    numbered = keys.dense_index(rows, ["id"], "n", partitions=8, group_cols=["g"])
+    places: dict = {}
+    for r in sorted(numbered.collect(), key=lambda r: r.id):
+        places[r.g] = places.get(r.g, 0) + 1
+        assert r.n == places[r.g]
+    cut = keys._cut(keys._ranged(rows, ["g", "id"], 8), ["g"])
+    assert cut.select("g").distinct().count() <= 8
+
+
+def layers_over(**silver) -> tuple[Layers, list[str]]:
+    """Layers over given Silver tables, and the names of the tables that they store."""
+    stored: list[str] = []
+    lay = object.__new__(Layers)
+    lay.silver = SimpleNamespace(**{name: lambda df=df: df for name, df in silver.items()})
+    lay.lake = SimpleNamespace(table=lambda name, build: (stored.append(name), build())[1])
+    return lay, stored
+
+
+def question_bank(spark):
+    return spark.sql("select 'q' as question_id, 1 as question_version, 'D' as domain, 'T' as topic, 'Heaps' as subtopic, "
+                     "timestamp'2025-10-01' as created_at, true as is_active")
+
+
+def test_attempts_are_not_stored_again_with_their_subtopic(spark):
+    attempts = spark.sql("select 'a' as attempt_id, 'q' as question_id, 1 as question_version")
+    lay, stored = layers_over(practice_attempts=attempts, question_bank=question_bank(spark))
+    assert lay.attempt_nodes().count() == 1 and stored == ["silver/question_taxonomy"]
