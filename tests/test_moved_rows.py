@@ -134,3 +134,10 @@ def test_attempts_are_not_stored_again_with_their_subtopic(spark):
     attempts = spark.sql("select 'a' as attempt_id, 'q' as question_id, 1 as question_version")
     lay, stored = layers_over(practice_attempts=attempts, question_bank=question_bank(spark))
     assert lay.attempt_nodes().count() == 1 and stored == ["silver/question_taxonomy"]
+
+
+def test_insights_are_not_stored_again_with_their_class(spark):
+    insights = spark.sql("select 'i' as insight_id, ' heaps' as dynamic_concept_name")
+    lay, stored = layers_over(ai_extracted_insights=insights, question_bank=question_bank(spark))
+    assert [r.action for r in lay.classified_concepts().collect()] == ["use_existing_subtopic"]
+    assert stored == ["silver/question_taxonomy"]
