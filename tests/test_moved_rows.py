@@ -141,3 +141,13 @@ def test_insights_are_not_stored_again_with_their_class(spark):
     lay, stored = layers_over(ai_extracted_insights=insights, question_bank=question_bank(spark))
     assert [r.action for r in lay.classified_concepts().collect()] == ["use_existing_subtopic"]
     assert stored == ["silver/question_taxonomy"]
+
+
+def test_only_features_of_the_highest_risks_are_looked_up(spark, no_guesses):
+    latest = spark.createDataFrame([(n, 1, None if n == 9 else "s", n / 10) for n in range(10)],
+                                   "user_key int, topic_key int, session_id string, struggle_probability double")
+    rows = latest.selectExpr("user_key", "topic_key", "session_id", "user_key / 10D as failure_rate_last_7_days", "0D as still_confused_rate",
+                             "0D as illusion_gap_score", "0 as repeated_mistake_count", "0L as hints_used_last_7_days")
+    found = reports.learner_risk(latest, rows)
+    assert [(r.user_key, r.main_signal) for r in found.orderBy("rank").collect()] == [(n, f"Failure rate 0.{n}0") for n in range(9, 1, -1)]
+    assert not joins_by_shuffle(found)

@@ -102,12 +102,16 @@ def _two_places(c: str):
 
 
 def learner_risk(latest: DataFrame, feature_rows: DataFrame) -> DataFrame:
-    feats = feature_rows.select(*ANCHOR, "failure_rate_last_7_days", "still_confused_rate",
-                                "illusion_gap_score", "repeated_mistake_count",
-                                "hints_used_last_7_days").dropDuplicates(ANCHOR)
+    """The anchors at highest risk are found first, so only their features are looked up."""
     from tutorlake.plans.features import join_on_anchor
-    df = join_on_anchor(latest, feats)
-    df = df.withColumn("learner", F.concat(F.lit("Learner "), F.col("user_key").cast("string")))
+    p = F.col("struggle_probability")
+    order = [p.desc_nulls_last(), F.col("learner").asc(), F.col("topic_key").asc(),
+             F.col("session_id").asc_nulls_first()]
+    highest = latest.withColumn("learner", F.concat(F.lit("Learner "), F.col("user_key").cast("string"))).orderBy(*order).limit(TOP_K)
+    feats = join_on_anchor(feature_rows.select(*ANCHOR, "failure_rate_last_7_days", "still_confused_rate",
+                                               "illusion_gap_score", "repeated_mistake_count", "hints_used_last_7_days"),
+                           F.broadcast(highest.select(*ANCHOR)), "left_semi").dropDuplicates(ANCHOR)
+    top = join_on_anchor(highest, F.broadcast(feats))
     signal = F.coalesce(
         F.when(F.col("failure_rate_last_7_days").isNotNull(),
                F.concat(F.lit("Failure rate "), _two_places("failure_rate_last_7_days"))),
@@ -120,10 +124,6 @@ def learner_risk(latest: DataFrame, feature_rows: DataFrame) -> DataFrame:
         F.when(F.col("hints_used_last_7_days") > 0,
                F.concat(F.lit("Hints used "), F.col("hints_used_last_7_days").cast("string"))),
         F.lit("Model probability"))
-    p = F.col("struggle_probability")
-    order = [p.desc_nulls_last(), F.col("learner").asc(), F.col("topic_key").asc(),
-             F.col("session_id").asc_nulls_first()]
-    top = df.orderBy(*order).limit(TOP_K)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "learner", "user_key", "topic_key", "session_id",
                       F.round(p, 4).alias("struggle_probability"),
