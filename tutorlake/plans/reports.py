@@ -108,6 +108,7 @@ def learner_risk(latest: DataFrame, feature_rows: DataFrame) -> DataFrame:
     order = [p.desc_nulls_last(), F.col("learner").asc(), F.col("topic_key").asc(),
              F.col("session_id").asc_nulls_first()]
     highest = latest.withColumn("learner", F.concat(F.lit("Learner "), F.col("user_key").cast("string"))).orderBy(*order).limit(TOP_K)
+    highest = highest.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     feats = join_on_anchor(feature_rows.select(*ANCHOR, "failure_rate_last_7_days", "still_confused_rate",
                                                "illusion_gap_score", "repeated_mistake_count", "hints_used_last_7_days"),
                            F.broadcast(highest.select(*ANCHOR)), "left_semi").dropDuplicates(ANCHOR)
@@ -124,7 +125,7 @@ def learner_risk(latest: DataFrame, feature_rows: DataFrame) -> DataFrame:
         F.when(F.col("hints_used_last_7_days") > 0,
                F.concat(F.lit("Hints used "), F.col("hints_used_last_7_days").cast("string"))),
         F.lit("Model probability"))
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+    return top.select("rank",
                       "learner", "user_key", "topic_key", "session_id",
                       F.round(p, 4).alias("struggle_probability"),
                       F.when(p >= 0.75, "High").when(p >= 0.5, "Medium").otherwise("Low")
