@@ -151,3 +151,12 @@ def test_only_features_of_the_highest_risks_are_looked_up(spark, no_guesses):
     found = reports.learner_risk(latest, rows)
     assert [(r.user_key, r.main_signal) for r in found.orderBy("rank").collect()] == [(n, f"Failure rate 0.{n}0") for n in range(9, 1, -1)]
     assert not joins_by_shuffle(found)
+
+
+def test_insights_and_their_validations_are_not_stored(spark):
+    at = "timestamp'2025-10-01'"
+    insights = spark.sql(f"select 'i' as insight_id, 'e' as event_id, 'u' as user_id, 's' as session_id, {at} as extracted_at, "
+                         "'heaps' as dynamic_concept_name, 1.0D as extraction_confidence")
+    references = spark.sql("select 'r' as reference_id, 'On heaps' as title, 'Trees' as topic, 'Text' as content_text, 'official' as reliability_level")
+    lay, stored = layers_over(ai_extracted_insights=insights, reference_materials=references)
+    assert [r.reference_id for r in lay.validations().collect()] == ["r"] and stored == ["silver/_best_references"]
