@@ -160,3 +160,17 @@ def test_insights_and_their_validations_are_not_stored(spark):
     references = spark.sql("select 'r' as reference_id, 'On heaps' as title, 'Trees' as topic, 'Text' as content_text, 'official' as reliability_level")
     lay, stored = layers_over(ai_extracted_insights=insights, reference_materials=references)
     assert [r.reference_id for r in lay.validations().collect()] == ["r"] and stored == ["silver/_best_references"]
+
+
+def test_predictions_are_compared_by_short_keys(spark, tmp_path):
+    stored = TableStore(spark, str(tmp_path)).overwrite
+    learners = stored("learners", spark.createDataFrame([("u", 7, True)], "user_id string, user_key int, is_current boolean"))
+    topics = stored("topics", spark.createDataFrame([("node", 3)], "taxonomy_id string, topic_key int"))
+    history = spark.sql("select u as user_id, n as taxonomy_id, 's' as session_id, make_timestamp(2025, 10, d, 0, 0, 0) as prediction_created_at, "
+                        "'m' as model_version, d / 10D as struggle_probability, 0D as prediction, 0D as struggle_label from values "
+                        "('u', 'node', 1), ('u', 'node', 2), ('u', 'gone', 3), ('u', 'lost', 4), ('x', 'node', 5), ('u', null, 6) as t(u, n, d)")
+    latest = reports.latest_predictions(history, learners, topics)
+    assert sorted(((r.user_key, r.topic_key, r.taxonomy_id, r.struggle_probability) for r in latest.collect()), key=str) == sorted([
+        (7, 3, "node", 0.2), (7, None, "gone", 0.3), (7, None, "lost", 0.4), (None, 3, "node", 0.5), (7, None, None, 0.6)], key=str)
+    assert "hashpartitioning(user_id" in (plan := latest._jdf.queryExecution().executedPlan().toString()) and ", taxonomy_id" not in "".join(
+        line for line in plan.splitlines() if "hashpartitioning" in line)

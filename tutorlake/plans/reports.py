@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tutorlake.operators.sizing import broadcast_if_small
 from tutorlake.schemas import PREDICTIONS
 from tutorlake.sources.tables import TableStore
 
@@ -36,11 +37,15 @@ def latest_predictions(history: DataFrame, dim: DataFrame, topics: DataFrame) ->
     The newest is that with the latest creation time, then model version, then
     probability; NULLs come last.  Learners and nodes that are gone have no key.
     """
-    key = ["user_id", "taxonomy_id", "session_id"]
     rest = ["prediction_created_at", "model_version", "struggle_probability", "prediction", "struggle_label"]
-    newest = history.groupBy(*key).agg(F.max(F.struct(*rest)).alias("newest")).select(*key, "newest.*")
-    return (newest.join(dim.where("is_current").select("user_id", "user_key"), "user_id", "left")
-            .join(topics.select("taxonomy_id", "topic_key"), "taxonomy_id", "left")
+    nodes = topics.select("taxonomy_id", "topic_key")
+    # A node's short key stands for its long id while predictions are compared; only nodes that are gone keep the id.
+    keyed = history.join(broadcast_if_small(nodes), "taxonomy_id", "left").withColumn(
+        "gone", F.when(F.col("topic_key").isNull(), F.col("taxonomy_id")))
+    key = ["user_id", "topic_key", "gone", "session_id"]
+    newest = keyed.groupBy(*key).agg(F.max(F.struct(*rest)).alias("newest")).select(*key, "newest.*")
+    return (newest.join(broadcast_if_small(dim.where("is_current").select("user_id", "user_key")), "user_id", "left")
+            .join(broadcast_if_small(nodes), "topic_key", "left").withColumn("taxonomy_id", F.coalesce("taxonomy_id", "gone"))
             .select(*ANCHOR, "user_id", "taxonomy_id", *reversed(rest)))
 
 
