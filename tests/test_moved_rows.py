@@ -153,6 +153,14 @@ def test_only_features_of_the_highest_risks_are_looked_up(spark, no_guesses):
     assert not joins_by_shuffle(found)
 
 
+def test_only_versions_with_new_mistakes_are_summed(spark):
+    anchors = spark.sql("select 1 as user_key, 2 as topic_key, 's' as session_id, timestamp'2025-10-09' as anchor_time")
+    history = spark.sql("select 1 as user_key, 2 as topic_key, make_timestamp(2025, 10, d, 0, 0, 0) as valid_from, n as new_repeated_mistakes "
+                        "from values (1, 0), (2, 1), (3, 0), (4, 2), (9, 5) as t(d, n)")
+    found = features.state_as_of(anchors, history)
+    assert [r.repeated_mistake_count for r in found.collect()] == [3]
+
+
 def test_insights_and_their_validations_are_not_stored(spark):
     at = "timestamp'2025-10-01'"
     insights = spark.sql(f"select 'i' as insight_id, 'e' as event_id, 'u' as user_id, 's' as session_id, {at} as extracted_at, "
