@@ -8,6 +8,7 @@ import pytest
 from tutorlake.operators import dedup, keys
 from tutorlake.plans import evidence, features, gold, marts, reports, taxonomy
 from tutorlake.plans.layers import Layers
+from tutorlake.plans.quality_suites import GoldTable, gold_checks
 from tutorlake.sources.tables import TableStore
 
 TIME = datetime(2025, 10, 1)
@@ -153,6 +154,20 @@ def test_only_features_of_the_highest_risks_are_looked_up(spark, no_guesses):
     assert not joins_by_shuffle(found)
 
 
+def test_days_of_learners_are_counted_without_copying_rows(spark):
+    events = spark.sql("select 1 as user_key, date'2025-10-01' as event_date, s as session_id from values ('a'), ('a'), ('b'), (null) as t(s)")
+    attempts = spark.sql("select 1 as user_key, timestamp'2025-10-01' as attempt_time, k as topic_key from values (2), (2), (3), (null) as t(k)")
+    none = "from range(0)"
+    states = spark.sql("select 1 as user_key, timestamp'2025-10-01' as valid_from, 0.5 as mastery_score, 0.5 as struggle_risk_score, "
+                       f"1 as repeated_mistake_count {none}")
+    validations = spark.sql(f"select 1 as user_key, timestamp'2025-10-01' as validation_time, 0.5 as reliability_score {none}")
+    reports = spark.sql("select 1 as user_key, '' as feedback_stage, timestamp'2025-10-01' as feedback_time, 1 as motivation_score, "
+                        f"1 as stress_score, 1 as perceived_understanding_score {none}")
+    days = marts.learner_overview(events, attempts, states, validations, reports)
+    assert [(r.total_learning_events, r.total_sessions, r.topics_practiced) for r in days.collect()] == [(4, 2, 2)]
+    assert "Expand" not in days._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_only_versions_with_new_mistakes_are_summed(spark):
     anchors = spark.sql("select 1 as user_key, 2 as topic_key, 's' as session_id, timestamp'2025-10-09' as anchor_time")
     history = spark.sql("select 1 as user_key, 2 as topic_key, make_timestamp(2025, 10, d, 0, 0, 0) as valid_from, n as new_repeated_mistakes "
@@ -182,3 +197,10 @@ def test_predictions_are_compared_by_short_keys(spark, tmp_path):
         (7, 3, "node", 0.2), (7, None, "gone", 0.3), (7, None, "lost", 0.4), (None, 3, "node", 0.5), (7, None, None, 0.6)], key=str)
     assert "hashpartitioning(user_id" in (plan := latest._jdf.queryExecution().executedPlan().toString()) and ", taxonomy_id" not in "".join(
         line for line in plan.splitlines() if "hashpartitioning" in line)
+
+
+def test_ids_of_facts_are_not_moved_to_find_repeats(spark, no_guesses):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 1), ("b", 1), (None, 1), (None, 1)], "k string, v int")
+    found = gold_checks("any", GoldTable(rows, ["k"], ["v"]))
+    assert {r.rule_name: r.failed_rows for r in found.collect()}["grain_unique"] == 3
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
