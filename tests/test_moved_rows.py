@@ -204,3 +204,10 @@ def test_ids_of_facts_are_not_moved_to_find_repeats(spark, no_guesses):
     found = gold_checks("any", GoldTable(rows, ["k"], ["v"]))
     assert {r.rule_name: r.failed_rows for r in found.collect()}["grain_unique"] == 3
     assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_numbered_rows_stay_with_their_neighbours(spark):
+    rows = spark.range(400).selectExpr("id div 100 as g", "id % 50 as h", "id")
+    numbered = keys.dense_index(rows, ["id"], "n", partitions=4, group_cols=["g", "h"])
+    assert "REPARTITION_BY_COL" in numbered._jdf.queryExecution().executedPlan().toString()
+    assert {r.n for r in numbered.collect()} == {1, 2}
