@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tutorlake.operators.dedup import distinct_count
 from tutorlake.operators.sizing import broadcast_if_small
 from tutorlake.schemas import PREDICTIONS
 from tutorlake.sources.tables import TableStore
@@ -52,8 +53,8 @@ def latest_predictions(history: DataFrame, dim: DataFrame, topics: DataFrame) ->
 def kpis(dim: DataFrame, interactions: DataFrame, attempts: DataFrame, state: DataFrame,
          latest: DataFrame) -> DataFrame:
     learners = dim.filter("is_current").agg(F.count_distinct("user_id").alias("total_learners"))
-    events = interactions.agg(F.count_distinct("event_id").alias("total_events"))
-    tries = attempts.agg(F.count_distinct("attempt_id").alias("total_attempts"))
+    events = distinct_count(interactions, "event_id", "total_events")
+    tries = distinct_count(attempts, "attempt_id", "total_attempts")
     st = state.agg(F.count_distinct(F.when(F.col("mastery_score") < 0.6, F.col("topic_key")))
                    .alias("weak_concepts"),
                    F.avg("mastery_score").alias("avg_mastery_score"))
